@@ -21,8 +21,11 @@ from vitalspark.operators import ingest as I
 from vitalspark.operators import rules as R
 from vitalspark.operators import series as SR
 from vitalspark.operators import stats as ST
+from vitalspark.operators import detection as DT
+from vitalspark.operators import models as MD
 from vitalspark.plans import layers as L
 from vitalspark.schema import VALUE_COLS
+from vitalspark.session import materialize
 
 # ---------------------------------------------------------------- bronze
 
@@ -326,3 +329,62 @@ def series_json_export(spark: SparkSession, tables_dir: str, width_seconds: int
 
 
 LOAD_TIME = dt.datetime(2024, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+
+
+# ---------------------------------------------------------------- models
+
+
+def _features(spark: SparkSession, tables_dir: str, cols: Sequence[str] = VALUE_COLS) -> DataFrame:
+    return L.samples(L.tables(spark, tables_dir)).select("case_id", "ts", *cols)
+
+
+def isolation_forest(spark: SparkSession, tables_dir: str, contamination: float = 0.05) -> DataFrame:
+    """Per case: isolation-forest score of every sample, flagged above the case's 95th percentile."""
+    return MD.isolation_forest(_features(spark, tables_dir), scope="case", contamination=contamination)
+
+
+def isolation_forest_pooled(spark: SparkSession, tables_dir: str, contamination: float = 0.05) -> DataFrame:
+    """One forest over all registered samples, flagged above the pooled 95th percentile."""
+    return MD.isolation_forest(_features(spark, tables_dir), scope="pooled", contamination=contamination)
+
+
+def autoencoder(spark: SparkSession, tables_dir: str, percentile: float = 95.0, max_epochs: int = 500) -> DataFrame:
+    """Per case: reconstruction error of every sample, flagged above the case's 95th percentile."""
+    return MD.autoencoder(_features(spark, tables_dir), scope="case", percentile=percentile, max_epochs=max_epochs)
+
+
+def autoencoder_pooled(spark: SparkSession, tables_dir: str, percentile: float = 95.0, max_epochs: int = 500) -> DataFrame:
+    """One reconstruction network over all registered samples, flagged above the pooled 95th percentile."""
+    return MD.autoencoder(_features(spark, tables_dir), scope="pooled", percentile=percentile, max_epochs=max_epochs)
+
+
+def detect_by_method(
+    spark: SparkSession,
+    tables_dir: str,
+    method: str = "statistical",
+    features: Sequence[str] = ("hr", "sbp"),
+    threshold: float = 2.5,
+) -> DataFrame:
+    """One named detector on the chosen features with its threshold parameter."""
+    return DT.detect_by_method(_features(spark, tables_dir), method, features, threshold)
+
+
+def detection_run(
+    spark: SparkSession,
+    tables_dir: str,
+    anomaly_dir: str | None = None,
+    run_id: str | None = None,
+    detected_at: dt.datetime | None = None,
+) -> DataFrame:
+    """All five detectors on every registered case; with ``anomaly_dir`` the anomalies are persisted as one run."""
+    scored = DT.detection_run(_features(spark, tables_dir))
+    if anomaly_dir is None:
+        return scored
+    kept = materialize(scored)
+    DT.persist_run(kept, anomaly_dir, run_id or DT.new_run_id(), detected_at or dt.datetime.now(dt.timezone.utc))
+    return kept
+
+
+def evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classification reports of the pooled forest and network against the clinical-rule label."""
+    return DT.evaluate_models(_features(spark, tables_dir)).report

@@ -471,3 +471,10 @@ SELECT c.case_id, strftime(c.timestamp, '%Y-%m-%d %H:%M:%S') AS Timestamp,
   coalesce({_fmt('round_even((CASE WHEN v.sbp <> 0 THEN v.hr / v.sbp END) * 1000, 0) / 1000')}, '') AS ShockIndex,
   array_to_string(c.methods, ';') AS Metodi
 FROM current c LEFT JOIN vals v ON v.case_id = c.case_id AND v.ts = c.timestamp"""
+
+# The method switch with the statistical detector on heart rate and systolic pressure at z = 2.5.
+DETECT_BY_METHOD_STATISTICAL_SQL = "WITH " + _SAMPLES + ",\nz AS (SELECT case_id, ts, hr, sbp,\n" + " OR\n".join(
+    f"coalesce(CASE WHEN stddev_samp({c}) OVER (PARTITION BY case_id) <> 0 THEN abs({c} - avg({c}) OVER (PARTITION BY case_id))"
+    f" / stddev_samp({c}) OVER (PARTITION BY case_id) > 2.5 END, false)"
+    for c in ("hr", "sbp")
+) + " AS statistical_anomaly FROM samples)\nSELECT * FROM z"
