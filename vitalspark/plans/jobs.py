@@ -25,7 +25,9 @@ from vitalspark.operators import detection as DT
 from vitalspark.operators import models as MD
 from vitalspark.plans import layers as L
 from vitalspark.schema import VALUE_COLS
-from vitalspark.session import materialize
+from vitalspark.session import materialize, scratch_path
+from vitalspark.sources.tables import Tables
+from vitalspark.streaming import bronze as SB
 
 # ---------------------------------------------------------------- bronze
 
@@ -388,3 +390,26 @@ def detection_run(
 def evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classification reports of the pooled forest and network against the clinical-rule label."""
     return DT.evaluate_models(_features(spark, tables_dir)).report
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | None) -> str:
+    out = out_dir or scratch_path(spark, "reading-stream")
+    folder, file_glob = SB.stream_source(spark, Tables(spark, tables_dir).path("vital_readings"))
+    query = SB.start_bronze_stream(SB.readings_stream(spark, folder, file_glob), out, f"{out}/_checkpoint")
+    query.awaitTermination()
+    return out
+
+
+def stream_bronze_grid(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the readings into the winners log, then read the bronze grid it keeps."""
+    out = _run_reading_stream(spark, tables_dir, out_dir)
+    return SB.bronze_from_winners(SB.merged_winners(spark, out))
+
+
+def stream_vital_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the readings into the winners log, then read the shock and hypotension alerts."""
+    out = _run_reading_stream(spark, tables_dir, out_dir)
+    return SB.alerts_from_winners(SB.merged_winners(spark, out))

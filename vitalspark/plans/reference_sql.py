@@ -478,3 +478,17 @@ DETECT_BY_METHOD_STATISTICAL_SQL = "WITH " + _SAMPLES + ",\nz AS (SELECT case_id
     f" / stddev_samp({c}) OVER (PARTITION BY case_id) > 2.5 END, false)"
     for c in ("hr", "sbp")
 ) + " AS statistical_anomaly FROM samples)\nSELECT * FROM z"
+
+# Alerts from the reading feed: each track's value is its winner at the latest tick within the last 300.
+VITAL_ALERTS_SQL = "WITH " + _BRONZE + ",\ncur AS (\n  SELECT case_id, tick,\n" + ",\n".join(
+    f"    last_value({c} IGNORE NULLS) OVER (PARTITION BY case_id ORDER BY tick RANGE BETWEEN 300 PRECEDING AND CURRENT ROW) AS {c}"
+    for c in ("hr", "spo2", "sbp", "mbp")
+) + f"""
+  FROM win
+),
+flagged AS (
+  SELECT case_id, CAST(tick AS DOUBLE) AS t_sec, hr, spo2, sbp, mbp,
+         {_SHOCK_FLAG} AS shock_alert, {_HYPO_FLAG} AS hypotension_alert
+  FROM cur
+)
+SELECT * FROM flagged WHERE shock_alert OR hypotension_alert"""
