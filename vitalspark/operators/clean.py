@@ -49,7 +49,8 @@ def interpolate_gaps(
     cols = list(cols)
     out_cols = df.columns
     g, o = group_col, order_col
-    w = df.withColumn("_chunk", chunk_of(F.col(o), chunk_width))
+    # A ``_chunk`` column already present (bronze_grid_chunked) is reused with its partitioning.
+    w = df if "_chunk" in df.columns else df.withColumn("_chunk", chunk_of(F.col(o), chunk_width))
     asc = Window.partitionBy(g, "_chunk").orderBy(F.col(o).asc())
     run_asc = asc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     run_desc = Window.partitionBy(g, "_chunk").orderBy(F.col(o).desc()).rowsBetween(
@@ -102,7 +103,7 @@ def interpolate_gaps(
         filled[c] = F.when(F.col(c).isNotNull(), F.col(c)).when(
             p.isNotNull() & ((i - p) <= F.lit(limit)), interp
         )
-    return j.withColumns(filled).select(*out_cols)
+    return j.withColumns(filled).select(*[c for c in out_cols])
 
 
 def range_flags(df: DataFrame, tracks=TRACKS, suffix: str = "_outlier") -> DataFrame:
@@ -152,6 +153,9 @@ def add_department(df: DataFrame, dimension: DataFrame, default: str = SILVER_DE
 
 
 def bronze_to_silver(bronze: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Clean bronze rows: drop empty rows, fill gaps, flag outliers, add the department."""
+    """Clean bronze rows: drop empty rows, fill gaps, flag outliers, add the department.
+
+    A ``_chunk`` column on ``bronze`` is used for the gap filling and dropped.
+    """
     silver = range_flags(interpolate_gaps(drop_empty_rows(bronze)))
-    return add_department(silver, dimension)
+    return add_department(silver, dimension).drop("_chunk")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalspark.operators.ordered import chunk_of
+from vitalspark.operators.ordered import chunk_of, shuffle_partitions
 from vitalspark.schema import OTHER_KNOWN_TRACKS, RAW_NAMES, TRACKS, VALUE_COLS
 
 # Ticks of one bronze grid chunk: grid rows are generated and cleaned per chunk.
@@ -65,34 +65,71 @@ def _winner(track: str) -> Column:
     return F.max(F.when(F.col("track") == F.lit(track), key))["value"]
 
 
-def tick_winners(readings: DataFrame, tracks: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+def tick_winners(
+    readings: DataFrame, tracks: Sequence[tuple[str, str]] | None = None, chunk_ticks: int = GRID_CHUNK_TICKS
+) -> DataFrame:
     """One wide row per (case, tick) that holds an accepted reading.
 
-    Columns: case_id, tick (long) and one column per track with its winning value.
+    Columns: case_id, ``_chunk`` (the tick's chunk of ``chunk_ticks``), tick
+    and one column per track with its winning value. Accepted readings are
+    hash-partitioned once by (case_id, _chunk), a near-unique grouping for
+    which map-side combining saves little; the tick aggregate, the grid join
+    and the gap filling all reuse that partitioning, and a long case is spread
+    over many tasks.
     """
     pairs = list(tracks) if tracks is not None else [(t.raw, t.column) for t in TRACKS]
     acc = accepted_readings(readings, [raw for raw, _ in pairs]).withColumn(
         "tick", F.floor("t_sec").cast("long")
     )
-    return acc.groupBy("case_id", "tick").agg(*[_winner(raw).alias(col) for raw, col in pairs])
+    acc = acc.withColumn("_chunk", chunk_of(F.col("tick"), chunk_ticks))
+    acc = acc.repartition(shuffle_partitions(acc), "case_id", "_chunk")
+    return acc.groupBy("case_id", "_chunk", "tick").agg(*[_winner(raw).alias(col) for raw, col in pairs])
 
 
 def grid_skeleton(last_ticks: DataFrame, chunk_ticks: int = GRID_CHUNK_TICKS) -> DataFrame:
     """Every tick 0..last_tick per case, generated chunk by chunk.
 
     ``last_ticks`` has case_id and last_tick. Each case first becomes one row
-    per chunk; chunks are spread over partitions before their ticks are
-    generated, so a long case is expanded by many tasks.
+    per chunk; chunks are hash-partitioned by (case_id, _chunk) before their
+    ticks are generated, so a long case is expanded by many tasks and the
+    grid lines up with ``tick_winners``. Columns: case_id, _chunk, tick.
     """
     c = int(chunk_ticks)
     chunks = last_ticks.select(
         "case_id",
         "last_tick",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("last_tick") / c).cast("long"))).alias("_chunk"),
-    ).repartition("case_id", "_chunk")
+    )
+    chunks = chunks.repartition(shuffle_partitions(chunks), "case_id", "_chunk")
     start = F.col("_chunk") * c
     end = F.least(start + (c - 1), F.col("last_tick"))
-    return chunks.select("case_id", F.explode(F.sequence(start, end)).alias("tick"))
+    return chunks.select("case_id", "_chunk", F.explode(F.sequence(start, end)).alias("tick"))
+
+
+def grid_from_winners(winners: DataFrame, qualifying: DataFrame | None = None) -> DataFrame:
+    """Bronze grid rows (with ``_chunk``) from per-tick winners.
+
+    A case qualifies when its winners hold a value of every vital track, which
+    is exactly when it has an accepted reading of each; ``qualifying``
+    (case_id) overrides that choice. The grid runs from tick 0 to the case's
+    last winning tick.
+    """
+    per_case = winners.groupBy("case_id").agg(
+        F.max("tick").alias("last_tick"), *[F.count(c).alias(f"_n_{c}") for c in VALUE_COLS]
+    )
+    if qualifying is None:
+        last = per_case.where(F.least(*[F.col(f"_n_{c}") for c in VALUE_COLS]) > 0).select("case_id", "last_tick")
+    else:
+        last = per_case.join(qualifying.select("case_id"), on="case_id", how="left_semi").select("case_id", "last_tick")
+    keys = ["case_id", "_chunk", "tick"]
+    right = winners if "_chunk" in winners.columns else winners.withColumn("_chunk", chunk_of(F.col("tick"), GRID_CHUNK_TICKS))
+    grid = grid_skeleton(last).join(right.select(*keys, *VALUE_COLS), on=keys, how="left")
+    return grid.select("case_id", "_chunk", F.col("tick").cast("double").alias("t_sec"), *VALUE_COLS)
+
+
+def bronze_grid_chunked(readings: DataFrame, qualifying: DataFrame | None = None) -> DataFrame:
+    """``bronze_grid`` with its ``_chunk`` column kept, partitioned by (case_id, _chunk)."""
+    return grid_from_winners(tick_winners(readings), qualifying)
 
 
 def bronze_grid(readings: DataFrame, qualifying: DataFrame | None = None) -> DataFrame:
@@ -102,16 +139,7 @@ def bronze_grid(readings: DataFrame, qualifying: DataFrame | None = None) -> Dat
     a track is null where its tick holds no accepted reading. Impossible values
     are kept. ``qualifying`` (case_id) defaults to the cases with all five tracks.
     """
-    winners = tick_winners(readings)
-    if qualifying is None:
-        qualifying = cases_with_tracks(readings)
-    last = (
-        winners.groupBy("case_id")
-        .agg(F.max("tick").alias("last_tick"))
-        .join(qualifying.select("case_id"), on="case_id", how="left_semi")
-    )
-    grid = grid_skeleton(last).join(winners, on=["case_id", "tick"], how="left")
-    return grid.select("case_id", F.col("tick").cast("double").alias("t_sec"), *VALUE_COLS)
+    return bronze_grid_chunked(readings, qualifying).drop("_chunk")
 
 
 QUARANTINE_REASONS: tuple[str, ...] = ("unknown_track", "negative_time", "missing_value", "duplicate")

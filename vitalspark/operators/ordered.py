@@ -15,6 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's configured shuffle parallelism.
+
+    Repartitions that feed CPU-heavy ordered work (windows, per-chunk models)
+    use it as an explicit count: adaptive execution would otherwise merge
+    partitions that are small in bytes but expensive to process.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def chunk_of(c: Column, width: float) -> Column:
     """Chunk number of a numeric ordering column."""
     return F.floor(c / F.lit(float(width))).cast("long")

@@ -62,7 +62,8 @@ def threshold_count(spark: SparkSession, tables_dir: str, threshold: float = 80.
 
 def interpolate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows without empty rows, short gaps filled by position."""
-    return C.interpolate_gaps(C.drop_empty_rows(bronze_ingest(spark, tables_dir)))
+    bronze = I.bronze_grid_chunked(L.tables(spark, tables_dir).readings())
+    return C.interpolate_gaps(C.drop_empty_rows(bronze)).drop("_chunk")
 
 
 def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:

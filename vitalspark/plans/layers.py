@@ -20,7 +20,7 @@ def dimension(t: Tables) -> DataFrame:
 
 def silver(t: Tables) -> DataFrame:
     """Cleaned bronze rows with outlier flags and department."""
-    return clean.bronze_to_silver(bronze(t), dimension(t))
+    return clean.bronze_to_silver(ingest.bronze_grid_chunked(t.readings()), dimension(t))
 
 
 def samples(t: Tables) -> DataFrame:

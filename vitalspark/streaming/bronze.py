@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalspark.functions import nan_to_null
-from vitalspark.operators.ingest import accepted_readings, grid_skeleton
+from vitalspark.operators.ingest import accepted_readings, grid_from_winners
 from vitalspark.operators.rules import hypotension_flag, shock_flag
 from vitalspark.schema import READINGS_SCHEMA, TRACKS, VALUE_COLS
 
@@ -121,11 +121,7 @@ def merged_winners(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def bronze_from_winners(winners: DataFrame) -> DataFrame:
     """The bronze grid from current winners: every tick 0..last of each case with all five tracks."""
-    has = [F.count(c).alias(f"_n_{c}") for c in VALUE_COLS]
-    per_case = winners.groupBy("case_id").agg(F.max("tick").alias("last_tick"), *has)
-    qualifying = per_case.where(F.least(*[F.col(f"_n_{c}") for c in VALUE_COLS]) > 0).select("case_id", "last_tick")
-    grid = grid_skeleton(qualifying).join(winners, on=["case_id", "tick"], how="left")
-    return grid.select("case_id", F.col("tick").cast("double").alias("t_sec"), *VALUE_COLS)
+    return grid_from_winners(winners).drop("_chunk")
 
 
 def alerts_from_winners(
