@@ -16,7 +16,7 @@ from vitalspark.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[4]", shuffle_partitions=8, app_name="vitalspark-tests")
+    session = build_session("local[8]", shuffle_partitions=8, app_name="vitalspark-tests")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vitalspark-test-ckpt-"))
