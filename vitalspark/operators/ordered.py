@@ -115,12 +115,16 @@ def exact_percentile(
         }
     ).drop("_br")
     # Verify the bracket: fewer than k values below a, and at least k + 1 (or n) values up to b.
-    joined = vals.join(stats, on=g, how="inner")
+    def attach(rows: DataFrame, table: DataFrame) -> DataFrame:
+        # Without groups the statistics are one row, broadcast to every value.
+        return rows.join(table, on=g, how="inner") if g else rows.crossJoin(F.broadcast(table))
+
+    joined = attach(vals, stats)
     check = joined.groupBy(*g).agg(
         F.count_if(F.col("_v") < F.col("_a")).alias("_below"),
         F.count_if(F.col("_v") <= F.col("_b")).alias("_upto"),
     )
-    stats = stats.join(check, on=g, how="inner")
+    stats = attach(stats, check)
     ok = (F.col("_below") < F.col("_k")) & (F.col("_upto") >= F.least(F.col("_k") + 1, F.col("n")))
     stats = stats.withColumns(
         {
@@ -129,7 +133,7 @@ def exact_percentile(
             "_below": F.when(ok, F.col("_below")).otherwise(F.lit(0)),
         }
     ).drop("_upto")
-    inside = vals.join(stats, on=g, how="inner").where(
+    inside = attach(vals, stats).where(
         (F.col("_a").isNull() | (F.col("_v") >= F.col("_a"))) & (F.col("_b").isNull() | (F.col("_v") <= F.col("_b")))
     )
     part = [F.col(c) for c in g] if g else [F.lit(0)]
