@@ -23,7 +23,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """A table file or folder with exactly the schema's columns (partition folders add none)."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
