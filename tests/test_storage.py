@@ -121,3 +121,26 @@ def test_series_json_arrays_per_case(spark, small_tables, scratch):
         assert stamps == sorted(stamps)
         total += len(records)
     assert total == docs.count()
+
+
+def test_gold_snapshot_is_ordered_and_new(spark, small_tables, scratch):
+    samples = L.samples(small_tables)
+    path = os.path.join(scratch, "gold_snapshot")
+    ST.write_gold_snapshot(samples, path)
+    back = spark.read.parquet(path)
+    assert back.count() == samples.count()
+    with pytest.raises(Exception):
+        ST.write_gold_snapshot(samples, path)
+
+
+def test_silver_round_trip_keeps_empty_and_null_departments(spark, scratch):
+    from vitalspark.schema import VALUE_COLS
+
+    rows = [(1, 0.0, 70.0, "", False), (2, 0.0, 71.0, None, False), (3, 0.0, 72.0, "A/B & C ", False)]
+    df = spark.createDataFrame(rows, "case_id long, t_sec double, hr double, department string, hr_outlier boolean")
+    for c in VALUE_COLS[1:]:
+        df = df.withColumn(c, F.lit(None).cast("double"))
+    path = os.path.join(scratch, "silver_text")
+    ST.write_silver(df, path)
+    got = {r["case_id"]: r["department"] for r in ST.read_silver(spark, path).collect()}
+    assert got == {1: "", 2: None, 3: "A/B & C "}

@@ -42,10 +42,10 @@ def gold_rows(silver: DataFrame, dimension: DataFrame, registry: DataFrame) -> D
     """
     todo = silver.join(registry.select("case_id"), on="case_id", how="left_anti")
     todo = todo.where(F.coalesce(*[F.col(c) for c in VALUE_COLS]).isNotNull())
-    meta = dimension.select(
-        F.col("caseid").alias("case_id"),
+    meta = case_metadata(dimension).select(
+        "case_id",
         F.col("department").alias("_dept"),
-        F.col("age").cast("int").alias("_age"),
+        F.col("age").alias("_age"),
         F.col("sex").alias("_sex"),
     )
     return todo.join(meta, on="case_id", how="left").select(
@@ -59,6 +59,21 @@ def gold_rows(silver: DataFrame, dimension: DataFrame, registry: DataFrame) -> D
     )
 
 
+def case_metadata(dimension: DataFrame) -> DataFrame:
+    """Per clinical case: the constant sensor name, department, age truncated toward zero, sex.
+
+    Columns: case_id, sensor_name, department, age (int, null for a missing
+    or NaN age), sex.
+    """
+    return dimension.select(
+        F.col("caseid").alias("case_id"),
+        F.lit(SENSOR_NAME).alias("sensor_name"),
+        "department",
+        F.col("age").cast("int").alias("age"),
+        "sex",
+    )
+
+
 def registry_entries(gold_rows_df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """One registry row per loaded case: record count, schema version, provenance."""
     counts = gold_rows_df.groupBy("case_id").agg(F.count(F.lit(1)).alias("record_count"))

@@ -25,10 +25,15 @@ from vitalspark.operators import detection as DT
 from vitalspark.operators import models as MD
 from vitalspark.plans import layers as L
 from vitalspark.schema import VALUE_COLS
+from vitalspark.functions import metric_key
 from vitalspark.session import materialize, scratch_path
-from vitalspark.sources.tables import Tables
+from vitalspark.sources import storage as SG
+from vitalspark.sources.tables import Tables, read_gold
 from vitalspark.streaming import bronze as SB
 
+# Load time stamped on registry rows and anomaly runs by the named jobs.
+LOAD_TIME = dt.datetime(2024, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+
 # ---------------------------------------------------------------- bronze
 
 
@@ -331,8 +336,6 @@ def series_json_export(spark: SparkSession, tables_dir: str, width_seconds: int
     return series_documents(L.samples(L.tables(spark, tables_dir)), width_seconds)
 
 
-LOAD_TIME = dt.datetime(2024, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
-
 
 # ---------------------------------------------------------------- models
 
@@ -414,3 +417,93 @@ def stream_vital_alerts(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Stream the readings into the winners log, then read the shock and hypotension alerts."""
     out = _run_reading_stream(spark, tables_dir, out_dir)
     return SB.alerts_from_winners(SB.merged_winners(spark, out))
+
+
+# ---------------------------------------------------------------- steps and sinks
+
+
+def drop_empty_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows that hold at least one track value (empty rows are dropped before filling)."""
+    return C.drop_empty_rows(bronze_ingest(spark, tables_dir))
+
+
+def range_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows with one out-of-range flag per track, values unchanged."""
+    return C.range_flags(bronze_ingest(spark, tables_dir))
+
+
+def department_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department of every bronze case from its latest clinical record, UNKNOWN when missing."""
+    t = L.tables(spark, tables_dir)
+    cases = I.cases_with_tracks(t.readings()).select("case_id")
+    return C.add_department(cases, L.dimension(t))
+
+
+def case_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metadata copied into each gold row of a case: sensor, department, age (whole years), sex."""
+    return G.case_metadata(L.dimension(L.tables(spark, tables_dir)))
+
+
+def metric_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Track names of the feed with their gold keys and reading counts."""
+    readings = L.tables(spark, tables_dir).readings()
+    return readings.groupBy("track").agg(F.count(F.lit(1)).alias("n_readings")).select(
+        "track", metric_key("track").alias("metric_key"), "n_readings"
+    )
+
+
+def registry_entries(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime = LOAD_TIME) -> DataFrame:
+    """Registry rows the next gold load writes: one per case with its gold row count."""
+    entries = G.registry_entries(silver_to_gold(spark, tables_dir), loaded_at)
+    return entries.select(
+        "case_id",
+        "record_count",
+        "schema_version",
+        F.col("provenance.step").alias("step"),
+        F.col("provenance.timestamp").alias("loaded_at"),
+    )
+
+
+def _sink_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return out_dir or scratch_path(spark, name)
+
+
+def bronze_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write bronze partitioned by case and read it back."""
+    path = _sink_dir(spark, out_dir, "bronze")
+    SG.write_bronze(bronze_ingest(spark, tables_dir), path)
+    return spark.read.parquet(path).select("case_id", "t_sec", *VALUE_COLS)
+
+
+def silver_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write silver partitioned by department and read it back."""
+    path = _sink_dir(spark, out_dir, "silver")
+    silver = bronze_to_silver(spark, tables_dir)
+    SG.write_silver(silver, path)
+    return SG.read_silver(spark, path).select(*silver.columns)
+
+
+def gold_write(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, loaded_at: dt.datetime = LOAD_TIME
+) -> DataFrame:
+    """Load unregistered silver cases into a gold folder with its registry, and read the new gold rows back.
+
+    The registry of ``tables_dir`` is copied into the new registry folder first,
+    so the load skips the cases registered there.
+    """
+    root = _sink_dir(spark, out_dir, "gold")
+    t = L.tables(spark, tables_dir)
+    registry_path = f"{root}/registry"
+    t.registry().write.parquet(f"{registry_path}/load_id=existing")
+    load = SG.load_gold(L.silver(t), L.dimension(t), f"{root}/gold", registry_path, loaded_at)
+    return read_gold(spark, f"{root}/gold/load_id={load.load_id}")
+
+
+def anomaly_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run all detectors, persist the anomalous samples as one run and read that run back."""
+    path = _sink_dir(spark, out_dir, "anomalies")
+    run_id = DT.new_run_id()
+    detection_run(spark, tables_dir, anomaly_dir=path, run_id=run_id, detected_at=LOAD_TIME)
+    return spark.read.parquet(path).where(F.col("run_id") == run_id).select(
+        "run_id", "case_id", "timestamp", "methods", "detected_at"
+    )

@@ -492,3 +492,38 @@ flagged AS (
   FROM cur
 )
 SELECT * FROM flagged WHERE shock_alert OR hypotension_alert"""
+
+# Bronze rows with at least one track value, before any filling.
+NON_EMPTY_BRONZE_SQL = "WITH " + _BRONZE + """
+SELECT * FROM bronze
+WHERE NOT (hr IS NULL AND spo2 IS NULL AND sbp IS NULL AND dbp IS NULL AND mbp IS NULL)"""
+
+# Bronze rows with the five range flags, values unchanged and no filling.
+BRONZE_RANGE_FLAGS_SQL = "WITH " + _BRONZE + """
+SELECT *,
+  coalesce(NOT (hr BETWEEN 20 AND 250), false) AS hr_outlier,
+  coalesce(NOT (spo2 BETWEEN 50 AND 100), false) AS spo2_outlier,
+  coalesce(NOT (sbp BETWEEN 40 AND 250), false) AS sbp_outlier,
+  coalesce(NOT (dbp BETWEEN 10 AND 180), false) AS dbp_outlier,
+  coalesce(NOT (mbp BETWEEN 20 AND 220), false) AS mbp_outlier
+FROM bronze"""
+
+# The department of every bronze case, UNKNOWN without a clinical record or department.
+DEPARTMENT_LOOKUP_SQL = "WITH " + _BRONZE + "," + _DIMENSION + """
+SELECT q.case_id, coalesce(d.department, 'UNKNOWN') AS department
+FROM qual q LEFT JOIN dim d ON d.caseid = q.case_id"""
+
+# Case metadata copied into gold rows: sensor, department, age truncated to an integer, sex.
+CASE_METADATA_SQL = "WITH " + _DIMENSION + """
+SELECT caseid AS case_id, 'Solar8000' AS sensor_name, department, CAST(trunc(age) AS INTEGER) AS age, sex FROM dim"""
+
+# Track names of the feed with their gold keys.
+METRIC_KEYS_SQL = """
+SELECT track, replace(track, '/', '_') AS metric_key, count(*) AS n_readings
+FROM vital_readings GROUP BY track"""
+
+# Registry rows the next gold load writes: one per loaded case, counted from its gold rows.
+REGISTRY_ENTRIES_SQL = """
+SELECT case_id, count(*) AS record_count, '1.0' AS schema_version, 'silver_to_gold' AS step,
+       TIMESTAMPTZ '2024-06-01 00:00:00+00' AS loaded_at
+FROM (""" + GOLD_LOAD_ROWS_SQL + """) AS rows GROUP BY case_id"""
