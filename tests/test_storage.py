@@ -104,6 +104,9 @@ def test_anomaly_csv_files_per_case(spark, small_tables, scratch):
     files = glob.glob(os.path.join(path, "case_id=*", "*.txt"))
     lines = [line for f in files for line in open(f).read().splitlines()]
     assert sum(1 for line in lines if line.startswith("Timestamp,")) == rows.select("case_id").distinct().count()
+    for folder in glob.glob(os.path.join(path, "case_id=*")):
+        text = [ln for f in sorted(glob.glob(os.path.join(folder, "*.txt"))) for ln in open(f).read().splitlines()]
+        assert text[0].startswith("Timestamp,") and text[1:] == sorted(text[1:])
     assert len(lines) - rows.select("case_id").distinct().count() == rows.count()
     body = [line for line in lines if not line.startswith("Timestamp,")]
     assert all(line.startswith('"') for line in body)

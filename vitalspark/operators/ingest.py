@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalspark.operators.ordered import chunk_of, shuffle_partitions
+from vitalspark.operators.ordered import chunk_of, global_positions, shuffle_partitions
 from vitalspark.schema import OTHER_KNOWN_TRACKS, RAW_NAMES, TRACKS, VALUE_COLS
 
 # Ticks of one bronze grid chunk: grid rows are generated and cleaned per chunk.
@@ -55,8 +55,11 @@ def cases_with_tracks(readings: DataFrame, tracks: Sequence[str] = RAW_NAMES) ->
 def first_cases(qualifying: DataFrame, n: int | None = 50) -> DataFrame:
     """The ``n`` qualifying cases with the smallest ids, numbered from 1; all if n is None."""
     ids = qualifying.select("case_id")
-    if n is not None:
-        ids = ids.orderBy("case_id").limit(int(n))
+    if n is None:
+        # All cases: positions come from bucketed ranks, never one window over every case.
+        ranked = global_positions(ids, "case_id", [F.col("case_id")])
+        return ranked.select("case_id", F.col("position").cast("int"))
+    ids = ids.orderBy("case_id").limit(int(n))
     return ids.withColumn("position", F.row_number().over(Window.orderBy("case_id")).cast("int"))
 
 

@@ -1,7 +1,9 @@
 """Exports: per-case CSV of anomalies and JSON series documents.
 
-Files are written by executors, one file per case: rows are partitioned by
-case, sorted within partitions, and written with ``partitionBy('case_id')``.
+Files are written by executors under one folder per case. Rows are range
+partitioned by (case, section, order) and sorted within partitions, so a
+long case is spread over several tasks; its part files, read in name order
+(Spark numbers them by partition), give the case's file in order.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ def _csv_field(name: str) -> F.Column:
 
 
 def write_anomaly_csv(rows: DataFrame, path: str) -> None:
-    """Write one CSV file per case under ``path/case_id=<id>/`` in timestamp order.
+    """Write each case's CSV under ``path/case_id=<id>/`` in timestamp order (part files in name order).
 
     The header is the first line of each file; Timestamp and Metodi are quoted.
     Any display limit is ignored: every row of ``rows`` is written.
@@ -53,12 +55,12 @@ def write_anomaly_csv(rows: DataFrame, path: str) -> None:
     heads = rows.select("case_id").distinct().select(
         "case_id", F.lit(0).alias("_k"), F.lit("").alias("_t"), F.lit(header).alias("value")
     )
-    out = body.unionByName(heads).repartition("case_id").sortWithinPartitions("case_id", "_k", "_t")
+    out = body.unionByName(heads).repartitionByRange("case_id", "_k", "_t").sortWithinPartitions("case_id", "_k", "_t")
     out.select("case_id", "value").write.mode("overwrite").partitionBy("case_id").text(path)
 
 
 def write_series_json(docs: DataFrame, path: str) -> None:
-    """Write one JSON array per case under ``path/case_id=<id>/``, records in time order.
+    """Write one JSON array per case under ``path/case_id=<id>/`` (part files in name order), records in time order.
 
     Records are numbered per case with chunked positions; every record but the
     first is prefixed by a comma, and the brackets open and close each file.
@@ -74,5 +76,6 @@ def write_series_json(docs: DataFrame, path: str) -> None:
     cases = docs.select("case_id").distinct()
     heads = cases.select("case_id", F.lit(0).alias("_k"), F.lit(0).cast("long").alias("_p"), F.lit("[").alias("value"))
     tails = cases.select("case_id", F.lit(2).alias("_k"), F.lit(0).cast("long").alias("_p"), F.lit("]").alias("value"))
-    out = body.unionByName(heads).unionByName(tails).repartition("case_id").sortWithinPartitions("case_id", "_k", "_p")
+    out = body.unionByName(heads).unionByName(tails)
+    out = out.repartitionByRange("case_id", "_k", "_p").sortWithinPartitions("case_id", "_k", "_p")
     out.select("case_id", "value").write.mode("overwrite").partitionBy("case_id").text(path)
