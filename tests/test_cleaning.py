@@ -122,6 +122,7 @@ def test_range_flag_bounds_are_valid(spark):
 
 
 def clinical(spark, rows):
+    """Clinical rows made up for the test: (caseid, department, age, hours after T0 of the update)."""
     full = []
     for i, (caseid, dept, age, updated) in enumerate(rows):
         full.append(
