@@ -174,10 +174,12 @@ def case_search(spark: SparkSession, tables_dir: str, query: str | None = " 13 "
 
 
 def points_by_case(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of samples of each registered case."""
     return SR.points_by_case(L.samples(L.tables(spark, tables_dir)))
 
 
 def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per case and track: rows, values, mean, min, max and population deviation."""
     return SR.summary_stats(L.samples(L.tables(spark, tables_dir)))
 
 
@@ -187,15 +189,18 @@ def downsample(spark: SparkSession, tables_dir: str, width_seconds: int | None =
 
 
 def case_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per case: registered record count and mean of the one-minute window means of hr and spo2."""
     t = L.tables(spark, tables_dir)
     return SR.case_kpis(SR.downsample(L.samples(t), 60), t.registry())
 
 
 def case_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean heart rate of each registered case."""
     return SR.case_mean(L.samples(L.tables(spark, tables_dir)), "hr")
 
 
 def out_of_range_by_track(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per case and catalog track: values, values below and values above the expected range."""
     t = L.tables(spark, tables_dir)
     return SR.out_of_range_by_track(L.samples(t), t.catalog())
 
@@ -204,6 +209,7 @@ def out_of_range_by_track(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clinical_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shock-index and severe-hypotension flags of every sample and their OR, the evaluation label."""
     s = L.samples(L.tables(spark, tables_dir)).select("case_id", "ts", "hr", "spo2", "sbp", "mbp")
     return R.clinical_rules(s)
 
@@ -214,34 +220,41 @@ def _zscore(spark: SparkSession, tables_dir: str, scope: str, threshold: float =
 
 
 def zscore_flags(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Per-track z-score flags with the case's sample deviation and their OR."""
     return _zscore(spark, tables_dir, "case", threshold)
 
 
 def zscore_flags_pooled(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Per-track z-score flags with deviations over all registered samples and their OR."""
     return _zscore(spark, tables_dir, "pooled", threshold)
 
 
 def mean_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples with missing values replaced by their case mean."""
     s = L.samples(L.tables(spark, tables_dir)).select("case_id", "ts", *VALUE_COLS)
     return ST.mean_impute(s)
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples scaled per case to zero mean and unit population deviation after imputation."""
     s = L.samples(L.tables(spark, tables_dir)).select("case_id", "ts", *VALUE_COLS)
     return ST.standardize(s)
 
 
 def percentile_flag(spark: SparkSession, tables_dir: str, q: float = 0.95) -> DataFrame:
+    """Shock index flagged strictly above its case's interpolated 95th percentile."""
     scores = SR.shock_index_scores(L.samples(L.tables(spark, tables_dir)))
     return ST.percentile_flag(scores, "shock_index", q, "case").select("case_id", "ts", "shock_index", "p95", "flagged")
 
 
 def pooled_percentile_flag_approx(spark: SparkSession, tables_dir: str, q: float = 0.95) -> DataFrame:
+    """Approximate pooled 95th percentile of the shock index with exact counts above it."""
     scores = SR.shock_index_scores(L.samples(L.tables(spark, tables_dir)))
     return ST.approx_percentile_count(scores, "shock_index", q)
 
 
 def shock_index_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
+    """Pooled shock index in equal-width bins with the rule's cut."""
     scores = SR.shock_index_scores(L.samples(L.tables(spark, tables_dir)))
     return ST.histogram(scores, "shock_index", bins, threshold=R.SHOCK_INDEX_THRESHOLD)
 
@@ -252,6 +265,7 @@ def _rules_and_z(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of the two rule flags and the z-score flag as a pair table."""
     df = _rules_and_z(spark, tables_dir)
     return ST.flag_correlation(
         df,
@@ -264,6 +278,7 @@ def flag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rules_vs_zscore_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classification report of the per-case z-score detector against the clinical-rule label."""
     df = _rules_and_z(spark, tables_dir)
     return ST.classification_report(df, F.col("label"), F.col("statistical_anomaly"))
 
@@ -272,65 +287,79 @@ def rules_vs_zscore_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each case's latest detection run, one row per anomalous timestamp with its methods."""
     return L.current(L.tables(spark, tables_dir))
 
 
 def filter_anomalies(spark: SparkSession, tables_dir: str, method: str = A.HIGH_SEVERITY) -> DataFrame:
+    """Current anomalies kept by a method name, all, or high severity (three or more methods)."""
     kept = A.filter_anomalies(current_anomalies(spark, tables_dir), method)
     return kept.select("case_id", "timestamp", "methods", F.size("methods").cast("int").alias("n_methods"))
 
 
 def severity_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current anomaly graded high, medium or moderate by how many methods agree."""
     return A.severity_tier(current_anomalies(spark, tables_dir))
 
 
 def anomaly_page(spark: SparkSession, tables_dir: str, method: str = A.ALL, limit: int | None = 50) -> DataFrame:
+    """The first ``limit`` filtered anomalies of each case in time order, with shown, filtered and total counts."""
     return A.anomaly_page(current_anomalies(spark, tables_dir), method, limit)
 
 
 def method_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per case: current anomalies per method and the number of anomalous rows."""
     return A.method_summary(current_anomalies(spark, tables_dir))
 
 
 def anomaly_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sample with heart-rate and systolic markers where a current anomaly falls on it."""
     t = L.tables(spark, tables_dir)
     return A.anomaly_overlay(L.samples(t), L.current(t))
 
 
 def downsampled_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute window means with markers where an anomaly falls exactly on a window start."""
     t = L.tables(spark, tables_dir)
     return A.downsampled_overlay(SR.downsample(L.samples(t), 60), L.current(t))
 
 
 def anomaly_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report row per current anomaly: vitals, rounded shock index, critical mark, pressure text."""
     t = L.tables(spark, tables_dir)
     return A.anomaly_detail(L.current(t), L.samples(t))
 
 
 def anomaly_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings shown to clinicians for each current anomaly's methods."""
     return A.anomaly_diagnosis(current_anomalies(spark, tables_dir))
 
 
 def anomaly_rate_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of samples flagged by the latest detection runs, per stored department."""
     t = L.tables(spark, tables_dir)
     return A.anomaly_rate_by_department(L.samples(t), L.current(t))
 
 
 def anomaly_run_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each case's latest detection run against the run before it: added, gone and changed anomalies."""
     return A.anomaly_run_compare(L.tables(spark, tables_dir).anomaly_log())
 
 
 def anomaly_csv_export(spark: SparkSession, tables_dir: str, method: str = A.ALL) -> DataFrame:
+    """CSV fields of each case's current anomalies with their vitals (write with exports.write_anomaly_csv)."""
     t = L.tables(spark, tables_dir)
     return A.anomaly_csv_rows(L.current(t), L.samples(t), method)
 
 
 def detection_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One JSON detection summary per case from its latest run."""
     t = L.tables(spark, tables_dir)
     return A.detection_documents(L.current(t), L.samples(t))
 
 
 def series_json_export(spark: SparkSession, tables_dir: str, width_seconds: int | None = None) -> DataFrame:
+    """Every registered case's series as JSON records, raw or windowed (write with exports.write_series_json)."""
     from vitalspark.plans.exports import series_documents
 
     return series_documents(L.samples(L.tables(spark, tables_dir)), width_seconds)

@@ -32,12 +32,19 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "vitalspark", **extra: str
+    master: str | None = "local[*]", shuffle_partitions: int | None = 8, app_name: str = "vitalspark", **extra: str
 ) -> SparkSession:
-    """Create (or reuse) a session with the settings above."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the settings above.
+
+    ``master=None`` leaves the master to spark-submit or the cluster's
+    defaults, and ``shuffle_partitions=None`` keeps the configured count.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra)
     for key, value in conf.items():
         builder = builder.config(key, value)
