@@ -147,3 +147,19 @@ def test_silver_round_trip_keeps_empty_and_null_departments(spark, scratch):
     ST.write_silver(df, path)
     got = {r["case_id"]: r["department"] for r in ST.read_silver(spark, path).collect()}
     assert got == {1: "", 2: None, 3: "A/B & C "}
+
+
+def test_clinical_reader_takes_case_id_and_tolerates_absence(spark, scratch):
+    from vitalspark.operators.clean import clinical_dimension
+    from vitalspark.sources.tables import read_clinical
+
+    assert clinical_dimension(read_clinical(spark, os.path.join(scratch, "none.parquet"))).count() == 0
+    path = os.path.join(scratch, "clinical_case_id.parquet")
+    now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Clinical rows made up for the test, keyed by case_id instead of caseid.
+    spark.createDataFrame(
+        [(7, "Cardiac", 70.0, "M", now), (7, "Thoracic", 71.0, "M", now + dt.timedelta(hours=1))],
+        "case_id long, department string, age double, sex string, updated_at timestamp",
+    ).write.parquet(path)
+    got = clinical_dimension(read_clinical(spark, path)).collect()
+    assert [(r["caseid"], r["department"], r["n_versions"]) for r in got] == [(7, "Thoracic", 2)]

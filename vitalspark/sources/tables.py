@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from vitalspark import schema as S
 from vitalspark.functions import nan_to_null
@@ -34,11 +35,30 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_clinical(spark: SparkSession, path: str) -> DataFrame:
-    """Clinical record rows with their position in the files (for tie-breaking)."""
-    df = _read(spark, path, S.CLINICAL_SCHEMA)
-    return df.withColumn("age", nan_to_null("age")).withColumn(
-        "file_pos", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    """Clinical record rows with their position in the files (for tie-breaking).
+
+    The case id column is ``caseid``, or ``case_id`` in tables written that
+    way; a missing table, or one without either column, is an empty table.
+    """
+    try:
+        columns = spark.read.parquet(path).columns
+    except AnalysisException:
+        columns = []
+    id_col = "caseid" if "caseid" in columns else "case_id" if "case_id" in columns else None
+    if id_col is None:
+        empty = spark.createDataFrame([], S.CLINICAL_SCHEMA)
+        pos = T.StructType([T.StructField("file", T.StringType()), T.StructField("row", T.LongType())])
+        return empty.withColumn("file_pos", F.lit(None).cast(pos))
+    schema = T.StructType(
+        [T.StructField(id_col, f.dataType) if f.name == "caseid" else f for f in S.CLINICAL_SCHEMA.fields]
     )
+    df = spark.read.schema(schema).parquet(path)
+    pos = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    df = df.select(
+        *[F.col(id_col).alias("caseid") if f.name == "caseid" else F.col(f.name) for f in S.CLINICAL_SCHEMA.fields],
+        pos.alias("file_pos"),
+    )
+    return df.withColumn("age", nan_to_null("age"))
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
