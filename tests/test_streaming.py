@@ -52,6 +52,31 @@ def test_stream_with_restart_equals_batch(spark, data_root, scratch):
     assert alerts.where("NOT (shock_alert OR hypotension_alert)").count() == 0
 
 
+def test_compaction_keeps_the_merged_result(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001", "vital_readings.parquet")
+    feed = os.path.join(scratch, "feed")
+    split_by_arrival(source, feed, 4)
+    out = os.path.join(scratch, "bronze")
+    ckpt = os.path.join(scratch, "checkpoint")
+    files = sorted(os.listdir(feed))
+    staging = os.path.join(scratch, "staging")
+    os.rename(feed, staging)
+    os.makedirs(feed)
+    # Two files arrive, the log is compacted, then the rest arrive.
+    for name in files[:2]:
+        os.rename(os.path.join(staging, name), os.path.join(feed, name))
+    SB.start_bronze_stream(SB.readings_stream(spark, feed, max_files_per_trigger=1), out, ckpt).awaitTermination()
+    upto = SB.compact(spark, out)
+    assert upto is not None and SB.committed_snapshot(spark, out) == upto
+    for name in files[2:]:
+        os.rename(os.path.join(staging, name), os.path.join(feed, name))
+    SB.start_bronze_stream(SB.readings_stream(spark, feed, max_files_per_trigger=1), out, ckpt).awaitTermination()
+    want = bronze_grid(read_readings(spark, source))
+    assert spark_rows(SB.bronze_from_winners(SB.merged_winners(spark, out))) == spark_rows(want)
+    SB.compact(spark, out)
+    assert spark_rows(SB.bronze_from_winners(SB.merged_winners(spark, out))) == spark_rows(want)
+
+
 def test_alert_lookback_crosses_chunks(spark):
     rows = [(1, 10, None, None, 100.0, None), (1, 3605, 120.0, None, None, None), (1, 4000, 120.0, None, None, None)]
     schema = "case_id long, tick long, hr double, spo2 double, sbp double, mbp double"

@@ -11,7 +11,8 @@ winners, to ``foreachBatch``, which writes them under
 a batch replayed after a failure rewrites the same rows: together with the
 checkpointed offsets and state, a restart neither loses nor repeats
 readings. The log is merged by (case, tick), the row of the latest batch
-winning, which gives the bronze grid and the alerts.
+winning, which gives the bronze grid and the alerts. ``compact`` folds the
+log into a snapshot, after which readers skip the batches it covers.
 """
 
 from __future__ import annotations
@@ -21,13 +22,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from vitalspark.functions import nan_to_null
 from vitalspark.operators.ingest import accepted_readings, grid_from_winners
+from vitalspark.operators.ordered import chunk_of, shuffle_partitions
 from vitalspark.operators.rules import hypotension_flag, shock_flag
 from vitalspark.schema import READINGS_SCHEMA, TRACKS, VALUE_COLS
 
 UPDATES = "updates"
+SNAPSHOTS = "snapshots"
+MANIFEST = "manifest"
 # Ticks of history a track's current value may come from, for the alerts.
 LOOKBACK_TICKS = 300
 # Ticks per chunk when the alert look-back is evaluated.
@@ -107,16 +112,77 @@ def start_bronze_stream(
     return writer.start()
 
 
+WINNER_COLS = [f"w_{c}" for c in VALUE_COLS]
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def committed_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """The last batch id folded into a committed snapshot, or None."""
+    manifest = _read_or_none(spark, os.path.join(out_dir, MANIFEST))
+    if manifest is None:
+        return None
+    return manifest.agg(F.max("upto")).first()[0]
+
+
+def _winners_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Snapshot rows (if any) and every update row after the snapshot, each with its batch_id."""
+    upto = committed_snapshot(spark, out_dir)
+    updates = _read_or_none(spark, os.path.join(out_dir, UPDATES))
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(os.path.join(out_dir, SNAPSHOTS, f"upto={int(upto)}")))
+        if updates is not None:
+            updates = updates.where(F.col("batch_id") > F.lit(int(upto)))
+    if updates is not None:
+        parts.append(updates)
+    if not parts:
+        raise FileNotFoundError(f"no stream output under {out_dir}")
+    cols = ["case_id", "tick", "batch_id", *WINNER_COLS]
+    log = parts[0].select(*cols)
+    for p in parts[1:]:
+        log = log.unionByName(p.select(*cols))
+    return log
+
+
+def _latest_per_key(log: DataFrame) -> DataFrame:
+    latest = log.groupBy("case_id", "tick").agg(F.max(F.struct("batch_id", *WINNER_COLS)).alias("_r"))
+    return latest.select("case_id", "tick", "_r.*")
+
+
 def merged_winners(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current winners per (case_id, tick): the latest batch's row for each key.
 
+    Reads the last committed snapshot and only the batches after it.
     Columns: case_id, tick and one winning value column per vital track.
     """
-    log = spark.read.parquet(os.path.join(out_dir, UPDATES))
-    latest = log.groupBy("case_id", "tick").agg(
-        F.max(F.struct("batch_id", *[f"w_{c}" for c in VALUE_COLS])).alias("_r")
-    )
-    return latest.select("case_id", "tick", *[F.col(f"_r.w_{c}.value").alias(c) for c in VALUE_COLS])
+    latest = _latest_per_key(_winners_log(spark, out_dir))
+    return latest.select("case_id", "tick", *[F.col(f"w_{c}.value").alias(c) for c in VALUE_COLS])
+
+
+def compact(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the winners log into a new snapshot and return the last batch id it covers.
+
+    The snapshot goes to its own new folder, ``snapshots/upto=<batch>``; the
+    manifest row that makes readers use it is written only after the snapshot
+    has committed, so a failed compaction changes nothing. Older folders stay
+    in place and are simply no longer read.
+    """
+    log = _winners_log(spark, out_dir)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == committed_snapshot(spark, out_dir):
+        return upto
+    snapshot = _latest_per_key(log)
+    snapshot = snapshot.repartition(shuffle_partitions(snapshot), "case_id", chunk_of(F.col("tick"), ALERT_CHUNK_TICKS))
+    snapshot.write.mode("errorifexists").parquet(os.path.join(out_dir, SNAPSHOTS, f"upto={int(upto)}"))
+    marker = spark.createDataFrame([(int(upto),)], "upto long")
+    marker.write.mode("errorifexists").parquet(os.path.join(out_dir, MANIFEST, f"at={int(upto)}"))
+    return upto
 
 
 def bronze_from_winners(winners: DataFrame) -> DataFrame:
