@@ -175,3 +175,23 @@ def test_bronze_grid_winner_and_rejections(spark):
     assert {r["case_id"] for r in out} == {1}
     q = {r["reason"] for r in I.reading_quarantine(readings(spark, rows)).collect()}
     assert q == {"unknown_track", "negative_time", "missing_value"}
+
+
+def test_case_metadata_truncates_age_and_keeps_missing(spark):
+    from vitalspark.operators.gold import case_metadata
+
+    dim = C.clinical_dimension(
+        clinical(spark, [(1, "A", 64.9, 0), (2, "B", float("nan"), 0), (3, "Old", 30.0, 0), (3, "New", 31.5, 2)])
+    )
+    got = {r["case_id"]: (r["department"], r["age"], r["sensor_name"]) for r in case_metadata(dim).collect()}
+    assert got == {1: ("A", 64, "Solar8000"), 2: ("B", None, "Solar8000"), 3: ("New", 31, "Solar8000")}
+
+
+def test_case_search_is_a_plain_substring(spark):
+    from vitalspark.operators.series import case_search
+    from vitalspark.schema import REGISTRY_SCHEMA
+
+    reg = spark.createDataFrame([(4100000000137, None, None, None), (4100000000137, None, None, None), (99, None, None, None)], REGISTRY_SCHEMA)
+    assert sorted(r["case_id"] for r in case_search(reg, " 137 ").collect()) == [4100000000137]
+    assert case_search(reg, "%").count() == 0 and case_search(reg, "_").count() == 0
+    assert case_search(reg, "   ").count() == 2

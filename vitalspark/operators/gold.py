@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions import event_time
+from vitalspark.functions import event_time, nan_to_null
 from vitalspark.schema import LOAD_STEP, SCHEMA_VERSION, SENSOR_NAME, VALUE_COLS
 
 
@@ -69,7 +69,7 @@ def case_metadata(dimension: DataFrame) -> DataFrame:
         F.col("caseid").alias("case_id"),
         F.lit(SENSOR_NAME).alias("sensor_name"),
         "department",
-        F.col("age").cast("int").alias("age"),
+        nan_to_null(F.col("age")).cast("int").alias("age"),
         "sex",
     )
 
