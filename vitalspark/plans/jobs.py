@@ -536,3 +536,13 @@ def anomaly_write(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return spark.read.parquet(path).where(F.col("run_id") == run_id).select(
         "run_id", "case_id", "timestamp", "methods", "detected_at"
     )
+
+
+def quarantine_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected readings counted per reason, the ingest report beside the quarantine table."""
+    return I.quarantine_counts(reading_quarantine(spark, tables_dir)).select("reason", F.col("n_rows").cast("long"))
+
+
+def cases_without_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases present in the readings that land no bronze rows, with their reading counts."""
+    return SG.cases_without_rows(L.tables(spark, tables_dir).readings(), bronze_ingest(spark, tables_dir))

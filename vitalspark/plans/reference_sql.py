@@ -527,3 +527,13 @@ REGISTRY_ENTRIES_SQL = """
 SELECT case_id, count(*) AS record_count, '1.0' AS schema_version, 'silver_to_gold' AS step,
        TIMESTAMPTZ '2024-06-01 00:00:00+00' AS loaded_at
 FROM (""" + GOLD_LOAD_ROWS_SQL + """) AS rows GROUP BY case_id"""
+
+# Rejected readings counted per reason.
+QUARANTINE_COUNTS_SQL = "SELECT reason, count(*) AS n_rows FROM (" + READING_QUARANTINE_SQL + ") AS q GROUP BY reason"
+
+# Cases present in the readings that land no bronze rows, with their reading counts.
+CASES_WITHOUT_ROWS_SQL = "WITH " + _ACCEPTED + """,
+landed AS (SELECT case_id FROM acc GROUP BY case_id HAVING count(DISTINCT track) = 5)
+SELECT case_id, count(*) AS n_readings FROM vital_readings
+WHERE case_id NOT IN (SELECT case_id FROM landed)
+GROUP BY case_id"""
