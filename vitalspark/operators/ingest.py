@@ -181,8 +181,3 @@ def reading_quarantine(readings: DataFrame, known_tracks: Sequence[str] | None =
 def quarantine_counts(quarantine: DataFrame) -> DataFrame:
     """Rejected rows per reason."""
     return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
-
-
-def tick_chunk(t_sec: Column | str, chunk_ticks: int = GRID_CHUNK_TICKS) -> Column:
-    t = F.col(t_sec) if isinstance(t_sec, str) else t_sec
-    return chunk_of(t, chunk_ticks)
