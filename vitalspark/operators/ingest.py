@@ -109,6 +109,18 @@ def grid_skeleton(last_ticks: DataFrame, chunk_ticks: int = GRID_CHUNK_TICKS) ->
     return chunks.select("case_id", "_chunk", F.explode(F.sequence(start, end)).alias("tick"))
 
 
+def qualifying_winners(winners: DataFrame) -> DataFrame:
+    """Per-tick winners of the cases whose winners hold a value of every vital track.
+
+    These are exactly the bronze rows that hold a value; the grid adds only
+    empty ticks. Counting or filtering on values can start here instead of on
+    the grid.
+    """
+    per_case = winners.groupBy("case_id").agg(*[F.count(c).alias(f"_n_{c}") for c in VALUE_COLS])
+    ok = per_case.where(F.least(*[F.col(f"_n_{c}") for c in VALUE_COLS]) > 0).select("case_id")
+    return winners.join(ok, on="case_id", how="left_semi")
+
+
 def grid_from_winners(winners: DataFrame, qualifying: DataFrame | None = None) -> DataFrame:
     """Bronze grid rows (with ``_chunk``) from per-tick winners.
 

@@ -59,7 +59,9 @@ def reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_count(spark: SparkSession, tables_dir: str, threshold: float = 80.0) -> DataFrame:
     """Bronze samples with heart rate above ``threshold`` over all cases."""
-    return SR.threshold_count(bronze_ingest(spark, tables_dir), "hr", threshold)
+    # Grid ticks without a reading have a null hr and never count, so the count runs on the tick winners.
+    winners = I.qualifying_winners(I.tick_winners(L.tables(spark, tables_dir).readings()))
+    return SR.threshold_count(winners, "hr", threshold)
 
 
 # ---------------------------------------------------------------- silver
