@@ -77,3 +77,12 @@ def test_gold_documents_omit_null_metrics(spark, sf001):
     assert jobs.gold_documents(spark, sf001).count() == jobs.gold_repair(spark, sf001).where(
         F.coalesce("hr", "spo2", "sbp", "dbp", "mbp").isNotNull()
     ).count()
+
+
+def test_evaluation_side_tables(spark, sf001):
+    hist = jobs.model_error_histogram(spark, sf001).collect()
+    assert len(hist) == 50 and len({r["threshold"] for r in hist}) == 1
+    assert sum(r["n"] for r in hist) == jobs.gold_repair(spark, sf001).count()
+    corr = {(r["flag_a"], r["flag_b"]): r["corr"] for r in jobs.model_flag_correlation(spark, sf001).collect()}
+    assert len(corr) == 16
+    assert corr[("isolation_forest", "isolation_forest")] == pytest.approx(1.0)

@@ -548,3 +548,13 @@ def quarantine_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cases_without_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cases present in the readings that land no bronze rows, with their reading counts."""
     return SG.cases_without_rows(L.tables(spark, tables_dir).readings(), bronze_ingest(spark, tables_dir))
+
+
+def model_error_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluation side table: 50-bin histogram of the pooled network's reconstruction errors with its threshold."""
+    return DT.evaluate_models(_features(spark, tables_dir)).error_histogram
+
+
+def model_flag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluation side table: Pearson pair table of both rule flags and both pooled model flags."""
+    return DT.evaluate_models(_features(spark, tables_dir)).correlation
