@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import read_table
 from vitalspark.llm.decontamination import benchmark_passages
+from vitalspark.llm.personal_data import KINDS, with_personal_data
+from vitalspark.llm.secret_scan import RULES, scan_unseen, secrets_by_path
 from vitalspark.llm.sharding import shard_documents
 from vitalspark.llm.simhash import near_duplicates
+from vitalspark.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def byte_balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,3 +39,59 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "documents", "doc_id", "text"),
         read_table(spark, tables_dir, "benchmark", "item_id", "text"),
     )
+
+
+def _joined(spans: Column) -> Column:
+    """``kind:start:end`` of each span, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _digest(spans: Column, kinds: tuple[str, ...]) -> Column:
+    return F.sha2(_joined(F.filter(spans, lambda s: s["kind"].isin(*kinds))).cast("binary"), 256)
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, found through a fresh ledger of distinct texts.
+
+    ``base_sha256`` covers the assigned passwords and tokens, access keys and
+    long hexadecimal strings; ``spans`` lists these and all further kinds.
+    """
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    found = secrets_by_path(docs, scan_unseen(docs), key="doc_id")
+    base = tuple(rule.kind for rule in RULES[:3])
+    spans = F.col("spans")
+    return found.select(
+        "doc_id", *(_count(spans, kind) for kind in base), _digest(spans, base).alias("base_sha256"), _joined(spans).alias("spans")
+    )
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document.
+
+    ``base_sha256`` covers e-mail and IP addresses, payment cards and phone
+    numbers; ``spans`` lists these and bank accounts. ``top_score`` is the
+    highest score of a span after its context was weighed, null without spans.
+    """
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    base = tuple(kind.name for kind in KINDS[:4])
+    spans = F.col("spans")
+    return with_personal_data(docs).select(
+        "doc_id",
+        *(_count(spans, kind) for kind in base),
+        _digest(spans, base).alias("base_sha256"),
+        _joined(spans).alias("spans"),
+        F.array_max(F.transform(spans, lambda s: s["score"])).alias("top_score"),
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out fifth of the ids."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels", "doc_id", "toxic").where(~held_out)
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
