@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
@@ -21,9 +22,10 @@ DISGUISES = {
 EDGE = """.,;:?"'`#%&*)]}[{<>=/\\^~_-"""
 SYMBOLS = 27  # the word boundary, then a to z
 TO_SYMBOL = bytes(c - 96 if 97 <= c <= 122 else 0 for c in range(256))
-# Log probabilities of the channel: a run of equal letters was one letter, or a word starts within spaced letters.
+# Log probability of the channel writing one letter as two.
 DOUBLED = -3.0
-NEW_WORD = -1.5
+# Letters read as one word within a longer run of spaced letters.
+LONGEST_WORD = 30
 SPACED = re.compile(r"(?<![^\x20\n])(?:[^\s][\x20]){2,}[^\s](?![^\s])")
 JOINTS = re.compile(r"\w(?:[.\-_*~]\w){2,}")
 THREE_ALIKE = re.compile(r"(.)\1\1")
@@ -84,7 +86,7 @@ class LetterModel:
         return max(paths.values())[1].strip()
 
 
-def lattice_of(token: str, spaced: bool = False) -> list[list[tuple[str, float]]]:
+def lattice_of(token: str) -> list[list[tuple[str, float]]]:
     """Alternatives for each run of equal characters of a lower-case token."""
     lattice = []
     for char, run in groupby(token):
@@ -94,8 +96,6 @@ def lattice_of(token: str, spaced: bool = False) -> list[list[tuple[str, float]]
         if length > 1:
             column = [(letter, DOUBLED if length == 2 else 0.0) for letter in letters]
             column += [(letter * 2, 0.0) for letter in letters]
-        if spaced:
-            column += [(" " + letter, cost + NEW_WORD) for letter, cost in column]
         lattice.append(column)
     return lattice
 
@@ -128,15 +128,19 @@ class Restorer:
                 readings.add(self.model.decode(lattice_of(bare)))
         return readings
 
-    def of(self, text: str | None) -> set[str]:
-        """Distinct features of the words of a text as they read once restored; none for null or empty texts."""
+    def of(self, text: str | None) -> Counter[str]:
+        """How often the words of a text, as they read once restored, have each feature; null counts as empty.
+
+        Spaced letters may run on from a word of one letter, so a run is read from each of its letters.
+        """
         lower = (text or "").lower()
-        found: set[str] = set()
-        for token in set(lower.split()):
-            found.update(self._of_token(token))
+        found: Counter[str] = Counter()
+        for token, n in Counter(lower.split()).items():
+            for feature in self._of_token(token):
+                found[feature] += n
         for run in SPACED.findall(lower):
             letters = run.replace(" ", "")
             if any("a" <= c <= "z" for c in letters):
-                for word in self.model.decode(lattice_of(letters, spaced=True)).split():
-                    found.update(self.features(word))
+                word = self.model.decode(lattice_of(letters))
+                found.update({f for at in range(len(word)) for f in self.features(word[at : at + LONGEST_WORD])})
         return found

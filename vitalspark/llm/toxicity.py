@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ TRAINING_DOCUMENTS = 10_000
 LEXICON_SIZE = 300
 # Word beginnings of these lengths are features, besides whole words: insults are inflected and compounded.
 BEGINNINGS = range(3, 9)
+# A text also has a feature's repeats up to this count: chance hits are single, insults come in numbers.
+REPEATS = 4
 # A feature is a candidate if toxic documents hold it this many standard errors more often than others.
 SIGNIFICANCE = 4.0
 
@@ -28,6 +31,11 @@ def word_features(word: str) -> set[str]:
     return {f"{word} "} | {word[:n] for n in BEGINNINGS if n <= len(word)}
 
 
+def with_repeats(counts: Counter[str]) -> set[str]:
+    """``feature*k`` for each feature that occurs at least ``k`` times."""
+    return {f"{feature}*{k}" for feature, n in counts.items() for k in range(1, min(n, REPEATS) + 1)}
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A letter model for restoring words, and a logistic regression on the presence of word features."""
@@ -36,13 +44,14 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
-    def weighed(self, word: str) -> set[str]:
-        """The features of a word that the classifier weighs."""
-        return self.weights.keys() & word_features(word)
+    def restorer(self) -> Restorer:
+        """Reads texts for the features that the classifier weighs."""
+        weighed = {feature.rpartition("*")[0] for feature in self.weights}
+        return Restorer(self.letters, lambda word: weighed & word_features(word))
 
-    def score(self, features: set[str]) -> float:
-        """Probability that a text with these weighed features is toxic."""
-        logit = self.bias + sum(self.weights[f] for f in sorted(features))
+    def score(self, counts: Counter[str]) -> float:
+        """Probability that a text with these features is toxic."""
+        logit = self.bias + sum(self.weights.get(f, 0.0) for f in sorted(with_repeats(counts)))
         return float(1 / (1 + np.exp(-np.clip(logit, -500, 500))))
 
 
@@ -83,7 +92,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for start, end in text_runs(texts):
-                features = pa.array([list(restorer.of(t)) for t in texts[start:end]], pa.list_(pa.string()))
+                features = pa.array([list(with_repeats(restorer.of(t))) for t in texts[start:end]], pa.list_(pa.string()))
                 toxic = batch.column("toxic").slice(start, end - start)
                 yield pa.RecordBatch.from_arrays([toxic, features], ["toxic", "features"])
 
@@ -130,7 +139,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(model.letters, model.weighed)
+        restorer = model.restorer()
         for batch in batches:
             scores = np.array([model.score(restorer.of(t.as_py())) for t in batch.column("text")], dtype=np.float64)
             yield pa.RecordBatch.from_arrays(
