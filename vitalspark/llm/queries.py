@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitalspark.llm.batches import read_table
 from vitalspark.llm.decontamination import benchmark_passages
 from vitalspark.llm.personal_data import KINDS, with_personal_data
+from vitalspark.llm.pieces import decode_documents, encode_documents
 from vitalspark.llm.secret_scan import RULES, scan_unseen, secrets_by_path
 from vitalspark.llm.sharding import shard_documents
 from vitalspark.llm.simhash import near_duplicates
@@ -95,3 +96,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels", "doc_id", "toxic").where(~held_out)
     scored = score_toxicity(docs, fit_toxicity(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, with the CRC-32 of the text they decode to as a check on the round trip."""
+    encoded = encode_documents(read_table(spark, tables_dir, "documents", "doc_id", "text"))
+    return decode_documents(encoded).select(
+        "doc_id", F.size("ids").alias("n_pieces"), "ids", F.crc32(F.col("text").cast("binary")).alias("decoded_crc32")
+    )
