@@ -13,6 +13,7 @@ from vitalspark.llm.secret_scan import RULES, scan_unseen, secrets_by_path
 from vitalspark.llm.sharding import shard_documents
 from vitalspark.llm.simhash import near_duplicates
 from vitalspark.llm.toxicity import fit_toxicity, score_toxicity
+from vitalspark.llm.vector_links import near_vectors
 
 
 def byte_balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,3 +105,8 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_documents(encoded).select(
         "doc_id", F.size("ids").alias("n_pieces"), "ids", F.crc32(F.col("text").cast("binary")).alias("decoded_crc32")
     )
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its links at a cosine of 0.9 or more and its group."""
+    return near_vectors(read_table(spark, tables_dir, "embeddings", "vec_id", "embedding"), least=0.9)
