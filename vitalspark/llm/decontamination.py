@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 from string import punctuation
 
@@ -106,39 +107,30 @@ class SeedIndex:
         return covered
 
 
-def _find(docs: DataFrame, items: list[tuple[int, str | None]]) -> DataFrame:
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = SeedIndex(items)
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            rows, owners, matched = [], [], []
-            for start, end in text_runs(texts):
-                words = [tokens(t) for t in texts[start:end]]
-                lengths = np.fromiter(map(len, words), np.int64, len(words))
-                flat = [w for doc in words for w in doc]
-                ids = np.fromiter(map(index.vocabulary.get, flat, repeat(-1)), np.int64, len(flat))
-                del words, flat
-                ends = np.cumsum(lengths)
-                known = np.concatenate(([0], np.cumsum(ids >= 0)))
-                enough = known[ends] - known[ends - lengths] >= SHORTEST
-                for doc in np.flatnonzero(enough).tolist():
-                    for owner, found in index.passages(ids[ends[doc] - lengths[doc] : ends[doc]]).items():
-                        rows.append(start + doc)
-                        owners.append(owner)
-                        matched.append(int(found.sum()))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(rows, pa.int64())),
-                    pa.array([index.items[o][0] for o in owners], pa.int64()),
-                    pa.array(matched, pa.int64()),
-                    pa.array([len(index.items[o][1]) for o in owners], pa.int64()),
-                ],
-                ["doc_id", "item_id", "matched_tokens", "item_tokens"],
-            )
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, item_id long, matched_tokens long, item_tokens long"
-    return docs.select("doc_id", "text").mapInArrow(each, schema)
+def find_passages(index: SeedIndex, texts: list[str | None]) -> Iterator[tuple[int, int, int, int]]:
+    """``(row, item id, matched tokens, item tokens)`` for every item found in each text."""
+    for start, end in text_runs(texts):
+        words = [tokens(t) for t in texts[start:end]]
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        flat = [w for doc in words for w in doc]
+        ids = np.fromiter(map(index.vocabulary.get, flat, repeat(-1)), np.int64, len(flat))
+        del words, flat
+        ends = np.cumsum(lengths)
+        known = np.concatenate(([0], np.cumsum(ids >= 0)))
+        enough = known[ends] - known[ends - lengths] >= SHORTEST
+        for doc in np.flatnonzero(enough).tolist():
+            for owner, found in index.passages(ids[ends[doc] - lengths[doc] : ends[doc]]).items():
+                item_id, item = index.items[owner]
+                yield start + doc, item_id, int(found.sum()), len(item)
+
+
+def _item_blocks(benchmark: DataFrame, block_rows: int) -> Iterator[list[tuple[int, str]]]:
+    """The benchmark's items in blocks of about ``block_rows``, equal texts always in the same one."""
+    wanted = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
+    blocks = max(1, -(-wanted.count() // block_rows))
+    for number in range(blocks):
+        block = wanted.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number)
+        yield [tuple(r) for r in block.orderBy("item_id", "text").collect()]
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_rows: int = 20_000) -> DataFrame:
@@ -155,12 +147,33 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_rows: int =
     is. Items with equal tokens count once, under their smallest id. Null and
     empty texts match nothing. Other columns are ignored.
     """
-    wanted = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
-    blocks = max(1, -(-wanted.count() // block_rows))
-    block = F.pmod(F.xxhash64("text"), F.lit(blocks))
-    found = None
-    for number in range(blocks):
-        items = [tuple(r) for r in wanted.where(block == number).orderBy("item_id", "text").collect()]
-        part = _find(docs, items)
-        found = part if found is None else found.unionByName(part)
-    return found
+
+    def search(items: list[tuple[int, str]]) -> DataFrame:
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = SeedIndex(items)
+            for batch in batches:
+                found = list(find_passages(index, batch.column("text").to_pylist()))
+                row, *columns = (pa.array(c, pa.int64()) for c in (zip(*found, strict=True) if found else [()] * 4))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), *columns], names)
+
+        return docs.select("doc_id", "text").mapInArrow(each, schema)
+
+    names = ["doc_id", "item_id", "matched_tokens", "item_tokens"]
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id long, matched_tokens long, item_tokens long"
+    return reduce(DataFrame.unionByName, map(search, _item_blocks(benchmark, block_rows)))
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, block_rows: int = 20_000) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds no passage of a benchmark item, with all their columns."""
+
+    def keep(rest: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = SeedIndex(items)
+            for batch in batches:
+                clean = np.ones(batch.num_rows, dtype=bool)
+                clean[[row for row, *_ in find_passages(index, batch.column("text").to_pylist())]] = False
+                yield batch.filter(pa.array(clean))
+
+        return rest.mapInArrow(each, rest.schema)
+
+    return reduce(keep, _item_blocks(benchmark, block_rows), docs)
