@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import read_table
 from vitalspark.llm.decontamination import benchmark_passages
+from vitalspark.llm.language_model import score_texts
 from vitalspark.llm.personal_data import KINDS, with_personal_data
 from vitalspark.llm.pieces import decode_documents, encode_documents
 from vitalspark.llm.secret_scan import RULES, scan_unseen, secrets_by_path
@@ -110,3 +111,12 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding with its links at a cosine of 0.9 or more and its group."""
     return near_vectors(read_table(spark, tables_dir, "embeddings", "vec_id", "embedding"), least=0.9)
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from all but a held-out seventh of the ids."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_texts(docs.withColumn("training", ~held_out)).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
