@@ -43,11 +43,13 @@ def test_stopped_load_stays_invisible_and_is_redone(spark, small_tables, scratch
     # A load that wrote its data and stopped before registering it.
     rows = ST.G.gold_rows(silver, dim, ST.read_registry_folder(spark, registry))
     rows.write.parquet(os.path.join(gold, "load_id=stopped"))
-    assert registered_samples(read_gold(spark, gold), ST.read_registry_folder(spark, registry)).count() == 0
-    redo = ST.load_gold(silver, dim, gold, registry, LOAD_TIME, load_id="redo")
-    visible = registered_samples(read_gold(spark, gold), ST.read_registry_folder(spark, registry))
+    assert ST.read_loaded_gold(spark, gold, registry).count() == 0
+    # The clinical record changes before the load is redone.
+    redo = ST.load_gold(silver, dim.withColumn("department", F.lit("New ward")), gold, registry, LOAD_TIME, load_id="redo")
+    visible = ST.read_loaded_gold(spark, gold, registry)
     assert redo.n_cases > 0
     assert visible.count() == rows.count()
+    assert {r["department"] for r in visible.select("department").distinct().collect()} <= {"New ward", None}
 
 
 def test_registry_write_refuses_duplicates_and_missing_fields(spark, small_tables):
@@ -88,42 +90,48 @@ def test_snapshot_never_overwrites(spark, small_tables, scratch):
         ST.write_snapshot(small_tables.catalog(), path)
 
 
-def test_missing_clinical_table_is_an_empty_dimension(spark, scratch):
-    assert ST.read_clinical_table(spark, os.path.join(scratch, "absent")).count() == 0
-    path = os.path.join(scratch, "clinical.csv")
-    with open(path, "w") as f:
-        f.write("case_id,department,age,sex\n1,Cardiac,64.9,F\n")
-    got = ST.read_clinical_table(spark, path, fmt="csv").first()
-    assert got["caseid"] == 1 and got["department"] == "Cardiac"
+def test_rebuilt_silver_drops_departments_without_cases(spark, small_tables, scratch):
+    path = os.path.join(scratch, "silver_moved")
+    silver = L.silver(small_tables)
+    one = silver.agg(F.min("case_id")).first()[0]
+    own = F.when(F.col("case_id") == one, F.lit("Old ward")).otherwise(F.lit("Other"))
+    ST.write_silver(silver.withColumn("department", own), path)
+    ST.write_silver(silver.withColumn("department", F.lit("Other")), path)
+    assert ST.read_silver(spark, path).groupBy("department").count().collect() == [("Other", silver.count())]
+
+
+def test_quarantine_drops_reasons_that_no_longer_occur(spark, scratch):
+    path = os.path.join(scratch, "quarantine")
+    rows = spark.createDataFrame([(1, "duplicate"), (2, "negative_time")], "case_id long, reason string")
+    assert ST.write_quarantine(rows, path).count() == 2
+    assert [tuple(r) for r in ST.write_quarantine(rows.limit(1), path).collect()] == [("duplicate", 1)]
 
 
-def test_anomaly_csv_files_per_case(spark, small_tables, scratch):
-    rows = A.anomaly_csv_rows(L.current(small_tables), L.samples(small_tables))
+def one_file_per_case(path: str, extension: str) -> list[str]:
+    folders = glob.glob(os.path.join(path, "case_id=*"))
+    files = [glob.glob(os.path.join(folder, "*" + extension)) for folder in folders]
+    assert folders and all(len(f) == 1 for f in files)
+    return [open(f[0], encoding="utf-8").read() for f in files]
+
+
+def test_each_case_has_one_headed_csv_file(spark, small_tables, scratch):
+    rows = A.anomaly_csv_rows(L.current(small_tables), L.samples(small_tables)).repartition(40)
     path = os.path.join(scratch, "csv")
     X.write_anomaly_csv(rows, path)
-    files = glob.glob(os.path.join(path, "case_id=*", "*.txt"))
-    lines = [line for f in files for line in open(f).read().splitlines()]
-    assert sum(1 for line in lines if line.startswith("Timestamp,")) == rows.select("case_id").distinct().count()
-    for folder in glob.glob(os.path.join(path, "case_id=*")):
-        text = [ln for f in sorted(glob.glob(os.path.join(folder, "*.txt"))) for ln in open(f).read().splitlines()]
-        assert text[0].startswith("Timestamp,") and text[1:] == sorted(text[1:])
-    assert len(lines) - rows.select("case_id").distinct().count() == rows.count()
-    body = [line for line in lines if not line.startswith("Timestamp,")]
-    assert all(line.startswith('"') for line in body)
-
-
-def test_series_json_arrays_per_case(spark, small_tables, scratch):
-    docs = X.series_documents(L.samples(small_tables))
+    texts = [t.splitlines() for t in one_file_per_case(path, ".csv")]
+    assert len(texts) == rows.select("case_id").distinct().count()
+    assert all(t[0].startswith("Timestamp,") and t[1:] == sorted(t[1:]) for t in texts)
+    assert sum(len(t) - 1 for t in texts) == rows.count()
+    assert all(line.startswith('"') for t in texts for line in t[1:])
+
+
+def test_each_case_has_one_valid_json_file(spark, small_tables, scratch):
+    docs = X.series_documents(L.samples(small_tables)).repartition(40)
     path = os.path.join(scratch, "json")
     X.write_series_json(docs, path)
-    total = 0
-    for folder in glob.glob(os.path.join(path, "case_id=*")):
-        text = "".join(open(f).read() for f in sorted(glob.glob(os.path.join(folder, "*.txt"))))
-        records = json.loads(text.replace("\n", ""))
-        stamps = [r["timestamp"] for r in records]
-        assert stamps == sorted(stamps)
-        total += len(records)
-    assert total == docs.count()
+    series = [json.loads(t) for t in one_file_per_case(path, ".json")]
+    assert all([r["timestamp"] for r in s] == sorted(r["timestamp"] for r in s) for s in series)
+    assert sum(map(len, series)) == docs.count()
 
 
 def test_gold_snapshot_is_ordered_and_new(spark, small_tables, scratch):

@@ -104,7 +104,9 @@ def sample_values(samples: DataFrame) -> DataFrame:
 
 def with_values(anoms: DataFrame, samples: DataFrame) -> DataFrame:
     """Attach the sample values at each anomaly's timestamp (null when none or ambiguous)."""
-    vals = sample_values(samples).withColumnRenamed("ts", "timestamp")
+    # Anomalies are few: only the samples at their times are grouped.
+    times = anoms.select("case_id", F.col("timestamp").alias("ts"))
+    vals = sample_values(samples.join(times, ["case_id", "ts"], "left_semi")).withColumnRenamed("ts", "timestamp")
     return anoms.join(vals, on=["case_id", "timestamp"], how="left")
 
 

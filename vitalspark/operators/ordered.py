@@ -92,7 +92,7 @@ def exact_percentile(
     h = 1 + q (n - 1), the result is v[floor(h)] + (h - floor(h)) (v[floor(h)+1] - v[floor(h)]).
 
     An approximate quantile sketch (rank error at most n / accuracy) brackets
-    the two needed ranks; only values inside the bracket are ranked. A group
+    the two needed ranks; only distinct values inside the bracket are ranked. A group
     whose bracket check fails falls back to ranking all its values, so the
     answer is always exact. Returns the group columns, ``n`` and ``name``.
     """
@@ -136,14 +136,14 @@ def exact_percentile(
     inside = attach(vals, stats).where(
         (F.col("_a").isNull() | (F.col("_v") >= F.col("_a"))) & (F.col("_b").isNull() | (F.col("_v") <= F.col("_b")))
     )
+    # Equal values are counted before they are shuffled and ranked as one, so ties cannot fill a task.
     part = [F.col(c) for c in g] if g else [F.lit(0)]
-    rank = F.row_number().over(Window.partitionBy(*part).orderBy("_v")) + F.col("_below")
-    ranked = inside.withColumn("_r", rank).where(
-        (F.col("_r") == F.col("_k")) | (F.col("_r") == F.col("_k") + 1)
-    )
+    counted = inside.groupBy(*g, "_v", "_k", "_frac", "n", "_below").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*part).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("_last", F.sum("_c").over(running) + F.col("_below"))
     picked = ranked.groupBy(*g).agg(
-        F.max(F.when(F.col("_r") == F.col("_k"), F.col("_v"))).alias("_vk"),
-        F.max(F.when(F.col("_r") == F.col("_k") + 1, F.col("_v"))).alias("_vk1"),
+        F.min(F.when(F.col("_last") >= F.col("_k"), F.col("_v"))).alias("_vk"),
+        F.min(F.when(F.col("_last") >= F.col("_k") + 1, F.col("_v"))).alias("_vk1"),
         F.first("_frac").alias("_frac"),
         F.first("n").alias("n"),
     )

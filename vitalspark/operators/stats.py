@@ -76,15 +76,20 @@ def standardize(df: DataFrame, cols: Sequence[str] = VALUE_COLS, scope: str = "c
     A constant column becomes 0; a column with no value stays null.
     """
     cols = list(cols)
-    w = mean_impute(df, cols, scope) if impute else df
-    aggs = [F.avg(c).alias(f"_m_{c}") for c in cols] + [F.stddev_pop(c).alias(f"_s_{c}") for c in cols]
-    w = with_scope_stats(w, aggs, scope)
+    # Imputed means keep the mean and scale the variance by the share of rows with a value, so one
+    # aggregate of the stored values gives both, and a constant column has a deviation of exactly 0.
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for c in cols:
+        share = F.count(c) / F.count(F.lit(1)) if impute else F.lit(1.0)
+        aggs += [F.avg(c).alias(f"_m_{c}"), F.sqrt(F.var_pop(c) * share).alias(f"_s_{c}")]
+    w = with_scope_stats(df, aggs, scope)
     scaled = {}
     for c in cols:
         m, s = F.col(f"_m_{c}"), F.col(f"_s_{c}")
-        scaled[c] = F.when(F.col(c).isNull(), None).when(s == 0, F.lit(0.0)).otherwise((F.col(c) - m) / s)
+        filled = F.coalesce(F.col(c), m) if impute else F.col(c)
+        scaled[c] = F.when(filled.isNull(), None).when(s == 0, F.lit(0.0)).otherwise((filled - m) / s)
     w = w.withColumns(scaled)
-    return w.drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
+    return w.drop("_n", *[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
 
 
 def percentile_flag(

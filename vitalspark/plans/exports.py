@@ -1,9 +1,8 @@
 """Exports: per-case CSV of anomalies and JSON series documents.
 
-Files are written by executors under one folder per case. Rows are range
-partitioned by (case, section, order) and sorted within partitions, so a
-long case is spread over several tasks; its part files, read in name order
-(Spark numbers them by partition), give the case's file in order.
+Executors write one file per case under a folder per case. Rows are
+partitioned by case and sorted within the partition; that sort spills to
+disk, so a long case is never held in memory.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions import timestamp_text
 from vitalspark.operators.anomalies import CSV_HEADER
-from vitalspark.operators.ordered import ordered_positions
+from vitalspark.operators.ordered import ordered_positions, shuffle_partitions
 from vitalspark.operators.series import downsample
 from vitalspark.schema import KEY_OF_COLUMN, VALUE_COLS
 
@@ -34,6 +33,15 @@ def series_documents(samples: DataFrame, width_seconds: int | None = None) -> Da
     return rows.select("case_id", "ts", F.to_json(doc, {"ignoreNullFields": "false"}).alias("document"))
 
 
+def _write_lines(lines: DataFrame, path: str, extension: str) -> None:
+    """Replace ``path`` by one file per case with the column ``value`` as its lines, ordered by ``_k`` and ``_p``."""
+    rows = lines.repartition(shuffle_partitions(lines), "case_id").sortWithinPartitions("case_id", "_k", "_p")
+    # The values are whole lines: a separator that no line holds keeps the CSV writer from quoting them.
+    plain = {"sep": "\x01", "quote": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    writer = rows.select("case_id", "value").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.options(**plain, extension=extension).partitionBy("case_id").csv(path)
+
+
 def _csv_field(name: str) -> F.Column:
     c = F.col(name)
     if name in QUOTED_CSV_FIELDS:
@@ -42,25 +50,24 @@ def _csv_field(name: str) -> F.Column:
 
 
 def write_anomaly_csv(rows: DataFrame, path: str) -> None:
-    """Write each case's CSV under ``path/case_id=<id>/`` in timestamp order (part files in name order).
+    """Write each case's CSV file under ``path/case_id=<id>/`` in timestamp order.
 
-    The header is the first line of each file; Timestamp and Metodi are quoted.
+    The header is the first line; Timestamp and Metodi are quoted.
     Any display limit is ignored: every row of ``rows`` is written.
     """
     header = ",".join(CSV_HEADER)
     body = rows.select(
-        "case_id", F.lit(1).alias("_k"), F.col("Timestamp").alias("_t"),
+        "case_id", F.lit(1).alias("_k"), F.col("Timestamp").alias("_p"),
         F.concat_ws(",", *[_csv_field(n) for n in CSV_HEADER]).alias("value"),
     )
     heads = rows.select("case_id").distinct().select(
-        "case_id", F.lit(0).alias("_k"), F.lit("").alias("_t"), F.lit(header).alias("value")
+        "case_id", F.lit(0).alias("_k"), F.lit("").alias("_p"), F.lit(header).alias("value")
     )
-    out = body.unionByName(heads).repartitionByRange("case_id", "_k", "_t").sortWithinPartitions("case_id", "_k", "_t")
-    out.select("case_id", "value").write.mode("overwrite").partitionBy("case_id").text(path)
+    _write_lines(body.unionByName(heads), path, "csv")
 
 
 def write_series_json(docs: DataFrame, path: str) -> None:
-    """Write one JSON array per case under ``path/case_id=<id>/`` (part files in name order), records in time order.
+    """Write each case's JSON array as one file under ``path/case_id=<id>/``, records in time order.
 
     Records are numbered per case with chunked positions; every record but the
     first is prefixed by a comma, and the brackets open and close each file.
@@ -76,6 +83,4 @@ def write_series_json(docs: DataFrame, path: str) -> None:
     cases = docs.select("case_id").distinct()
     heads = cases.select("case_id", F.lit(0).alias("_k"), F.lit(0).cast("long").alias("_p"), F.lit("[").alias("value"))
     tails = cases.select("case_id", F.lit(2).alias("_k"), F.lit(0).cast("long").alias("_p"), F.lit("]").alias("value"))
-    out = body.unionByName(heads).unionByName(tails)
-    out = out.repartitionByRange("case_id", "_k", "_p").sortWithinPartitions("case_id", "_k", "_p")
-    out.select("case_id", "value").write.mode("overwrite").partitionBy("case_id").text(path)
+    _write_lines(body.unionByName(heads).unionByName(tails), path, "json")

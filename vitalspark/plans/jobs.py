@@ -8,6 +8,7 @@ DataFrames, for use inside other pipelines.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,15 @@ from vitalspark.operators import stats as ST
 from vitalspark.operators import detection as DT
 from vitalspark.operators import models as MD
 from vitalspark.plans import layers as L
-from vitalspark.schema import VALUE_COLS
+from vitalspark.schema import TRACKS, VALUE_COLS
 from vitalspark.functions import metric_key
 from vitalspark.session import materialize, scratch_path
 from vitalspark.sources import storage as SG
 from vitalspark.sources.tables import Tables, read_gold
 from vitalspark.streaming import bronze as SB
 
+LOG = logging.getLogger(__name__)
+
 # Load time stamped on registry rows and anomaly runs by the named jobs.
 LOAD_TIME = dt.datetime(2024, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -59,8 +62,10 @@ def reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_count(spark: SparkSession, tables_dir: str, threshold: float = 80.0) -> DataFrame:
     """Bronze samples with heart rate above ``threshold`` over all cases."""
-    # Grid ticks without a reading have a null hr and never count, so the count runs on the tick winners.
-    winners = I.qualifying_winners(I.tick_winners(L.tables(spark, tables_dir).readings()))
+    # Grid ticks without a reading have a null hr and never count, so the count runs on the heart rate's winners.
+    readings = L.tables(spark, tables_dir).readings()
+    heart_rate = [(track.raw, track.column) for track in TRACKS if track.column == "hr"]
+    winners = I.tick_winners(readings, heart_rate).join(I.cases_with_tracks(readings), "case_id", "left_semi")
     return SR.threshold_count(winners, "hr", threshold)
 
 
@@ -69,8 +74,7 @@ def threshold_count(spark: SparkSession, tables_dir: str, threshold: float = 80.
 
 def interpolate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows without empty rows, short gaps filled by position."""
-    bronze = I.bronze_grid_chunked(L.tables(spark, tables_dir).readings())
-    return C.interpolate_gaps(C.drop_empty_rows(bronze)).drop("_chunk")
+    return C.interpolate_gaps(L.value_rows(L.tables(spark, tables_dir))).drop("_chunk")
 
 
 def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,13 +121,14 @@ def null_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unloaded_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver cases the next gold load would pick up."""
     t = L.tables(spark, tables_dir)
-    return G.unloaded_cases(L.silver(t), t.registry())
+    # Filling gaps neither adds nor drops rows, so the rows are counted before it.
+    return G.unloaded_cases(L.value_rows(t, unloaded=True), t.registry())
 
 
 def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rows the next load appends (unregistered silver cases, with metadata)."""
     t = L.tables(spark, tables_dir)
-    return G.gold_rows(L.silver(t), L.dimension(t), t.registry())
+    return G.gold_rows(L.silver(t, unloaded=True), L.dimension(t), t.registry())
 
 
 def gold_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,14 +417,74 @@ def detection_run(
     anomaly_dir: str | None = None,
     run_id: str | None = None,
     detected_at: dt.datetime | None = None,
+    case_ids: Sequence[int] | None = None,
+    z_threshold: float = 3.0,
+    contamination: float = 0.05,
+    percentile: float = 95.0,
+) -> DataFrame:
+    """All five detectors on every registered case, or on ``case_ids``; returns the scored samples.
+
+    The anomalous ones are persisted as one run under ``anomaly_dir`` (by
+    default a new scratch folder), and their count is logged.
+    """
+    samples = _features(spark, tables_dir)
+    if case_ids is not None:
+        chosen = spark.createDataFrame([(int(i),) for i in case_ids], "case_id long")
+        samples = samples.join(chosen, "case_id", "left_semi")
+    scored = _persisted_run(samples, anomaly_dir, run_id, detected_at, z_threshold, contamination, percentile)
+    return scored.drop("score", "reconstruction_error")
+
+
+def _persisted_run(
+    samples: DataFrame,
+    anomaly_dir: str | None,
+    run_id: str | None,
+    detected_at: dt.datetime | None,
+    z_threshold: float,
+    contamination: float,
+    percentile: float,
+) -> DataFrame:
+    scored = materialize(DT.detection_run(samples, "case", z_threshold, contamination, percentile))
+    folder = anomaly_dir or scratch_path(samples.sparkSession, "anomalies")
+    run = run_id or DT.new_run_id()
+    count = DT.persist_run(scored, folder, run, detected_at or dt.datetime.now(dt.timezone.utc))
+    LOG.info("detection run %s: %d anomaly rows written to %s", run, count, folder)
+    return scored
+
+
+def detect_chosen_cases(
+    spark: SparkSession,
+    tables_dir: str,
+    case_ids: Sequence[int] | None = None,
+    z_threshold: float = 2.5,
+    contamination: float = 0.02,
+    percentile: float = 99.0,
+    anomaly_dir: str | None = None,
 ) -> DataFrame:
-    """All five detectors on every registered case; with ``anomaly_dir`` the anomalies are persisted as one run."""
-    scored = DT.detection_run(_features(spark, tables_dir))
-    if anomaly_dir is None:
-        return scored
-    kept = materialize(scored)
-    DT.persist_run(kept, anomaly_dir, run_id or DT.new_run_id(), detected_at or dt.datetime.now(dt.timezone.utc))
-    return kept
+    """All five detectors on chosen loaded cases, by default those that no earlier run covers.
+
+    Stricter model cuts and a lower z threshold suit a first look at new cases.
+    Returns the samples with their flags and both model scores, and persists
+    the anomalous ones as one run.
+    """
+    samples = _features(spark, tables_dir)
+    if case_ids is None:
+        samples = samples.join(L.tables(spark, tables_dir).anomaly_log().select("case_id"), "case_id", "left_anti")
+    else:
+        samples = samples.join(spark.createDataFrame([(int(i),) for i in case_ids], "case_id long"), "case_id", "left_semi")
+    scored = _persisted_run(samples, anomaly_dir, None, None, z_threshold, contamination, percentile)
+    return scored.select(
+        "case_id",
+        "ts",
+        *VALUE_COLS,
+        "shock_index_anomaly",
+        "severe_hypotension_anomaly",
+        "statistical_anomaly",
+        F.col("score").alias("isolation_score"),
+        "isolation_forest_anomaly",
+        "reconstruction_error",
+        "autoencoder_anomaly",
+    )
 
 
 def evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -526,7 +591,7 @@ def gold_write(
     t = L.tables(spark, tables_dir)
     registry_path = f"{root}/registry"
     t.registry().write.parquet(f"{registry_path}/load_id=existing")
-    load = SG.load_gold(L.silver(t), L.dimension(t), f"{root}/gold", registry_path, loaded_at)
+    load = SG.load_gold(L.silver(t, unloaded=True), L.dimension(t), f"{root}/gold", registry_path, loaded_at)
     return read_gold(spark, f"{root}/gold/load_id={load.load_id}")
 
 
@@ -547,7 +612,8 @@ def quarantine_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cases_without_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cases present in the readings that land no bronze rows, with their reading counts."""
-    return SG.cases_without_rows(L.tables(spark, tables_dir).readings(), bronze_ingest(spark, tables_dir))
+    readings = L.tables(spark, tables_dir).readings()
+    return SG.cases_without_rows(readings, I.cases_with_tracks(readings))
 
 
 def model_error_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalspark.operators import anomalies, clean, gold, ingest
+from vitalspark.schema import VALUE_COLS
 from vitalspark.sources.tables import Tables
 
 
@@ -18,9 +20,21 @@ def dimension(t: Tables) -> DataFrame:
     return clean.clinical_dimension(t.clinical())
 
 
-def silver(t: Tables) -> DataFrame:
-    """Cleaned bronze rows with outlier flags and department."""
-    return clean.bronze_to_silver(ingest.bronze_grid_chunked(t.readings()), dimension(t))
+def value_rows(t: Tables, unloaded: bool = False) -> DataFrame:
+    """Bronze rows that hold a value, with their chunk, without generating the empty ticks that cleaning drops.
+
+    With ``unloaded``, readings of registered cases are left out before anything else is done.
+    """
+    readings = t.readings()
+    if unloaded:
+        readings = readings.join(t.registry().select("case_id"), on="case_id", how="left_anti")
+    winners = ingest.qualifying_winners(ingest.tick_winners(readings))
+    return winners.select("case_id", "_chunk", F.col("tick").cast("double").alias("t_sec"), *VALUE_COLS)
+
+
+def silver(t: Tables, unloaded: bool = False) -> DataFrame:
+    """Cleaned bronze rows with outlier flags and department, of all cases or of those not loaded yet."""
+    return clean.bronze_to_silver(value_rows(t, unloaded), dimension(t))
 
 
 def samples(t: Tables) -> DataFrame:
