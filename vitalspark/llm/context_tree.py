@@ -100,7 +100,7 @@ class Subtrees:
         found = np.unique(nodes)
         place = np.searchsorted(found, nodes)
         columns = [np.concatenate([t[i] for t in self.top]) for i in (1, 2, 3)]
-        return found, np.array([np.bincount(place, weights=c, minlength=len(found)) for c in columns])
+        return found, np.array([np.bincount(place, weights=c, minlength=len(found)) for c in columns], dtype=np.float64)
 
     def log_probabilities(self, codes: np.ndarray, shared: SharedNodes) -> np.ndarray:
         """Natural log probability of each gram's last byte after its context bytes.

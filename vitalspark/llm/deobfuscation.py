@@ -122,6 +122,7 @@ class Restorer:
         readings = {bare} if bare else set()
         if JOINTS.fullmatch(core):
             core = re.sub(r"[.\-_*~]", "", core)
+            readings.add(core)
         if core and (not core.isalpha() or THREE_ALIKE.search(core)) and any(c.isalpha() for c in core):
             readings.add(self.model.decode(lattice_of(core)))
             if bare != core and THREE_ALIKE.search(bare):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,11 +27,29 @@ from vitalspark.session import materialize
 CHUNK = 50_000
 # Units up to this length are merged directly and remembered; longer ones are searched.
 SHORT = 64
-REMEMBER = 400_000
+REMEMBER = 200_000
 # No piece holds a line break, or a space after something else, so these units never share a piece.
 UNIT = re.compile(r"\n|\x20*[^\x20\n]+|\x20+")
+NEVER = float("inf")
 State = tuple[int, str]  # characters that the last piece reaches past a border, and that piece
 CLEAN: State = (0, "")
+NO_IDS = np.zeros(0, dtype=np.int32)
+
+
+class Units(dict[str, bytes]):
+    """Ids of units as 32-bit numbers, worked out when first asked for; long units are not kept."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self.encode(unit)
+        if len(unit) <= SHORT:
+            if len(self) >= REMEMBER:
+                self.clear()
+            self[unit] = ids
+        return ids
 
 
 class Vocabulary:
@@ -39,10 +57,11 @@ class Vocabulary:
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]):
         self.pieces, self.byte_ids = pieces, byte_ids
+        self.order = {piece: -score for piece, (_, score) in pieces.items()}
         self.longest = max(map(len, pieces))
         if any("\n" in p or " " in p.lstrip(" ") for p in pieces):
             raise ValueError("pieces that span words are not supported")
-        self.known: dict[str, list[int]] = {}
+        self.units = Units(self._unit)
         self.pairs: dict[tuple[str, str], bool] = {}
 
     @classmethod
@@ -63,21 +82,17 @@ class Vocabulary:
     def merge(self, text: str) -> list[str]:
         """Join the neighbours that make the best-scored piece, leftmost first, until none do."""
         parts = list(text)
-        pieces = self.pieces
-        scores = [pieces[a + b][1] if a + b in pieces else None for a, b in zip(parts, parts[1:], strict=False)]
-        while True:
-            best, at = None, -1
-            for i, score in enumerate(scores):
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return parts
+        order = self.order
+        ranks = [order.get(a + b, NEVER) for a, b in zip(parts, parts[1:], strict=False)]
+        while ranks and (best := min(ranks)) != NEVER:
+            at = ranks.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del scores[at]
-            for i in (at - 1, at):
-                if 0 <= i < len(scores):
-                    joined = parts[i] + parts[i + 1]
-                    scores[i] = pieces[joined][1] if joined in pieces else None
+            del ranks[at]
+            if at < len(ranks):
+                ranks[at] = order.get(parts[at] + parts[at + 1], NEVER)
+            if at:
+                ranks[at - 1] = order.get(parts[at - 1] + parts[at], NEVER)
+        return parts
 
     def neighbours(self, a: str, b: str) -> bool:
         """Whether piece ``b`` may follow piece ``a``; anything may follow a clean border."""
@@ -119,7 +134,7 @@ class Vocabulary:
             end -= len(last[end])
         return parts[::-1]
 
-    def ids(self, parts: list[str]) -> list[int]:
+    def ids(self, parts: list[str]) -> np.ndarray:
         """Numbers of pieces; a character outside the vocabulary becomes its UTF-8 bytes."""
         out: list[int] = []
         for part in parts:
@@ -127,25 +142,15 @@ class Vocabulary:
                 out.append(self.pieces[part][0])
             else:
                 out.extend(self.byte_ids[b] for b in part.encode("utf-8", "replace"))
-        return out
+        return np.array(out, dtype=np.int32)
 
-    def unit(self, unit: str) -> list[int]:
-        """Encode one unit."""
-        found = self.known.get(unit)
-        if found is None:
-            if len(unit) > SHORT:
-                return self.ids(self.trace(self.search(unit, 0, ""), 0, len(unit)))
-            if len(self.known) >= REMEMBER:
-                self.known.clear()
-            found = self.known[unit] = self.ids(self.merge(unit))
-        return found
+    def _unit(self, unit: str) -> bytes:
+        short = len(unit) <= SHORT
+        return self.ids(self.merge(unit) if short else self.trace(self.search(unit, 0, ""), 0, len(unit))).tobytes()
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Encode a text that starts and ends at clean borders."""
-        out: list[int] = []
-        for unit in UNIT.findall(text):
-            out += self.unit(unit)
-        return out
+        return np.frombuffer(b"".join(map(self.units.__getitem__, UNIT.findall(text))), dtype=np.int32)
 
 
 def split_text(text: str, size: int, context: int) -> Iterator[tuple[str, int, int]]:
@@ -218,7 +223,7 @@ def choose_states(matrices: list[dict[State, list[State]]]) -> list[State]:
     return states
 
 
-def encode_chunk(vocabulary: Vocabulary, text: str, begin: int, end: int, first: State, final: State) -> list[int]:
+def encode_chunk(vocabulary: Vocabulary, text: str, begin: int, end: int, first: State, final: State) -> np.ndarray:
     """Backtrace one chunk on its own between two known border states."""
     if begin == 0 and end == len(text):
         return vocabulary.encode(text)
@@ -227,10 +232,9 @@ def encode_chunk(vocabulary: Vocabulary, text: str, begin: int, end: int, first:
     return vocabulary.ids(vocabulary.trace(last, start, end + final[0]))
 
 
-def _lists(rows: list[list[int]]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, rows)])
-    flat = np.fromiter((i for row in rows for i in row), np.int32, ends[-1])
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([NO_IDS, *rows])))
 
 
 def _encode_long(docs: DataFrame, vocabulary: Vocabulary, chunk: int) -> DataFrame:
@@ -265,7 +269,7 @@ def _encode_long(docs: DataFrame, vocabulary: Vocabulary, chunk: int) -> DataFra
             for r in batch.itertuples():
                 first, final = (r.first_over, r.first_piece), (r.final_over, "")
                 ids = encode_chunk(vocabulary, r.text, r.begin, r.end, first, final)
-                yield pd.DataFrame({"address": [r.address], "number": [r.number], "ids": [np.array(ids, np.int32)]})
+                yield pd.DataFrame({"address": [r.address], "number": [r.number], "ids": [ids]})
 
     chunks = materialize(
         docs.mapInPandas(cut, "address binary, number int, text string, begin int, end int").repartition(
@@ -306,7 +310,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, chunk: int
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for start, end in text_runs(texts):
-                ids = _lists([vocabulary.encode(" " + t) if t else [] for t in texts[start:end]])
+                ids = _lists([vocabulary.encode(" " + t) if t else NO_IDS for t in texts[start:end]])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, end - start), ids], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -325,8 +329,13 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
         table = {i: piece.encode() for piece, (i, _) in vocabulary.pieces.items()}
         table |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
         for batch in batches:
-            texts = [b"".join(map(table.__getitem__, i.as_py() or ()))[1:].decode("utf-8", "replace") for i in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            # A few hundred texts at a time: ids and text together take many times the memory of either.
+            for start in range(0, batch.num_rows, 256):
+                part, texts = batch.slice(start, 256), []
+                for ids in part.column("ids"):
+                    numbers = ids.values.to_numpy().tolist() if ids.is_valid else []
+                    texts.append(b"".join(map(table.__getitem__, numbers))[1:].decode("utf-8", "replace"))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(each, f"doc_id {kind}, ids array<int>, text string")
