@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vitalspark.plans import jobs
+from vitalspark.plans import layers as L
 
 
 @pytest.mark.parametrize("job,flag,score", [
@@ -63,7 +65,11 @@ def test_detection_documents_parse_and_count(spark, sf001):
 
 
 def test_series_documents_hold_explicit_nulls(spark, sf001):
-    docs = jobs.series_json_export(spark, sf001).limit(200).collect()
+    docs = jobs.series_json_export(spark, sf001).collect()
+    samples = L.samples(L.tables(spark, sf001)).collect()
+    expected = Counter((r.case_id, r.ts, r.hr, r.spo2, r.sbp, r.dbp, r.mbp) for r in samples)
+    names = ("Solar8000_HR", "Solar8000_PLETH_SPO2", "Solar8000_NIBP_SBP", "Solar8000_NIBP_DBP", "Solar8000_NIBP_MBP")
+    assert Counter((r.case_id, r.ts, *map(json.loads(r.document).get, names)) for r in docs) == expected
     keys = {"timestamp", "Solar8000_HR", "Solar8000_PLETH_SPO2", "Solar8000_NIBP_SBP", "Solar8000_NIBP_DBP", "Solar8000_NIBP_MBP"}
     for r in docs:
         doc = json.loads(r["document"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
@@ -26,13 +27,26 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def unpartitioned_windows(plan: str) -> list[str]:
+    """Window specifications without a partition column: they start with their ordering or their frame."""
+    specs = re.findall(r"windowspecdefinition\((.*?)(?:specifiedwindowframe|unspecifiedframe)", plan)
+    partitions = [re.split(r", |$", spec.strip())[0] for spec in specs]
+    return [spec for spec, first in zip(specs, partitions, strict=True) if not first or re.search(r" (ASC|DESC) NULLS", first)]
+
+
+def test_a_window_over_all_rows_is_noticed(spark):
+    rows = spark.range(5).withColumn("g", F.col("id") % 2)
+    whole = rows.withColumn("n", F.row_number().over(Window.orderBy("id")))
+    grouped = rows.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("id")))
+    assert unpartitioned_windows(plan_text(whole)) and not unpartitioned_windows(plan_text(grouped))
+
+
 @pytest.mark.parametrize("name", NON_MODEL_JOBS)
 def test_no_python_and_no_unpartitioned_window(spark, sf001, name):
     plan = plan_text(getattr(jobs, name)(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES)
-    for spec in re.findall(r"windowspecdefinition\(([^)]*)\)", plan):
-        # A window spec without partition columns starts with its ordering or frame.
-        assert not spec.strip().startswith(("specifiedwindowframe", "unspecifiedframe")), spec
+    # Numbering a whole table adds up the sizes of at most 65 buckets in one window.
+    assert all(name == "list_cases" and "_bucket" in spec for spec in unpartitioned_windows(plan))
 
 
 def test_case_filter_and_projection_reach_the_scan(spark, sf001):

@@ -9,15 +9,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC audit times, adaptive execution (runtime
-# broadcast of small join sides, partition coalescing and skew-join splitting),
-# Arrow for the few pandas stages, and a RocksDB state store for the streaming
-# jobs, whose per-tick state is kept without a watermark and must not live on
-# the JVM heap.
+# broadcast of small join sides, partition coalescing and skew-join splitting)
+# and Arrow for the pandas stages.
 RECOMMENDED_CONF: dict[str, str] = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

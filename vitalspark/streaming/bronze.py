@@ -1,18 +1,12 @@
 """Streaming bronze: keep the one-second grid and the vital alerts current as readings arrive.
 
-The stream keeps, per (case, tick), the winning reading of each vital track
-in Spark's state store: a streaming aggregate in update mode, without a
-watermark, so no reading is ever dropped for being late. A late reading can
-replace a winner or extend a case.
-
-Each micro-batch hands the keys it changed, with their complete current
-winners, to ``foreachBatch``, which writes them under
-``<out>/updates/batch_id=<n>/``. That folder belongs to the batch alone, so
-a batch replayed after a failure rewrites the same rows: together with the
-checkpointed offsets and state, a restart neither loses nor repeats
-readings. The log is merged by (case, tick), the row of the latest batch
-winning, which gives the bronze grid and the alerts. ``compact`` folds the
-log into a snapshot, after which readers skip the batches it covers.
+Each micro-batch reduces its own readings to the winning reading per (case,
+tick, track) and writes them under ``<out>/updates/batch_id=<n>/``. A winner
+is a maximum, so readers take the maximum per track over all batches: no state
+is kept in the stream, no reading is too late, and repeats change nothing. A
+batch replayed after a failure rewrites its own folder, so a restart neither
+loses nor repeats readings. ``compact`` folds the log into a snapshot, after
+which readers skip the batches it covers.
 """
 
 from __future__ import annotations
@@ -67,8 +61,8 @@ def _winner_struct() -> Column:
     return F.struct(F.col("t_sec"), F.col("received_at"), F.col("value"))
 
 
-def tick_winners_stream(readings: DataFrame) -> DataFrame:
-    """Streaming aggregate: per (case_id, tick), the winning reading of each vital track.
+def batch_winners(readings: DataFrame) -> DataFrame:
+    """Per (case_id, tick), the winning reading of each vital track among these readings.
 
     The winner is the greatest (t_sec, received_at, value), so exact repeats
     change nothing and the result does not depend on arrival order.
@@ -82,7 +76,7 @@ def tick_winners_stream(readings: DataFrame) -> DataFrame:
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         path = os.path.join(out_dir, UPDATES, f"batch_id={int(batch_id)}")
-        batch.write.mode("overwrite").parquet(path)
+        batch_winners(batch).write.mode("overwrite").parquet(path)
 
     return write
 
@@ -96,15 +90,10 @@ def start_bronze_stream(
 ) -> StreamingQuery:
     """Start the stream that keeps the winners log under ``out_dir``.
 
-    ``checkpoint_dir`` holds offsets and state; reusing it resumes where the
-    last run stopped.
+    ``checkpoint_dir`` holds the offsets; reusing it resumes where the last run
+    stopped.
     """
-    writer = (
-        tick_winners_stream(readings)
-        .writeStream.outputMode("update")
-        .foreachBatch(_write_batch(out_dir))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = readings.writeStream.foreachBatch(_write_batch(out_dir)).option("checkpointLocation", checkpoint_dir)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -150,19 +139,18 @@ def _winners_log(spark: SparkSession, out_dir: str) -> DataFrame:
     return log
 
 
-def _latest_per_key(log: DataFrame) -> DataFrame:
-    latest = log.groupBy("case_id", "tick").agg(F.max(F.struct("batch_id", *WINNER_COLS)).alias("_r"))
-    return latest.select("case_id", "tick", "_r.*")
+def _winners_of(log: DataFrame) -> DataFrame:
+    columns = ("batch_id", *WINNER_COLS)
+    return log.groupBy("case_id", "tick").agg(*[F.max(c).alias(c) for c in columns])
 
 
 def merged_winners(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current winners per (case_id, tick): the latest batch's row for each key.
+    """Current winners per (case_id, tick): the greatest reading of each track over all batches.
 
     Reads the last committed snapshot and only the batches after it.
     Columns: case_id, tick and one winning value column per vital track.
     """
-    latest = _latest_per_key(_winners_log(spark, out_dir))
-    return latest.select("case_id", "tick", *[F.col(f"w_{c}.value").alias(c) for c in VALUE_COLS])
+    return _winners_of(_winners_log(spark, out_dir)).select("case_id", "tick", *[F.col(f"w_{c}.value").alias(c) for c in VALUE_COLS])
 
 
 def compact(spark: SparkSession, out_dir: str) -> int | None:
@@ -177,7 +165,7 @@ def compact(spark: SparkSession, out_dir: str) -> int | None:
     upto = log.agg(F.max("batch_id")).first()[0]
     if upto is None or upto == committed_snapshot(spark, out_dir):
         return upto
-    snapshot = _latest_per_key(log)
+    snapshot = _winners_of(log)
     snapshot = snapshot.repartition(shuffle_partitions(snapshot), "case_id", chunk_of(F.col("tick"), ALERT_CHUNK_TICKS))
     snapshot.write.mode("errorifexists").parquet(os.path.join(out_dir, SNAPSHOTS, f"upto={int(upto)}"))
     marker = spark.createDataFrame([(int(upto),)], "upto long")
