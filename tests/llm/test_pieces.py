@@ -29,13 +29,13 @@ def in_chunks(text: str, size: int) -> list[int]:
 @given(st.text(alphabet="aethinorsé \n0日\U0001f600", min_size=1, max_size=150), st.integers(20, 60))
 def test_whole_and_chunked_encodings_equal_the_library(text, size):
     expected = LIBRARY.encode(text)
-    assert VOCABULARY.encode(" " + text).tolist() == expected
+    assert VOCABULARY.encode(" " + text)[0].tolist() == expected
     assert in_chunks(text, size) == expected
 
 
 def test_long_unbroken_texts_equal_the_library():
     for text in ("thereinandthisationing" * 40, "a" * 900, " " * 300, "international" * 9 + "  x\n\n" + "9" * 200):
-        assert VOCABULARY.encode(" " + text).tolist() == LIBRARY.encode(text)
+        assert VOCABULARY.encode(" " + text)[0].tolist() == LIBRARY.encode(text)
         assert in_chunks(text, 100) == LIBRARY.encode(text)
 
 

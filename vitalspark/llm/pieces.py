@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -46,8 +47,6 @@ class Units(dict[str, bytes]):
     def __missing__(self, unit: str) -> bytes:
         ids = self.encode(unit)
         if len(unit) <= SHORT:
-            if len(self) >= REMEMBER:
-                self.clear()
             self[unit] = ids
         return ids
 
@@ -55,11 +54,18 @@ class Units(dict[str, bytes]):
 class Vocabulary:
     """Pieces of a SentencePiece BPE model, written with plain spaces, with byte fallback."""
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]):
-        self.pieces, self.byte_ids = pieces, byte_ids
-        self.order = {piece: -score for piece, (_, score) in pieces.items()}
-        self.longest = max(map(len, pieces))
-        if any("\n" in p or " " in p.lstrip(" ") for p in pieces):
+    def __init__(self, model: sentencepiece.SentencePieceProcessor):
+        self.model = model
+        self.pieces: dict[str, tuple[int, float]] = {}
+        self.byte_ids = [0] * 256
+        for i in range(model.get_piece_size()):
+            if model.is_byte(i):
+                self.byte_ids[int(model.id_to_piece(i)[3:-1], 16)] = i
+            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+                self.pieces[model.id_to_piece(i).replace("▁", " ")] = (i, model.get_score(i))
+        self.order = {piece: -score for piece, (_, score) in self.pieces.items()}
+        self.longest = max(map(len, self.pieces))
+        if any("\n" in p or " " in p.lstrip(" ") for p in self.pieces):
             raise ValueError("pieces that span words are not supported")
         self.units = Units(self._unit)
         self.pairs: dict[tuple[str, str], bool] = {}
@@ -67,17 +73,10 @@ class Vocabulary:
     @classmethod
     def load(cls, path: str) -> Vocabulary:
         """Read a ``.model`` file."""
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
-        pieces, byte_ids = {}, [0] * 256
-        for i in range(model.get_piece_size()):
-            if model.is_byte(i):
-                byte_ids[int(model.id_to_piece(i)[3:-1], 16)] = i
-            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                pieces[model.id_to_piece(i).replace("▁", " ")] = (i, model.get_score(i))
-        return cls(pieces, byte_ids)
+        return cls(sentencepiece.SentencePieceProcessor(model_file=path))
 
     def __reduce__(self):
-        return Vocabulary, (self.pieces, self.byte_ids)
+        return Vocabulary, (self.model,)
 
     def merge(self, text: str) -> list[str]:
         """Join the neighbours that make the best-scored piece, leftmost first, until none do."""
@@ -148,9 +147,21 @@ class Vocabulary:
         short = len(unit) <= SHORT
         return self.ids(self.merge(unit) if short else self.trace(self.search(unit, 0, ""), 0, len(unit))).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        """Encode a text that starts and ends at clean borders."""
-        return np.frombuffer(b"".join(map(self.units.__getitem__, UNIT.findall(text))), dtype=np.int32)
+    def encode(self, *texts: str) -> list[np.ndarray]:
+        """Encode texts that start and end at clean borders.
+
+        The library works out the texts' new words in one call. It puts a space
+        before what it encodes and reads U+2581 as a space, so it is given the
+        units that start with a space, without it, and none with that character.
+        """
+        found = [UNIT.findall(text) for text in texts]
+        if len(self.units) >= REMEMBER:
+            self.units.clear()
+        new = {unit for units in found for unit in units}.difference(self.units)
+        words = [u for u in new if u[0] == " " and 1 < len(u) <= SHORT and "▁" not in u]
+        for word, ids in zip(words, self.model.encode([w[1:] for w in words], num_threads=1), strict=True):
+            self.units[word] = array("i", ids).tobytes()
+        return [np.frombuffer(b"".join(map(self.units.__getitem__, units)), dtype=np.int32) for units in found]
 
 
 def split_text(text: str, size: int, context: int) -> Iterator[tuple[str, int, int]]:
@@ -226,7 +237,7 @@ def choose_states(matrices: list[dict[State, list[State]]]) -> list[State]:
 def encode_chunk(vocabulary: Vocabulary, text: str, begin: int, end: int, first: State, final: State) -> np.ndarray:
     """Backtrace one chunk on its own between two known border states."""
     if begin == 0 and end == len(text):
-        return vocabulary.encode(text)
+        return vocabulary.encode(text)[0]
     start = begin + first[0]
     last = vocabulary.search(text, start, first[1])
     return vocabulary.ids(vocabulary.trace(last, start, end + final[0]))
@@ -310,7 +321,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, chunk: int
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for start, end in text_runs(texts):
-                ids = _lists([vocabulary.encode(" " + t) if t else NO_IDS for t in texts[start:end]])
+                ids = _lists(vocabulary.encode(*(" " + t if t else "" for t in texts[start:end])))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, end - start), ids], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
