@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators import anomalies as A
 from vitalspark.operators import clean as C
+from vitalspark.operators import cohort as CH
 from vitalspark.operators import gold as G
 from vitalspark.operators import governance as GV
 from vitalspark.operators import ingest as I
@@ -624,3 +625,46 @@ def model_error_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_flag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluation side table: Pearson pair table of both rule flags and both pooled model flags."""
     return DT.evaluate_models(_features(spark, tables_dir)).correlation
+
+
+# ---------------------------------------------------------------- reports across cases and runs
+
+
+def detection_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every persisted detection run of each case in time order with its anomaly counts."""
+    return CH.detection_run_history(L.tables(spark, tables_dir).anomaly_log())
+
+
+def track_trends(
+    spark: SparkSession,
+    tables_dir: str,
+    tracks: Sequence[str] | None = ("Solar8000/NIBP_MBP", "Solar8000/PLETH_SPO2", "Vent7/ETCO2"),
+    width_seconds: int = 300,
+) -> DataFrame:
+    """Chosen tracks per five-minute window of every loaded case: values, mean, range and spread."""
+    return CH.track_trends(L.samples(L.tables(spark, tables_dir)), tracks, width_seconds)
+
+
+def instability_episodes(spark: SparkSession, tables_dir: str, gap_seconds: int = 300) -> DataFrame:
+    """Episodes of samples that break a clinical rule, with their length and worst values."""
+    return CH.instability_episodes(L.samples(L.tables(spark, tables_dir)), gap_seconds)
+
+
+def gold_metadata_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write gold with today's department, age and sex as a new snapshot, log the changed cases' count, and read it back."""
+    t = L.tables(spark, tables_dir)
+    samples = L.samples(t)
+    path = f"{_sink_dir(spark, out_dir, 'gold-metadata')}/samples"
+    SG.write_gold_snapshot(CH.refreshed_metadata(samples, L.dimension(t)), path)
+    fresh = spark.read.parquet(path)
+    copied = ("case_id", "department", "age", "sex")
+    changed = fresh.select(*copied).distinct().exceptAll(samples.select(*copied).distinct()).select("case_id").distinct()
+    changed.write.mode("errorifexists").parquet(f"{path}-changed-cases")
+    LOG.info("metadata refresh: %d cases changed", spark.read.parquet(f"{path}-changed-cases").count())
+    return fresh
+
+
+def case_research_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per loaded case with its clinical record, vital-sign summary and anomaly burden."""
+    t = L.tables(spark, tables_dir)
+    return CH.case_research_table(L.samples(t), t.clinical(), L.current(t))

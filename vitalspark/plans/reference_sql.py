@@ -537,3 +537,58 @@ landed AS (SELECT case_id FROM acc GROUP BY case_id HAVING count(DISTINCT track)
 SELECT case_id, count(*) AS n_readings FROM vital_readings
 WHERE case_id NOT IN (SELECT case_id FROM landed)
 GROUP BY case_id"""
+
+DETECTION_RUN_HISTORY_SQL = """
+WITH moments AS (
+  SELECT case_id, run_id, timestamp, max(detected_at) AS detected_at, flatten(list(methods)) AS methods
+  FROM anomaly_log GROUP BY ALL
+), runs AS (
+  SELECT case_id, run_id, max(detected_at) AS detected_at,
+""" + ",\n".join(
+    f"    count(*) FILTER (list_contains(methods, '{m}')) AS {m}"
+    for m in ("shock_index", "severe_hypotension", "statistical", "isolation_forest", "autoencoder")
+) + """,
+    count(*) AS n_anomalous
+  FROM moments GROUP BY case_id, run_id
+)
+SELECT *, row_number() OVER w AS run_no, n_anomalous - lag(n_anomalous) OVER w AS change
+FROM runs WINDOW w AS (PARTITION BY case_id ORDER BY detected_at, run_id)"""
+
+TRACK_TRENDS_SQL = "WITH " + _SAMPLES + ",\nlong AS (" + "\nUNION ALL\n".join(
+    f"SELECT case_id, ts, '{track}' AS track, {value} AS v FROM samples"
+    for track, value in (
+        ("Solar8000_NIBP_MBP", "mbp"), ("Solar8000_PLETH_SPO2", "spo2"), ("Vent7_ETCO2", "CAST(NULL AS DOUBLE)")
+    )
+) + """)
+SELECT case_id, time_bucket(INTERVAL 300 SECOND, ts, TIMESTAMP '2000-01-01') AS window_start, track,
+  count(*) AS n_rows, count(v) AS n_values, avg(v) AS mean, min(v) AS min, max(v) AS max, stddev_pop(v) AS std_pop
+FROM long GROUP BY ALL"""
+
+INSTABILITY_EPISODES_SQL = "WITH " + _SAMPLES + f""",
+unstable AS (SELECT *, {_SHOCK} AS si FROM samples WHERE {_SHOCK_FLAG} OR {_HYPO_FLAG}),
+opened AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY case_id ORDER BY ts) > INTERVAL 300 SECOND, true) AS opens
+  FROM unstable
+), numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY case_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS episode FROM opened
+)
+SELECT case_id, episode::BIGINT AS episode, min(ts) AS started_at, max(ts) AS ended_at,
+  (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_sec, count(*) AS n_samples,
+  max(si) AS max_shock_index, min(mbp) AS min_mbp, min(spo2) AS min_spo2
+FROM numbered GROUP BY case_id, episode"""
+
+CASE_RESEARCH_TABLE_SQL = "WITH " + _SAMPLES + "," + _CURRENT + f""",
+clin AS (SELECT *, row_number() OVER () AS file_pos FROM clinical_cases),
+record AS (
+  SELECT * FROM clin QUALIFY row_number() OVER (PARTITION BY caseid ORDER BY updated_at DESC, file_pos DESC) = 1
+), vitals AS (
+  SELECT case_id, count(*) AS n_samples, avg(hr) FILTER (hr BETWEEN 20 AND 250) AS mean_hr,
+    avg(spo2) FILTER (spo2 BETWEEN 50 AND 100) AS mean_spo2, avg(mbp) FILTER (mbp BETWEEN 20 AND 220) AS mean_mbp,
+    min(mbp) FILTER (mbp BETWEEN 20 AND 220) AS min_mbp, count(*) FILTER ({_SHOCK_FLAG} OR {_HYPO_FLAG}) AS n_unstable
+  FROM samples GROUP BY case_id
+), burden AS (
+  SELECT case_id, count(*) AS n_anomalous, count(*) FILTER (len(methods) >= 3) AS n_high FROM current GROUP BY case_id
+)
+SELECT v.*, subjectid, department, optype, asa, emergency, CASE WHEN NOT isnan(age) THEN age END AS age, sex,
+  n_anomalous, n_high
+FROM vitals v LEFT JOIN record r ON r.caseid = v.case_id LEFT JOIN burden b ON b.case_id = v.case_id"""
