@@ -59,7 +59,7 @@ def test_passages_are_found_despite_substitutions(spark):
     texts = {
         1: ITEM, 2: "before " * 50 + ITEM.upper() + "! after", 3: " ".join(changed), 4: " ".join(words[2:14]),
         5: " ".join(words[:9]), 6: " ".join(too_changed), 7: None, 8: "", 9: "a b c d e f", 10: "x. Six words, that must match! y",
-    }
+    }
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, item_id string")
     items = [(1, ITEM), (2, ITEM), (3, "six words that must match"), (4, "a b"), (5, None), (6, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -95,7 +95,7 @@ class Subtrees:
                     self.top.append((context * 256 + (1 << k) + prefix, zeros, ones, weighted))
 
     def shared_nodes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the shared nodes above (``256 context + decision``), and their zeros, ones and children's log sum."""
+        """The shared nodes above, numbered ``256 context + decision``: their zeros, ones and children's log sum."""
         nodes = np.concatenate([t[0] for t in self.top])
         found = np.unique(nodes)
         place = np.searchsorted(found, nodes)

@@ -18,7 +18,7 @@ from vitalspark.llm.batches import text_runs
 DISGUISES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "¡": "i",
-}
+}
 EDGE = """.,;:?"'`#%&*)]}[{<>=/\\^~_-"""
 SYMBOLS = 27  # the word boundary, then a to z
 TO_SYMBOL = bytes(c - 96 if 97 <= c <= 122 else 0 for c in range(256))

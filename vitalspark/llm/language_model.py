@@ -113,8 +113,10 @@ def _sum_counts(part: pa.Table) -> pa.Table:
         [unpack(c, np.int64) for c in part.column("counts").to_pylist()],
     )
     row = {"kind": part.column("kind")[0].as_py(), "share": part.column("share")[0].as_py()}
-    row |= {"keys": pack_keys(keys), "counts": pack(counts), "total": int(counts.sum()), "known": int((counts > 0).sum())}
-    return pa.Table.from_pylist([row], _schema(kind=pa.int32(), share=pa.int64(), keys=pa.binary(), counts=pa.binary(), total=pa.int64(), known=pa.int64()))
+    row |= {"keys": pack_keys(keys), "counts": pack(counts)}
+    row |= {"total": int(counts.sum()), "known": int((counts > 0).sum())}
+    packed = {"keys": pa.binary(), "counts": pa.binary(), "total": pa.int64(), "known": pa.int64()}
+    return pa.Table.from_pylist([row], _schema(kind=pa.int32(), share=pa.int64(), **packed))
 
 
 def _schema(**fields: pa.DataType) -> pa.Schema:
@@ -130,11 +132,9 @@ def _regroup(shares: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 keys, counts = unpack_keys(packed), unpack(n, np.int64)
                 context = (keys >> np.uint64(8)) & np.uint64(0xFFFF)
                 rows = [(tree, pack_keys(keys[at]), pack(counts[at])) for tree, at in by_share(context, shares)]
-                columns = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)],
-                    ["tree", "keys", "counts"],
-                )
+                trees, tree_keys, tree_counts = zip(*rows, strict=True)
+                columns = [pa.array(trees, pa.int64()), pa.array(tree_keys, pa.binary()), pa.array(tree_counts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["tree", "keys", "counts"])
 
     return each
 
@@ -159,7 +159,8 @@ def _evaluate(shared: SharedNodes, shares: int) -> Callable[[pa.Table], pa.Table
             {"kind": GRAM, "share": share, "keys": pack_keys(keys[at]), "values": pack(values[at])}
             for share, at in by_share(keys, shares)
         ]
-        return pa.Table.from_pylist(rows, _schema(kind=pa.int32(), share=pa.int64(), keys=pa.binary(), values=pa.binary()))
+        packed = {"keys": pa.binary(), "values": pa.binary()}
+        return pa.Table.from_pylist(rows, _schema(kind=pa.int32(), share=pa.int64(), **packed))
 
     return evaluate
 
@@ -196,7 +197,8 @@ def _score(total: int, distinct: int, ends: int) -> Callable[[pa.Table, pa.Table
             hashed = np.fromiter(map(word_key, new), np.uint64, len(new))
             counts_of.update(zip(new, word_counts[np.searchsorted(word_keys, hashed)].tolist(), strict=True))
             n = np.fromiter(map(len, words), np.int64, len(words)) + 1
-            c = np.fromiter((c for text in words for c in (*map(counts_of.__getitem__, text), ends)), np.float64, n.sum())
+            each = (c for text in words for c in (*map(counts_of.__getitem__, text), ends))
+            c = np.fromiter(each, np.float64, n.sum())
             starts = np.cumsum(n) - n
             tokens.append(n)
             known.append(np.add.reduceat((c > 0).astype(np.int64), starts))
@@ -241,9 +243,8 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     asked = materialize(
         dealt.groupBy("block").applyInArrow(_asked(shares), f"block long, kind int, share long, {packed}")
     )
-    counted = materialize(
-        asked.groupBy("kind", "share").applyInArrow(_sum_counts, f"kind int, share long, {packed}, total long, known long")
-    )
+    summed = f"kind int, share long, {packed}, total long, known long"
+    counted = materialize(asked.groupBy("kind", "share").applyInArrow(_sum_counts, summed))
     words = counted.where(F.col("kind") == WORD)
     total, distinct = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
     trees = counted.where(F.col("kind") == GRAM).mapInArrow(_regroup(shares), f"tree long, {packed}").groupBy("tree")
@@ -259,8 +260,8 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     def as_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [pack(unpack(c, np.int64).astype(np.float64)) for c in batch.column("counts").to_pylist()]
-            columns = [batch.column(name) for name in ("kind", "share", "keys")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(values, pa.binary())], ["kind", "share", "keys", "values"])
+            kept = batch.select(["kind", "share", "keys"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(values, pa.binary())], [*kept.schema.names, "values"])
 
     answer = "kind int, share long, keys binary, values binary"
     known = words.mapInArrow(as_values, answer).unionByName(trees.applyInArrow(_evaluate(shared, shares), answer))

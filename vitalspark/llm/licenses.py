@@ -6,6 +6,7 @@ Everything runs as built-in Spark functions and joins.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +47,10 @@ TEMPLATES = {
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/",
     ),
     "CC-BY-4.0": ("Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC-BY-SA-4.0": (
+        "Licensed under CC BY-SA 4.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International License",
+    ),
     "CC-BY-NC-4.0": (
         "Licensed under CC BY-NC 4.0",
         "Creative Commons Attribution-NonCommercial 4.0 International License",
@@ -60,9 +64,7 @@ LEAST = 0.7
 
 
 def _template_terms() -> tuple[list[tuple[str, float, list[tuple[str, float]]]], float]:
-    """Per term its inverse document frequency and its weight in each template's unit vector; the weight of new terms."""
-    import re
-
+    """Terms with their inverse document frequency and weight in each template's unit vector; new terms' frequency."""
     texts = [(name, Counter(re.findall(TERM, text.lower()))) for name, ways in TEMPLATES.items() for text in ways]
     documents = Counter(term for _, counts in texts for term in counts)
     idf = {term: math.log((1 + len(texts)) / (1 + n)) + 1 for term, n in documents.items()}
@@ -83,7 +85,8 @@ def match_notices(files: DataFrame) -> DataFrame:
     """
     spark = files.sparkSession
     rows, new_term = _template_terms()
-    terms = F.broadcast(spark.createDataFrame(rows, "term string, idf double, weights array<struct<template:string,weight:double>>"))
+    weights = "array<struct<template:string,weight:double>>"
+    terms = F.broadcast(spark.createDataFrame(rows, f"term string, idf double, weights {weights}"))
     speaks = lambda passage: passage.rlike(HINT)
     whole = F.when(is_licence_file(F.col("path")), F.array("text")).otherwise(F.array().cast("array<string>"))
     passages = F.concat(
@@ -92,27 +95,30 @@ def match_notices(files: DataFrame) -> DataFrame:
     counted = (
         files.where(F.col("text").rlike(HINT) | is_licence_file(F.col("path")))
         .select("path", F.posexplode(F.array_distinct(passages)).alias("number", "passage"))
-        .select("path", "number", F.xxhash64("passage").alias("passage"), F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(TERM), F.lit(0))).alias("term"))
+        .withColumn("term", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(TERM), F.lit(0))))
+        .select("path", "number", F.xxhash64("passage").alias("passage"), "term")
         .groupBy("path", "number", "passage", "term")
         .count()
         .join(terms, "term", "left")
         .withColumn("value", F.col("count") * F.coalesce("idf", F.lit(new_term)))
     )
     own = F.struct(F.lit("").alias("template"), F.col("value").alias("weight"))
-    entries = F.concat(F.array(own), F.coalesce("weights", F.array().cast("array<struct<template:string,weight:double>>")))
+    entries = F.concat(F.array(own), F.coalesce("weights", F.array().cast(weights)))
     products = (
         counted.select("path", "number", "passage", "value", F.explode(entries).alias("entry"))
         .groupBy("path", "number", "passage", F.col("entry.template").alias("template"))
         .agg(F.sum(F.col("value") * F.col("entry.weight")).alias("product"))
     )
     is_own = F.col("template") == ""
+    similarity = (F.col("best.product") / F.col("norm")).alias("similarity")
+    license_ = F.split_part("best.template", F.lit("#"), F.lit(1)).alias("license")
     return (
         products.groupBy("path", "number", "passage")
         .agg(
             F.sqrt(F.sum(F.when(is_own, F.col("product")))).alias("norm"),
             F.max(F.when(~is_own, F.struct("product", "template"))).alias("best"),
         )
-        .select("path", F.struct((F.col("best.product") / F.col("norm")).alias("similarity"), F.split_part("best.template", F.lit("#"), F.lit(1)).alias("license")).alias("found"))
+        .select("path", F.struct(similarity, license_).alias("found"))
         .where(F.col("found.similarity") >= LEAST)
         .groupBy("path")
         .agg(F.max("found").alias("found"))
@@ -165,5 +171,6 @@ def scan_licenses(files: DataFrame) -> DataFrame:
         paths.join(own, F.col("path").eqNullSafe(F.col("file")), "left")
         .withColumn("folder", folder_of(F.col("path")))
         .join(inherited, "folder", "left")
-        .select("path", found["license"].alias("license"), found["similarity"].alias("similarity"), origin.alias("origin"))
+        .withColumn("found", found)
+        .select("path", "found.license", "found.similarity", origin.alias("origin"))
     )

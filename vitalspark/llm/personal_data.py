@@ -186,9 +186,8 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     all other columns and all rows are kept.
     """
     spans = "_personal_data"
-    by_start = F.array_sort(
-        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    )
+    names = ("start", "end", "kind")
+    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(*(s[n].alias(n) for n in names))))
     start = F.array().cast("array<struct<start:int,end:int,kind:string>>")
 
     def merge(so_far: Column, s: Column) -> Column:
@@ -202,15 +201,12 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
         ).otherwise(F.concat(so_far, F.array(s)))
 
     cut = F.col("_cut")
-    parts = F.transform(
-        cut,
-        lambda s, i: F.concat(
-            F.substring(text, F.when(i > 0, cut[i - 1]["end"]).otherwise(0) + 1, s["start"] - F.when(i > 0, cut[i - 1]["end"]).otherwise(0)),
-            F.lit("["),
-            s["kind"],
-            F.lit("]"),
-        ),
-    )
+
+    def shown(s: Column, i: Column) -> Column:
+        done = F.when(i > 0, cut[i - 1]["end"]).otherwise(0)
+        return F.concat(F.substring(text, done + 1, s["start"] - done), F.lit("["), s["kind"], F.lit("]"))
+
+    parts = F.transform(cut, shown)
     rest = F.substring(text, F.element_at(cut, -1)["end"] + 1, F.length(text))
     clean = F.when(F.size(cut) > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(F.col(text))
     return (

@@ -259,10 +259,11 @@ def _encode_long(docs: DataFrame, vocabulary: Vocabulary, chunk: int) -> DataFra
 
     def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [transfer(vocabulary, *c) for c in zip(batch["text"], batch["begin"], batch["end"], strict=True)]
-            yield batch[["address", "number"]].assign(
-                matrix=[[{"a": a[0], "b": a[1], "ends": [{"a": e[0], "b": e[1]} for e in ends]} for a, ends in m.items()] for m in found]
-            )
+            found = []
+            for chunk in zip(batch["text"], batch["begin"], batch["end"], strict=True):
+                entries = transfer(vocabulary, *chunk).items()
+                found.append([{"a": a, "b": b, "ends": [{"a": c, "b": d} for c, d in ends]} for (a, b), ends in entries])
+            yield batch[["address", "number"]].assign(matrix=found)
 
     def path(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("number")
@@ -322,12 +323,14 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, chunk: int
             texts = batch.column("text").to_pylist()
             for start, end in text_runs(texts):
                 ids = _lists(vocabulary.encode(*(" " + t if t else "" for t in texts[start:end])))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, end - start), ids], ["doc_id", "ids"])
+                doc_ids = batch.column("doc_id").slice(start, end - start)
+                yield pa.RecordBatch.from_arrays([doc_ids, ids], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     is_long = F.coalesce(F.length("text"), F.lit(0)) > chunk
     short = docs.where(~is_long).select("doc_id", "text").mapInArrow(each, f"doc_id {kind}, ids array<int>")
-    long = docs.where(is_long).select("doc_id", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("address"), "text")
+    address = F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("address")
+    long = docs.where(is_long).select("doc_id", address, "text")
     encoded = _encode_long(long.select("address", "text").dropDuplicates(["address"]), vocabulary, chunk)
     return short.unionByName(long.select("doc_id", "address").join(encoded, "address").select("doc_id", "ids"))
 
@@ -346,7 +349,8 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
                 for ids in part.column("ids"):
                     numbers = ids.values.to_numpy().tolist() if ids.is_valid else []
                     texts.append(b"".join(map(table.__getitem__, numbers))[1:].decode("utf-8", "replace"))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+                columns = [*part.columns, pa.array(texts, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(each, f"doc_id {kind}, ids array<int>, text string")

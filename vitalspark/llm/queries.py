@@ -68,7 +68,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = tuple(rule.kind for rule in RULES[:3])
     spans = F.col("spans")
     return found.select(
-        "doc_id", *(_count(spans, kind) for kind in base), _digest(spans, base).alias("base_sha256"), _joined(spans).alias("spans")
+        "doc_id",
+        *(_count(spans, kind) for kind in base),
+        _digest(spans, base).alias("base_sha256"),
+        _joined(spans).alias("spans"),
     )
 
 

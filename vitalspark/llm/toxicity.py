@@ -92,7 +92,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for start, end in text_runs(texts):
-                features = pa.array([list(with_repeats(restorer.of(t))) for t in texts[start:end]], pa.list_(pa.string()))
+                found = [list(with_repeats(restorer.of(t))) for t in texts[start:end]]
+                features = pa.array(found, pa.list_(pa.string()))
                 toxic = batch.column("toxic").slice(start, end - start)
                 yield pa.RecordBatch.from_arrays([toxic, features], ["toxic", "features"])
 

@@ -20,6 +20,8 @@ SHARED = 2
 FEWEST_PIVOTS, MOST_PIVOTS = 32, 2_048
 # Members of a posting list that are compared at once; longer lists are compared block by block.
 BLOCK = 1_500
+# Postings that one task call compares, list by list.
+BIN = 20_000
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -44,20 +46,19 @@ def forest(linked: np.ndarray) -> list[tuple[int, int]]:
 
 
 def compare(
-    key: tuple[int, ...], vectors: np.ndarray, pivots: np.ndarray, block: np.ndarray, least: float
+    key: tuple[int, ...], vectors: np.ndarray, pivots: np.ndarray, least: float, block: np.ndarray | None = None
 ) -> np.ndarray:
     """Pairs of a posting list to count here, as a symmetric matrix.
 
     A pair meets in every list of pivots that it shares; it counts only in the
-    list of the smallest ones. ``block`` is 0 or 1: with both present, only
-    pairs between the two blocks count.
+    list of the smallest ones. With ``block``, only pairs of different blocks count.
     """
     earlier = (pivots < key[-1]) & ~np.isin(pivots, key)
     present, place = np.unique(pivots[earlier], return_inverse=True)
     has = np.zeros((len(vectors), max(1, len(present))), dtype=np.float32)
     has[np.nonzero(earlier)[0], place] = 1
     ours = has @ has.T == 0
-    if block.any() and not block.all():
+    if block is not None:
         ours &= block[:, None] != block[None, :]
     np.fill_diagonal(ours, False)
     return ours & (vectors @ vectors.T >= least) if ours.any() else ours
@@ -113,37 +114,44 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, pivots: int | None = No
     near = F.col("near")
     keys = [F.array(*(near[i] for i in c)) for c in combinations(range(min(NEAREST, len(drawn))), shared)]
     postings = described.withColumn("key", F.explode(F.array(*keys) if keys else F.array().cast("array<array<int>>")))
-    blocks = (
-        postings.groupBy("key").count().where(F.col("count") > BLOCK).select("key", F.ceil(F.col("count") / BLOCK).alias("n"))
-    )
-    n = F.coalesce("n", F.lit(1))
-    own = F.col("own")
+    hot = postings.groupBy("key").count().where(F.col("count") > BLOCK)
+    hot = materialize(hot.select("key", "count", F.ceil(F.col("count") / BLOCK).alias("n")))
+    copied = hot.agg(F.coalesce(F.sum(F.col("count") * (F.col("n") - 1)), F.lit(0))).first()[0]
+    bins = 1 + (count * len(keys) + copied) // BIN
+    n, own, other = F.coalesce("n", F.lit(1)), F.col("own"), F.col("other")
     lists = (
-        postings.join(blocks, "key", "left")
+        postings.join(hot.drop("count"), "key", "left")
         .withColumn("own", F.pmod(F.xxhash64("node"), n))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n - 1)))
-        .groupBy("key", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"))
-        .agg(F.collect_list(F.struct("node", "copies", "vector", "near", (own > F.least(own, "other")).alias("second"))).alias("members"))
-        .where(F.size("members") > 1)
-        .select("key", "members")
+        .withColumn("list", F.concat_ws(" ", F.concat_ws(",", "key"), F.least(own, other), F.greatest(own, other)))
+        .select("key", "list", "own", (own != other).alias("across"), "node", "copies", "vector", "near")
+        .withColumn("bin", F.pmod(F.xxhash64("list"), F.lit(bins)))
     )
 
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, members in zip(batch["key"], batch["members"], strict=True):
-                x = np.stack([m["vector"] for m in members])
-                near = np.stack([m["near"] for m in members])
-                second = np.array([m["second"] for m in members])
-                linked = compare(tuple(key), x, near, second, least)
-                if linked.any():
-                    node = np.array([m["node"] for m in members])
-                    links = linked @ np.array([m["copies"] for m in members])
-                    edges = np.array(forest(linked))
-                    yield pd.DataFrame({"a": node, "b": node, "links": links})[links > 0]
-                    yield pd.DataFrame({"a": node[edges[:, 0]], "b": node[edges[:, 1]], "links": 0})
-
-    # Few lists a batch: a list takes up to about a thousand times the memory of a plain row.
-    found = materialize(lists.repartition("key").mapInPandas(verify, "a long, b long, links long"))
+    def verify(part: pd.DataFrame) -> pd.DataFrame:
+        codes = pd.factorize(part["list"])[0]
+        order = np.argsort(codes, kind="stable")
+        ends = np.cumsum(np.bincount(codes))
+        x, near = np.stack(part["vector"].to_numpy()), np.stack(part["near"].to_numpy())
+        node, copies, block = (part[c].to_numpy() for c in ("node", "copies", "own"))
+        a, b, links = [], [], []
+        for members in np.split(order, ends[:-1]):
+            if len(members) < 2:
+                continue
+            # In a list of two blocks, each member has its own block's number.
+            across = part["across"].iloc[members].any()
+            key = tuple(part["key"].iloc[members[0]])
+            linked = compare(key, x[members], near[members], least, block[members] if across else None)
+            if linked.any():
+                edges = members[np.array(forest(linked))]
+                a += [node[members], node[edges[:, 0]]]
+                b += [node[members], node[edges[:, 1]]]
+                links += [linked @ copies[members], np.zeros(len(edges), np.int64)]
+        none = np.zeros(0, np.int64)
+        found = pd.DataFrame({k: np.concatenate([none, *v]) for k, v in (("a", a), ("b", b), ("links", links))})
+        return found[(found["links"] > 0) | (found["a"] != found["b"])]
+
+    found = materialize(lists.groupBy("bin").applyInPandas(verify, "a long, b long, links long"))
     direct = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("a", "b"))
     named = (
@@ -156,5 +164,6 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, pivots: int | None = No
         )
     )
     linked = valid.join(named, "embedding").select("vec_id", "n_links", "component_id")
-    alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return linked.unionByName(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+    unlinked = F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
+    both = linked.unionByName(rows.where(~usable).select("vec_id", *unlinked))
+    return both.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
