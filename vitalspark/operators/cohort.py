@@ -55,7 +55,8 @@ def track_trends(samples: DataFrame, tracks: Sequence[str] | None = None, width_
     windows = samples.groupBy("case_id", window_start("ts", width_seconds).alias("window_start")).agg(*aggs)
     kind = "struct<n_values:bigint,mean:double,min:double,max:double,std_pop:double>"
     nothing = F.struct(F.lit(0), *[F.lit(None)] * 4).cast(kind)
-    values = [F.struct(F.lit(k).alias("track"), (F.col(by_key[k]) if k in by_key else nothing).cast(kind).alias("s")) for k in keys]
+    summaries = {k: F.col(by_key[k]) if k in by_key else nothing for k in keys}
+    values = [F.struct(F.lit(k).alias("track"), s.cast(kind).alias("s")) for k, s in summaries.items()]
     return windows.select("case_id", "window_start", "n_rows", F.explode(F.array(*values)).alias("t")).select(
         "case_id", "window_start", "t.track", "n_rows", "t.s.*"
     )
@@ -69,7 +70,6 @@ def instability_episodes(samples: DataFrame, gap_seconds: int = 300) -> DataFram
     """
     unstable = clinical_rules(samples).where("label")
     micros = micros_between(F.lit(WINDOW_ORIGIN).cast("timestamp_ntz"), F.col("ts"))
-    summary = (("min", "started_at"), ("max", "ended_at"), ("sum", "n_samples"), ("max", "max_shock_index"), ("min", "min_mbp"), ("min", "min_spo2"))
     stretches = unstable.groupBy("case_id", F.floor(micros / F.lit(gap_seconds * 1_000_000)).alias("stretch")).agg(
         F.min("ts").alias("started_at"),
         F.max("ts").alias("ended_at"),
@@ -82,7 +82,14 @@ def instability_episodes(samples: DataFrame, gap_seconds: int = 300) -> DataFram
     pause = micros_between(F.lag("ended_at").over(in_time), F.col("started_at"))
     opens = F.coalesce(pause > F.lit(gap_seconds * 1_000_000), F.lit(True)).cast("long")
     numbered = stretches.withColumn("opens", opens).withColumn("episode", F.sum("opens").over(in_time))
-    episodes = numbered.groupBy("case_id", "episode").agg(*[getattr(F, f)(c).alias(c) for f, c in summary])
+    episodes = numbered.groupBy("case_id", "episode").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_samples").alias("n_samples"),
+        F.max("max_shock_index").alias("max_shock_index"),
+        F.min("min_mbp").alias("min_mbp"),
+        F.min("min_spo2").alias("min_spo2"),
+    )
     duration = micros_between(F.col("started_at"), F.col("ended_at")) / F.lit(1_000_000.0)
     return episodes.select(
         "case_id", "episode", "started_at", "ended_at", duration.alias("duration_sec"),
@@ -127,5 +134,7 @@ def case_research_table(samples: DataFrame, clinical: DataFrame, current: DataFr
         F.count(F.lit(1)).alias("n_anomalous"), F.count_if(F.size("methods") >= 3).alias("n_high")
     )
     return vitals.join(record, "case_id", "left").join(burden, "case_id", "left").select(
-        "case_id", *recorded, "n_samples", "mean_hr", "mean_spo2", "mean_mbp", "min_mbp", "n_unstable", "n_anomalous", "n_high"
+        "case_id",
+        *recorded,
+        *("n_samples", "mean_hr", "mean_spo2", "mean_mbp", "min_mbp", "n_unstable", "n_anomalous", "n_high"),
     )
