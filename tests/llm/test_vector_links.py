@@ -63,6 +63,19 @@ def test_recall_at_the_threshold_is_over_nine_tenths_and_no_link_is_false(spark)
     assert sum(found.values()) >= 0.9 * sum(n for n, _ in expected.values())
 
 
+def test_a_large_group_of_near_vectors_keeps_its_links(spark):
+    rng = np.random.default_rng(7)
+    rows = rng.normal(size=(6_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[:2_000] = [perturbed(rng, rows[0], 0.99) for _ in range(2_000)]
+    table = [(i, v.tolist()) for i, v in enumerate(rows)]
+    expected = (rows @ rows.T >= 0.9).sum(axis=1) - 1
+    found = near_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>")).collect()
+    assert all(r.n_links <= expected[r.vec_id] for r in found)
+    assert sum(r.n_links for r in found) >= 0.99 * expected.sum()
+    assert {r.component_id for r in found if r.vec_id < 2_000} == {0}
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0], "a"), (2, [2.0, 0.0], None), (3, None, "a"), (4, [0.0, 0.0], "a"), (5, [nan, 1.0], "a")]

@@ -29,6 +29,20 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :NEAREST]
 
 
+def spread_out(candidates: np.ndarray, most: float, wanted: int) -> np.ndarray:
+    """The first ``wanted`` unit vectors of which no two have a cosine over ``most``.
+
+    A large group of near vectors thus gets few pivots, and its members agree on most of their nearest ones.
+    """
+    chosen, free = [], np.ones(len(candidates), dtype=bool)
+    while free.any() and len(chosen) < wanted:
+        first = int(np.argmax(free))
+        chosen.append(first)
+        free &= candidates @ candidates[first] <= most
+        free[first] = False
+    return candidates[chosen]
+
+
 def forest(linked: np.ndarray) -> list[tuple[int, int]]:
     """Edges that connect what a symmetric boolean matrix connects, each vertex to where it was reached from."""
     edges = []
@@ -71,7 +85,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, pivots: int | None = No
     (other rows linked directly), ``component_id`` (smallest id reachable) and
     ``kept`` (whether the row is that one). Each vector is described by its 6
     nearest of a set of reference vectors (``pivots`` of them; by default the
-    square root of the vector count, within bounds, drawn by hashed id).
+    square root of the vector count, within bounds, drawn by hashed id), no two
+    of which are as near as members of one group.
     Inverted lists hold the vectors by every two of these, so a list's members
     share at least two pivots, and the cosines of its pairs are verified in
     double precision. Lists of any length are worked off in blocks.
@@ -93,10 +108,12 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, pivots: int | None = No
     nodes = materialize(valid.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     count = nodes.count()
     wanted = pivots or min(MOST_PIVOTS, max(FEWEST_PIVOTS, math.isqrt(count)))
-    drawn = nodes.orderBy(F.xxhash64("node"), "node").limit(wanted).select("embedding").collect()
+    drawn = nodes.orderBy(F.xxhash64("node"), "node").limit(max(wanted, MOST_PIVOTS)).select("embedding").collect()
     references = np.array([r.embedding for r in drawn], dtype=np.float64).reshape(len(drawn), common.n if common else 1)
     references /= np.maximum(np.abs(references).max(axis=1, keepdims=True, initial=0), 1e-300)
     references /= np.linalg.norm(references, axis=1, keepdims=True)
+    # At least twice the squared distance of a link apart.
+    references = spread_out(references, 2 * least - 1, wanted)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -110,9 +127,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, pivots: int | None = No
     described = materialize(
         nodes.mapInPandas(describe, "node long, copies long, vector array<double>, near array<int>")
     )
-    shared = min(SHARED, len(drawn))
+    shared = min(SHARED, len(references))
     near = F.col("near")
-    keys = [F.array(*(near[i] for i in c)) for c in combinations(range(min(NEAREST, len(drawn))), shared)]
+    keys = [F.array(*(near[i] for i in c)) for c in combinations(range(min(NEAREST, len(references))), shared)]
     postings = described.withColumn("key", F.explode(F.array(*keys) if keys else F.array().cast("array<array<int>>")))
     hot = postings.groupBy("key").count().where(F.col("count") > BLOCK)
     hot = materialize(hot.select("key", "count", F.ceil(F.col("count") / BLOCK).alias("n")))
