@@ -56,8 +56,60 @@ TEMPLATES = {
         "Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
     "CC0-1.0": ("Released under CC0 1.0", "To the extent possible under law, the author has waived all copyright"),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+}
+# Names that short notices give a licence.
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0"),
+    "MIT": ("MIT License",),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+    "BSD-3-Clause": ("BSD 3-Clause License",),
+    "ISC": ("ISC License",),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"),
+    "LGPL-2.1": (
+        "GNU Lesser General Public License, version 2.1",
+        "GNU Lesser General Public License v2.1",
+        "LGPLv2.1",
+    ),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3"),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "AGPLv3"),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
+    "EPL-1.0": ("Eclipse Public License, version 1.0", "Eclipse Public License v1.0"),
+    "EPL-2.0": ("Eclipse Public License, version 2.0", "Eclipse Public License v2.0"),
+    "CC-BY-4.0": ("CC BY 4.0",),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0",),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0",),
+    "CC0-1.0": ("CC0 1.0",),
+    "Unlicense": ("Unlicense",),
 }
-HINT = r"(?i)licen[cs]e|copyright|permission|redistribut|creative commons|released under|waived"
+for _id, _names in NAMES.items():
+    _tags = [_id, f"{_id}-only", f"{_id}-or-later", f"{_id}+"] if "GPL" in _id else [_id]
+    TEMPLATES[_id] = (
+        *TEMPLATES.get(_id, ()),
+        *(f"{verb} under the {name}" for name in _names for verb in ("Licensed", "Released")),
+        *(f"SPDX-License-Identifier: {tag}" for tag in _tags),
+    )
+HINT = (
+    r"(?i)licen[cs]e|copyright|permission|redistribut|creative commons|released under|waived|public domain"
+    r"|\b[AL]?GPL|\bCC(?: BY|0)\b"
+)
+# A notice within a line ends with its sentence, at a bracket or dash, or where the reader is sent elsewhere,
+# and starts at the latest where it says what the work is under.
+CLAUSE = (
+    r"(?i)(?<=[.!?;:])\s+(?=[^\s0-9])|[()]|\s+[-\x{2013}\x{2014}|*]+\s+|,?\s+(?=(?:see|copyright)\b)"
+    r"|\s+(?=(?:licen[cs]ed|released)\s+under\b)|(?<!licen[cs]ed|released)\s+(?=under\b)"
+    r"|(?<=under)\s+the\s+terms\s+(?:and\s+conditions\s+)?of(?=\s)"
+)
+SPDX_TAG = r"(?i)SPDX-License-Identifier:\s*\(?[a-z0-9.+-]+"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([._-].*)?$"
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 LEAST = 0.7
@@ -79,8 +131,8 @@ def _template_terms() -> tuple[list[tuple[str, float, list[tuple[str, float]]]],
 def match_notices(files: DataFrame) -> DataFrame:
     """The best template for each path of ``files(path, text)`` that has a notice: ``path, license, similarity``.
 
-    Notices are the lines and paragraphs of the whole text that speak of
-    licensing; a licence file also counts as a whole. Each is a sparse TF-IDF
+    Notices are the paragraphs, lines and clauses of the whole text that speak
+    of licensing, and SPDX tags; a licence file also counts as a whole. Each is a sparse TF-IDF
     vector, compared with the templates' by cosine.
     """
     spark = files.sparkSession
@@ -89,15 +141,18 @@ def match_notices(files: DataFrame) -> DataFrame:
     terms = F.broadcast(spark.createDataFrame(rows, f"term string, idf double, weights {weights}"))
     speaks = lambda passage: passage.rlike(HINT)
     whole = F.when(is_licence_file(F.col("path")), F.array("text")).otherwise(F.array().cast("array<string>"))
-    passages = F.concat(
-        F.filter(F.split("text", r"\R"), speaks), F.filter(F.split("text", r"\R\s*\R"), speaks), whole
-    )
+    lines = F.filter(F.split("text", r"\R"), speaks)
+    clauses = F.flatten(F.transform(lines, lambda line: F.filter(F.split(line, CLAUSE), speaks)))
+    tags = F.flatten(F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(SPDX_TAG), F.lit(0))))
+    passages = F.concat(lines, clauses, tags, F.filter(F.split("text", r"\R\s*\R"), speaks), whole)
     counted = (
         files.where(F.col("text").rlike(HINT) | is_licence_file(F.col("path")))
-        .select("path", F.posexplode(F.array_distinct(passages)).alias("number", "passage"))
-        .withColumn("term", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(TERM), F.lit(0))))
-        .select("path", "number", F.xxhash64("passage").alias("passage"), "term")
-        .groupBy("path", "number", "passage", "term")
+        .select("path", F.explode(F.array_distinct(passages)).alias("words"))
+        .withColumn("passage", F.xxhash64("words"))
+        # Everything up to the best template of a passage stays where this puts it.
+        .repartition("path", "passage")
+        .withColumn("term", F.explode(F.regexp_extract_all(F.lower("words"), F.lit(TERM), F.lit(0))))
+        .groupBy("path", "passage", "term")
         .count()
         .join(terms, "term", "left")
         .withColumn("value", F.col("count") * F.coalesce("idf", F.lit(new_term)))
@@ -105,15 +160,15 @@ def match_notices(files: DataFrame) -> DataFrame:
     own = F.struct(F.lit("").alias("template"), F.col("value").alias("weight"))
     entries = F.concat(F.array(own), F.coalesce("weights", F.array().cast(weights)))
     products = (
-        counted.select("path", "number", "passage", "value", F.explode(entries).alias("entry"))
-        .groupBy("path", "number", "passage", F.col("entry.template").alias("template"))
+        counted.select("path", "passage", "value", F.explode(entries).alias("entry"))
+        .groupBy("path", "passage", F.col("entry.template").alias("template"))
         .agg(F.sum(F.col("value") * F.col("entry.weight")).alias("product"))
     )
     is_own = F.col("template") == ""
     similarity = (F.col("best.product") / F.col("norm")).alias("similarity")
     license_ = F.split_part("best.template", F.lit("#"), F.lit(1)).alias("license")
     return (
-        products.groupBy("path", "number", "passage")
+        products.groupBy("path", "passage")
         .agg(
             F.sqrt(F.sum(F.when(is_own, F.col("product")))).alias("norm"),
             F.max(F.when(~is_own, F.struct("product", "template"))).alias("best"),
