@@ -53,9 +53,33 @@ def passes_mod97(account: Column) -> Column:
     )
 
 
+ACCOUNT = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b"
+# An account number's country and check digits, and its least length.
+ACCOUNT_HEAD, SHORTEST_ACCOUNT = 4, 12
+
+
+def account_in(ahead: Column) -> Column:
+    """The longest valid account number that a text starts with, or an empty string.
+
+    Words and numbers after it may look like more of its groups.
+    """
+    groups = F.split(F.regexp_extract(ahead, f"^{ACCOUNT}", 0), " ")
+    starts = F.transform(
+        F.sequence(F.size(groups), F.lit(1)), lambda n: F.array_join(F.slice(groups, F.lit(1), n), " ")
+    )
+    bare = lambda start: F.replace(start, F.lit(" "), F.lit(""))
+    valid = F.filter(starts, lambda s: (F.length(bare(s)) >= SHORTEST_ACCOUNT) & passes_mod97(bare(s)))
+    return F.coalesce(F.get(valid, F.lit(0)), F.lit(""))
+
+
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data: ``needs`` is a literal or pattern cheap to test, ``score`` counts without context."""
+    """A kind of personal data: ``needs`` is a literal or pattern cheap to test, ``score`` counts without context.
+
+    ``confirmed`` tells whether a match counts. If the pattern only takes the
+    ``head`` characters that a span starts with, its group 1 holds these and
+    what follows, and ``confirmed`` gives the span's text, or an empty one.
+    """
 
     name: str
     needs: Callable[[Column], Column]
@@ -63,6 +87,7 @@ class Kind:
     confirmed: Callable[[Column], Column]
     score: float
     context: str
+    head: int = 0
 
 
 KINDS = (
@@ -101,14 +126,26 @@ KINDS = (
     Kind(
         "iban",
         lambda text: F.lit(True),
-        r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?\b",
-        lambda match: passes_mod97(F.replace(match, F.lit(" "), F.lit(""))),
+        rf"\b(?=({ACCOUNT}(?s:.{{0,{CONTEXT_AFTER}}})))[A-Z]{{2}}[0-9]{{2}}",
+        account_in,
         0.6,
         "iban|bank|account|konto|transfer",
+        ACCOUNT_HEAD,
     ),
 )
 
 
+def _span(kind: Kind, start: Column, end: Column, before: Column, after: Column) -> Column:
+    near = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_BEFORE)), F.left(after, F.lit(CONTEXT_AFTER)))
+    bonus = F.when(F.lower(near).rlike(rf"\b(?:{kind.context})"), CONTEXT_STEP).otherwise(0.0)
+    return F.struct(
+        F.lit(kind.name).alias("kind"),
+        start.alias("start"),
+        end.alias("end"),
+        (F.lit(kind.score) + bonus).alias("score"),
+    )
+
+
 def _located(text: Column, kind: Kind, found: Column, between: Column) -> Column:
     """Matches with their place: what lies between them adds up to their starts, in code points."""
     steps = F.arrays_zip(found.alias("found"), F.slice(between, F.lit(1), F.size(found)).alias("before"))
@@ -126,18 +163,7 @@ def _located(text: Column, kind: Kind, found: Column, between: Column) -> Column
     confirmed = F.filter(placed, lambda s: kind.confirmed(found[s["number"]]))
 
     def finish(s: Column) -> Column:
-        near = F.concat_ws(
-            " ",
-            F.right(between[s["number"]], F.lit(CONTEXT_BEFORE)),
-            F.left(between[s["number"] + 1], F.lit(CONTEXT_AFTER)),
-        )
-        bonus = F.when(F.lower(near).rlike(rf"\b(?:{kind.context})"), CONTEXT_STEP).otherwise(0.0)
-        return F.struct(
-            F.lit(kind.name).alias("kind"),
-            s["start"].alias("start"),
-            s["end"].alias("end"),
-            (F.lit(kind.score) + bonus).alias("score"),
-        )
+        return _span(kind, s["start"], s["end"], between[s["number"]], between[s["number"] + 1])
 
     return F.transform(confirmed, finish)
 
@@ -145,6 +171,32 @@ def _located(text: Column, kind: Kind, found: Column, between: Column) -> Column
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
+def _located_ahead(kind: Kind, found: Column, between: Column) -> Column:
+    """Like ``_located`` for a kind with a head: candidates may overlap, and the leftmost confirmed ones count."""
+    steps = F.transform(
+        F.arrays_zip(found.alias("found"), F.slice(between, F.lit(1), F.size(found)).alias("before")),
+        lambda s: F.struct(
+            s["found"].alias("ahead"), s["before"].alias("before"), kind.confirmed(s["found"]).alias("own")
+        ),
+    )
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("free"), F.array().cast(SPANS).alias("spans"))
+
+    def place(so_far: Column, step: Column) -> Column:
+        begin = so_far["at"] + F.length(step["before"])
+        end = begin + F.length(step["own"])
+        counts = (end > begin) & (begin >= so_far["free"])
+        before = F.right(step["before"], begin - so_far["free"])
+        after = F.substring(step["ahead"], F.length(step["own"]) + 1, F.lit(CONTEXT_AFTER))
+        span = F.array(_span(kind, begin, end, before, after)).cast(SPANS)
+        return F.struct(
+            (begin + kind.head).alias("at"),
+            F.when(counts, end).otherwise(so_far["free"]).alias("free"),
+            F.when(counts, F.concat(so_far["spans"], span)).otherwise(so_far["spans"]).alias("spans"),
+        )
+
+    return F.aggregate(steps, start, place)["spans"]
+
+
 def with_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
     """Add the column ``spans``: ``kind, start, end, score`` of each piece of personal data.
 
@@ -157,10 +209,8 @@ def with_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans"
     kept = [F.col(f"`{name}`") for name in docs.columns if name != spans]
     whole = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast("array<string>")
-    found = [
-        F.when(kind.needs(whole), F.regexp_extract_all(whole, F.lit(kind.pattern), F.lit(0))).otherwise(none)
-        for kind in KINDS
-    ]
+    matches = lambda kind: F.regexp_extract_all(whole, F.lit(kind.pattern), F.lit(1 if kind.head else 0))
+    found = [F.when(kind.needs(whole), matches(kind)).otherwise(none) for kind in KINDS]
     packed = docs.select(F.struct(*kept).alias("row"), *(f.alias(k.name) for f, k in zip(found, KINDS, strict=True)))
     whole = F.coalesce(F.col("row")[text], F.lit(""))
     cut = packed.select(
@@ -171,9 +221,12 @@ def with_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans"
         ),
     )
     located = [
-        F.when(F.size(k.name) > 0, _located(whole, k, F.col(k.name), F.col(f"between_{k.name}"))).otherwise(
-            F.array().cast(SPANS)
-        )
+        F.when(
+            F.size(k.name) > 0,
+            _located_ahead(k, F.col(k.name), F.col(f"between_{k.name}"))
+            if k.head
+            else _located(whole, k, F.col(k.name), F.col(f"between_{k.name}")),
+        ).otherwise(F.array().cast(SPANS))
         for k in KINDS
     ]
     return cut.select("row", F.concat(*located).alias("found")).select("row.*", F.col("found").alias(spans))
