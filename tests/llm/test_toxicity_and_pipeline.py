@@ -40,7 +40,7 @@ def trained(spark):
 
 def test_disguised_words_are_restored(trained):
     restorer = Restorer(trained[1].letters, lambda word: [word])
-    for disguised, word in (("1d10t", "idiot"), ("w0rth1ess", "worthless"), ("stuuupid", "stupid"), ("s.t.u.p.i.d", "stupid")):
+    for disguised, word in (("1d10t", "idiot"), ("w0rth1ess", "worthless"), ("stuuupid", "stupid"), ("s.t.u.p.i.d", "stupid"), ("iidioott", "idiot"), ("ssttuuppiidd", "stupid")):
         assert word in restorer.readings(disguised)
     assert "idiot" in restorer.of("you i d i o t there") and "stupid" in restorer.of("a s t u p i d thing")
 

@@ -28,7 +28,7 @@ DOUBLED = -3.0
 LONGEST_WORD = 30
 SPACED = re.compile(r"(?<![^\x20\n])(?:[^\s][\x20]){2,}[^\s](?![^\s])")
 JOINTS = re.compile(r"\w(?:[.\-_*~]\w){2,}")
-THREE_ALIKE = re.compile(r"(.)\1\1")
+DOUBLE = re.compile(r"(.)\1")
 
 
 def letter_counts(docs: DataFrame) -> DataFrame:
@@ -123,9 +123,9 @@ class Restorer:
         if JOINTS.fullmatch(core):
             core = re.sub(r"[.\-_*~]", "", core)
             readings.add(core)
-        if core and (not core.isalpha() or THREE_ALIKE.search(core)) and any(c.isalpha() for c in core):
+        if core and (not core.isalpha() or DOUBLE.search(core)) and any(c.isalpha() for c in core):
             readings.add(self.model.decode(lattice_of(core)))
-            if bare != core and THREE_ALIKE.search(bare):
+            if bare != core and DOUBLE.search(bare):
                 readings.add(self.model.decode(lattice_of(bare)))
         return readings
 
