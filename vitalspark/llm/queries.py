@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import read_table
+from vitalspark.llm.centroids import cluster_vectors
 from vitalspark.llm.decontamination import benchmark_passages
 from vitalspark.llm.language_model import score_texts
 from vitalspark.llm.personal_data import KINDS, with_personal_data
@@ -13,8 +14,10 @@ from vitalspark.llm.pieces import decode_documents, encode_documents
 from vitalspark.llm.secret_scan import RULES, scan_unseen, secrets_by_path
 from vitalspark.llm.sharding import shard_documents
 from vitalspark.llm.simhash import near_duplicates
+from vitalspark.llm.token_automaton import decode_ids, encode_texts
 from vitalspark.llm.toxicity import fit_toxicity, score_toxicity
 from vitalspark.llm.vector_links import near_vectors
+from vitalspark.llm.whitening import whiten
 
 
 def byte_balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,3 +126,41 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_texts(docs.withColumn("training", ~held_out)).select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's whitened coordinates along the 32 directions of greatest variance, one row each.
+
+    ``deviation`` is null where it does not fit 64 bits.
+    """
+    whitened = whiten(read_table(spark, tables_dir, "embeddings", "vec_id", "embedding"), components=32)
+    coordinates = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")
+    return whitened.select(
+        "vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", coordinates
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        "value.whitened",
+        "value.explained",
+        "identity_error",
+    )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's byte-level BPE tokens, as a count and checksums of the ids and of the text they decode to."""
+    decoded = decode_ids(encode_texts(read_table(spark, tables_dir, "documents", "doc_id", "text")))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster after five rounds around 40 centroids."""
+    clustered = cluster_vectors(read_table(spark, tables_dir, "embeddings", "vec_id", "embedding"), clusters=40, rounds=5)
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256")
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
