@@ -7,6 +7,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from vitalspark.operators.cohort import outdated_cases
 from vitalspark.plans import jobs
 from vitalspark.plans import layers as L
 
@@ -33,4 +34,15 @@ def test_refreshed_metadata_follows_the_clinical_record_and_settles(spark, sf001
     assert {tuple(r) for r in fresh.select("case_id", "department", "age", "sex").distinct().collect()} == expected
     assert fresh.exceptAll(fresh.distinct()).count() == 0
     changed = spark.read.parquet(os.path.join(scratch, "samples-changed-cases")).select(F.collect_set("case_id")).first()[0]
-    assert set(changed) == {case for case, *_ in expected - {tuple(r) for r in stored}}
+    today = {case: record.get(case) for case in {r.case_id for r in stored}}
+    assert set(changed) == {case for case, *rest in stored if today[case] not in (None, tuple(rest))}
+
+
+def test_a_case_with_some_outdated_samples_is_listed(spark):
+    samples = spark.createDataFrame(
+        [(1, "A", 40, "F"), (1, "Old", 40, "F"), (2, "B", None, None), (3, "C", 1, "M")],
+        "case_id long, department string, age int, sex string",
+    )
+    record = [(1, "A", 40.6, "F"), (2, "B", None, None)]
+    dimension = spark.createDataFrame(record, "caseid long, department string, age double, sex string")
+    assert [r.case_id for r in outdated_cases(samples, dimension).collect()] == [1]

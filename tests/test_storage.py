@@ -7,6 +7,7 @@ import glob
 import json
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +15,11 @@ from vitalspark.operators import anomalies as A
 from vitalspark.operators.governance import RegistryViolation, validate_registry_write
 from vitalspark.operators.gold import registered_samples, registry_entries
 from vitalspark.plans import exports as X
+from vitalspark.plans import jobs
 from vitalspark.plans import layers as L
+from vitalspark.schema import TRACKS
 from vitalspark.sources import storage as ST
+from vitalspark.sources.case_files import clean_case_files
 from vitalspark.sources.tables import read_gold
 
 LOAD_TIME = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
@@ -52,6 +56,42 @@ def test_stopped_load_stays_invisible_and_is_redone(spark, small_tables, scratch
     assert {r["department"] for r in visible.select("department").distinct().collect()} <= {"New ward", None}
 
 
+def test_jobs_show_each_sample_of_a_redone_load_once(spark, small_tables, scratch):
+    silver, dim = L.silver(small_tables), L.dimension(small_tables)
+    gold, registry = (os.path.join(scratch, f"{name}.parquet") for name in ("vital_signals", "load_registry"))
+    none = ST.read_registry_folder(spark, registry)
+    old = ST.G.gold_rows(silver, dim.withColumn("department", F.lit("Old ward")), none)
+    old.write.parquet(os.path.join(gold, "load_id=stopped"))
+    ST.load_gold(silver, dim.withColumn("department", F.lit("New ward")), gold, registry, LOAD_TIME, load_id="redo")
+    seen = jobs.gold_repair(spark, scratch)
+    assert seen.count() == old.count() == jobs.gold_scan(spark, scratch).count()
+    assert seen.where("department = 'Old ward'").count() == 0 < seen.where("department = 'New ward'").count()
+
+
+def test_skipped_cases_are_listed_with_their_reason(spark, small_tables, scratch):
+    found = {r.case_id: r for r in jobs.skipped_cases(spark, small_tables.folder, scratch).collect()}
+    landed = {r.case_id for r in jobs.cases_with_tracks(spark, small_tables.folder).collect()}
+    assert set(found) == {r.case_id for r in small_tables.readings().select("case_id").distinct().collect()} - landed
+    assert all(r.reason.startswith("no valid reading of Solar8000/") and r.n_readings > 0 for r in found.values())
+
+
+def test_a_broken_case_file_does_not_stop_the_others(spark, small_tables, scratch):
+    """Case files made up for the test: one complete, one without a track, one without values, one that is no Parquet."""
+    folder = os.path.join(scratch, "cases")
+    os.makedirs(folder)
+    full = {"Time": [0.0, 1.0, 2.0], **{t.raw: [70.0, None, 72.0] for t in TRACKS}}
+    pd.DataFrame(full).to_parquet(os.path.join(folder, "case_1.parquet"))
+    pd.DataFrame(full).drop(columns="Solar8000/NIBP_DBP").to_parquet(os.path.join(folder, "case_2.parquet"))
+    pd.DataFrame({"Time": [0.0], "Solar8000/HR": [float("nan")]}).to_parquet(os.path.join(folder, "case_3.parquet"))
+    with open(os.path.join(folder, "case_4.parquet"), "wb") as file:
+        file.write(b"not a Parquet file")
+    silver = os.path.join(scratch, "silver")
+    skipped = clean_case_files(spark, folder, L.dimension(small_tables), silver)
+    assert {tuple(r) for r in skipped.collect()} == {(3, 1, "no row holds a value"), (4, 0, "unreadable or empty file")}
+    rows = {(r.case_id, r.t_sec): (r.hr, r.dbp) for r in ST.read_silver(spark, silver).collect()}
+    assert rows == {(1, 0.0): (70, 70), (1, 2.0): (72, 72), (2, 0.0): (70, None), (2, 2.0): (72, None)}
+
+
 def test_registry_write_refuses_duplicates_and_missing_fields(spark, small_tables):
     gold_rows = ST.G.gold_rows(L.silver(small_tables), L.dimension(small_tables), small_tables.registry().limit(0))
     entries = registry_entries(gold_rows, LOAD_TIME)

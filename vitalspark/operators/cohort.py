@@ -109,6 +109,13 @@ def refreshed_metadata(samples: DataFrame, dimension: DataFrame) -> DataFrame:
     return joined.withColumns(fresh).select("case_id", "ts", "sensor_name", *copied, *VALUE_COLS).distinct()
 
 
+def outdated_cases(samples: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Cases with at least one sample whose stored department, age or sex differs from today's clinical record."""
+    today = case_metadata(dimension).select("case_id", F.struct("department", "age", "sex").alias("today"))
+    stored = samples.select("case_id", F.struct("department", "age", "sex").alias("stored")).distinct()
+    return stored.join(today, "case_id").where(~F.col("stored").eqNullSafe(F.col("today"))).select("case_id").distinct()
+
+
 def case_research_table(samples: DataFrame, clinical: DataFrame, current: DataFrame) -> DataFrame:
     """One row per case with samples: its clinical record, vital-sign summary and anomaly burden.
 

@@ -15,11 +15,18 @@ def registered_samples(gold: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct gold rows of cases that have a registry row.
 
     Exact repeated rows (left by a load that was stopped and rerun) count once,
-    and rows of a case whose load was never registered are not visible. The
+    and rows of a case whose load was never registered are not visible. If both
+    tables have a ``load_id``, a row is visible only if its own load registered
+    its case, so what a stopped load left behind stays hidden after the load is
+    redone; a missing load id, as in flat tables, fits every load. The
     registry side is one row per case and is broadcast at run time when small.
     """
-    registered = registry.select("case_id").where(F.col("case_id").isNotNull())
-    return gold.join(registered, on="case_id", how="left_semi").distinct()
+    registered = registry.where(F.col("case_id").isNotNull())
+    if "load_id" not in gold.columns or "load_id" not in registry.columns:
+        return gold.join(registered.select("case_id"), on="case_id", how="left_semi").distinct()
+    own = registered.select(F.col("case_id").alias("_case"), F.col("load_id").alias("_load"))
+    same_load = F.coalesce(F.col("load_id") == F.col("_load"), F.lit(True))
+    return gold.join(own, (F.col("case_id") == F.col("_case")) & same_load, "left_semi").drop("load_id").distinct()
 
 
 def unloaded_cases(silver: DataFrame, registry: DataFrame) -> DataFrame:

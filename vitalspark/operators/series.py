@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -176,27 +177,30 @@ def null_cells(cols: Sequence[str]) -> F.Column:
     return total
 
 
-def null_rate(layers: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Per layer: rows, null cells among the time column and the five tracks, percentage.
+def count_nulls(rows: DataFrame, time_col: str) -> DataFrame:
+    """One row with the number of rows and of null cells among the time column and the five tracks."""
+    nulls = F.coalesce(F.sum(null_cells([time_col, *VALUE_COLS])), F.lit(0))
+    return rows.agg(F.count(F.lit(1)).alias("n_rows"), nulls.cast("long").alias("null_cells"))
 
-    ``layers`` maps a layer name to (rows, time column).
+
+def count_grid_nulls(winners: DataFrame) -> DataFrame:
+    """``count_nulls`` of the bronze grid, worked out from the ticks that hold a reading.
+
+    A case's grid has a row for each tick up to its last one; what its tracks do not fill is null.
     """
-    parts = []
-    for name, (df, time_col) in layers.items():
-        cols = [time_col, *VALUE_COLS]
-        agg = df.agg(F.count(F.lit(1)).alias("n_rows"), F.sum(null_cells(cols)).alias("null_cells"))
-        parts.append(
-            agg.select(
-                F.lit(name).alias("layer"),
-                F.col("n_rows").cast("long"),
-                F.coalesce(F.col("null_cells"), F.lit(0)).cast("long").alias("null_cells"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    pct = F.when(F.col("n_rows") > 0, F.lit(100.0) * F.col("null_cells") / (F.lit(6.0) * F.col("n_rows"))).otherwise(0.0)
-    return out.withColumn("null_pct", pct)
+    filled = [F.count(c).alias(f"n_{c}") for c in VALUE_COLS]
+    cases = winners.groupBy("case_id").agg((F.max("tick") + 1).alias("ticks"), *filled)
+    cases = cases.where(F.least(*[F.col(f"n_{c}") for c in VALUE_COLS]) > 0)
+    empty = F.lit(len(VALUE_COLS)) * F.col("ticks") - sum((F.col(f"n_{c}") for c in VALUE_COLS), F.lit(0))
+    return cases.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(n) for c, n in (("ticks", "n_rows"), (empty, "null_cells"))])
+
+
+def null_rate(counts: dict[str, DataFrame]) -> DataFrame:
+    """The ``count_nulls`` of each named layer as one table, with the share of null cells in percent."""
+    layers = [count.select(F.lit(name).alias("layer"), "n_rows", "null_cells") for name, count in counts.items()]
+    cells = F.lit(float(1 + len(VALUE_COLS))) * F.col("n_rows")
+    pct = F.when(F.col("n_rows") > 0, F.lit(100.0) * F.col("null_cells") / cells).otherwise(0.0)
+    return reduce(DataFrame.unionByName, layers).withColumn("null_pct", pct)
 
 
 def before_after(bronze: DataFrame, silver: DataFrame, first: int = 500, last: int = 799) -> DataFrame:

@@ -113,7 +113,13 @@ def case_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def null_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of empty cells in the bronze, silver and gold layers."""
     t = L.tables(spark, tables_dir)
-    return SR.null_rate({"bronze": (L.bronze(t), "t_sec"), "silver": (L.silver(t), "t_sec"), "gold": (L.samples(t), "ts")})
+    return SR.null_rate(
+        {
+            "bronze": SR.count_grid_nulls(I.tick_winners(t.readings())),
+            "silver": SR.count_nulls(L.silver(t), "t_sec"),
+            "gold": SR.count_nulls(L.samples(t), "ts"),
+        }
+    )
 
 
 # ---------------------------------------------------------------- gold
@@ -580,6 +586,14 @@ def silver_write(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return SG.read_silver(spark, path).select(*silver.columns)
 
 
+def skipped_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write silver of all cases that can be cleaned, and return the others with their readings and the reason."""
+    path = _sink_dir(spark, out_dir, "silver")
+    t = L.tables(spark, tables_dir)
+    SG.write_silver(L.silver(t), path)
+    return SG.skipped_cases(I.missing_tracks(t.readings()), SG.read_silver(spark, path))
+
+
 def gold_write(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, loaded_at: dt.datetime = LOAD_TIME
 ) -> DataFrame:
@@ -657,9 +671,7 @@ def gold_metadata_refresh(spark: SparkSession, tables_dir: str, out_dir: str | N
     path = f"{_sink_dir(spark, out_dir, 'gold-metadata')}/samples"
     SG.write_gold_snapshot(CH.refreshed_metadata(samples, L.dimension(t)), path)
     fresh = spark.read.parquet(path)
-    copied = ("case_id", "department", "age", "sex")
-    changed = fresh.select(*copied).distinct().exceptAll(samples.select(*copied).distinct()).select("case_id").distinct()
-    changed.write.mode("errorifexists").parquet(f"{path}-changed-cases")
+    CH.outdated_cases(samples, L.dimension(t)).write.mode("errorifexists").parquet(f"{path}-changed-cases")
     LOG.info("metadata refresh: %d cases changed", spark.read.parquet(f"{path}-changed-cases").count())
     return fresh
 

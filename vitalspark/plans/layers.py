@@ -38,8 +38,8 @@ def silver(t: Tables, unloaded: bool = False) -> DataFrame:
 
 
 def samples(t: Tables) -> DataFrame:
-    """Distinct gold rows of registered cases."""
-    return gold.registered_samples(t.gold(), t.registry())
+    """Distinct gold rows of registered cases, of registered loads only where gold is stored load by load."""
+    return gold.registered_samples(t.gold(loads=True), t.registry(loads=True))
 
 
 def current(t: Tables) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalspark.functions import nan_to_null
+from vitalspark.operators.clean import bronze_to_silver
 from vitalspark.schema import TRACKS
+from vitalspark.sources.storage import read_silver, skipped_cases, write_silver
 
 CASE_FILE_PATTERN = r"^case_([0-9]+)\.parquet$"
 CASE_FILE_GLOB = "case_*.parquet"
@@ -66,3 +68,22 @@ def scan_case_files(spark: SparkSession, folder: str, tracks: Sequence = TRACKS)
     seen = data.select(F.col("_path").alias("path")).distinct()
     unread = listed.join(seen, on="path", how="left_anti")
     return CaseFileScan(rows, unread)
+
+
+def clean_case_files(spark: SparkSession, folder: str, dimension: DataFrame, silver_path: str) -> DataFrame:
+    """Clean all case files under ``folder``, write silver, and return the cases that gave no rows.
+
+    A file that cannot be cleaned never stops the others. Columns of the
+    result: case_id, n_readings (rows of its files) and reason.
+    """
+    scan = scan_case_files(spark, folder)
+    write_silver(bronze_to_silver(scan.rows, dimension), silver_path)
+    read = scan.rows.groupBy("case_id").agg(F.count(F.lit(1)).alias("n_readings"))
+    name = F.regexp_extract("path", r"([^/]+)$", 1)
+    unread = scan.unread.select(
+        F.regexp_extract(name, CASE_FILE_PATTERN, 1).cast("long").alias("case_id"), F.lit(0).cast("long").alias("n_readings")
+    )
+    candidates = read.withColumn("reason", F.lit("no row holds a value")).unionByName(
+        unread.distinct().withColumn("reason", F.lit("unreadable or empty file")).join(read, "case_id", "left_anti")
+    )
+    return skipped_cases(candidates, read_silver(spark, silver_path))

@@ -61,13 +61,18 @@ def read_clinical(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("age", nan_to_null("age"))
 
 
-def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    df = _read(spark, path, S.GOLD_SCHEMA)
+def _with_loads(schema: T.StructType) -> T.StructType:
+    """The schema with the ``load_id`` of tables written load by load; flat tables have none there."""
+    return T.StructType([*schema.fields, T.StructField("load_id", T.StringType())])
+
+
+def read_gold(spark: SparkSession, path: str, loads: bool = False) -> DataFrame:
+    df = _read(spark, path, _with_loads(S.GOLD_SCHEMA) if loads else S.GOLD_SCHEMA)
     return df.withColumns({c: nan_to_null(c) for c in S.VALUE_COLS})
 
 
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, S.REGISTRY_SCHEMA)
+def read_registry(spark: SparkSession, path: str, loads: bool = False) -> DataFrame:
+    return _read(spark, path, _with_loads(S.REGISTRY_SCHEMA) if loads else S.REGISTRY_SCHEMA)
 
 
 def read_anomaly_log(spark: SparkSession, path: str) -> DataFrame:
@@ -98,11 +103,11 @@ class Tables:
     def clinical(self) -> DataFrame:
         return read_clinical(self.spark, self.path("clinical_cases"))
 
-    def gold(self) -> DataFrame:
-        return read_gold(self.spark, self.path("vital_signals"))
+    def gold(self, loads: bool = False) -> DataFrame:
+        return read_gold(self.spark, self.path("vital_signals"), loads)
 
-    def registry(self) -> DataFrame:
-        return read_registry(self.spark, self.path("load_registry"))
+    def registry(self, loads: bool = False) -> DataFrame:
+        return read_registry(self.spark, self.path("load_registry"), loads)
 
     def anomaly_log(self) -> DataFrame:
         return read_anomaly_log(self.spark, self.path("anomaly_log"))
