@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions import micros_between, nan_to_null
+from vitalspark.operators.clean import add_department, clinical_dimension
 from vitalspark.operators.gold import case_metadata
 from vitalspark.operators.rules import clinical_rules
 from vitalspark.operators.series import WINDOW_ORIGIN, window_start
+from vitalspark.operators.temporal import overlapping_periods, with_record_as_of
 from vitalspark.schema import KEY_OF_COLUMN, METHODS, TRACKS, VALUE_COLS
 
 
@@ -62,39 +66,110 @@ def track_trends(samples: DataFrame, tracks: Sequence[str] | None = None, width_
     )
 
 
-def instability_episodes(samples: DataFrame, gap_seconds: int = 300) -> DataFrame:
-    """Samples that break a clinical rule, joined into episodes with at most ``gap_seconds`` between them.
+def episodes(rows: DataFrame, gap_seconds: int, worst: dict[str, tuple[Callable[[str], Column], str]]) -> DataFrame:
+    """Rows joined into numbered episodes per case with at most ``gap_seconds`` between neighbours.
 
-    Samples in one stretch of ``gap_seconds`` always belong together, so each
+    Rows in one stretch of ``gap_seconds`` always belong together, so each
     stretch is summed up first and only stretches are put in order per case.
+    ``worst`` maps further columns to a minimum or maximum and its column.
     """
-    unstable = clinical_rules(samples).where("label")
     micros = micros_between(F.lit(WINDOW_ORIGIN).cast("timestamp_ntz"), F.col("ts"))
-    stretches = unstable.groupBy("case_id", F.floor(micros / F.lit(gap_seconds * 1_000_000)).alias("stretch")).agg(
+    stretches = rows.groupBy("case_id", F.floor(micros / F.lit(gap_seconds * 1_000_000)).alias("stretch")).agg(
         F.min("ts").alias("started_at"),
         F.max("ts").alias("ended_at"),
         F.count(F.lit(1)).alias("n_samples"),
-        F.max("shock_index").alias("max_shock_index"),
-        F.min("mbp").alias("min_mbp"),
-        F.min("spo2").alias("min_spo2"),
+        *[pick(column).alias(name) for name, (pick, column) in worst.items()],
     )
     in_time = Window.partitionBy("case_id").orderBy("stretch")
     pause = micros_between(F.lag("ended_at").over(in_time), F.col("started_at"))
     opens = F.coalesce(pause > F.lit(gap_seconds * 1_000_000), F.lit(True)).cast("long")
     numbered = stretches.withColumn("opens", opens).withColumn("episode", F.sum("opens").over(in_time))
-    episodes = numbered.groupBy("case_id", "episode").agg(
+    return numbered.groupBy("case_id", "episode").agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("n_samples").alias("n_samples"),
-        F.max("max_shock_index").alias("max_shock_index"),
-        F.min("min_mbp").alias("min_mbp"),
-        F.min("min_spo2").alias("min_spo2"),
+        *[pick(name).alias(name) for name, (pick, _) in worst.items()],
     )
+
+
+def instability_episodes(samples: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Samples that break a clinical rule, joined into episodes with at most ``gap_seconds`` between them."""
+    worst = {"max_shock_index": (F.max, "shock_index"), "min_mbp": (F.min, "mbp"), "min_spo2": (F.min, "spo2")}
+    found = episodes(clinical_rules(samples).where("label"), gap_seconds, worst)
     duration = micros_between(F.col("started_at"), F.col("ended_at")) / F.lit(1_000_000.0)
-    return episodes.select(
-        "case_id", "episode", "started_at", "ended_at", duration.alias("duration_sec"),
-        "n_samples", "max_shock_index", "min_mbp", "min_spo2",
+    return found.select(
+        "case_id", "episode", "started_at", "ended_at", duration.alias("duration_sec"), "n_samples", *worst
+    )
+
+
+def low_oxygen_overlap(samples: DataFrame, gap_seconds: int = 300, oxygen_gap_seconds: int = 60) -> DataFrame:
+    """Pairs of an instability and a low-oxygen episode of the same case that share time, and which began first.
+
+    Low oxygen is a saturation from 50 to under 90 percent; lower values are invalid.
+    ``lead_sec`` is how long low oxygen went on before instability, negative if instability came first.
+    """
+    low = episodes(samples.where((F.col("spo2") >= 50) & (F.col("spo2") < 90)), oxygen_gap_seconds, {})
+    unstable, low = (e.withColumnRenamed("episode", "period") for e in (instability_episodes(samples, gap_seconds), low))
+    seconds = lambda start, end: micros_between(F.col(start), F.col(end)) / F.lit(1_000_000.0)
+    return overlapping_periods(unstable, low, "case_id").select(
+        "case_id",
+        F.col("one.period").alias("episode"),
+        F.col("other.period").alias("low_oxygen_episode"),
+        "overlap_start",
+        "overlap_end",
+        seconds("overlap_start", "overlap_end").alias("overlap_sec"),
+        seconds("other.started_at", "one.started_at").alias("lead_sec"),
+    )
+
+
+def clinical_record_at_run(log: DataFrame, clinical: DataFrame) -> DataFrame:
+    """Every detection run with the clinical record as it stood then.
+
+    ``corrected_since`` tells whether a later record changed the department,
+    age or sex, or is the first one of the case.
+    """
+    runs = log.groupBy("case_id", "run_id").agg(F.max("detected_at").alias("detected_at"))
+    told = ("department", "age", "sex")
+    versions = clinical.select(F.col("caseid").alias("case_id"), "updated_at", "file_pos", *told[:1], nan_to_null("age").alias("age"), "sex")
+    known = with_record_as_of(runs, versions, "case_id", "detected_at", "updated_at", "file_pos")
+    latest = clinical_dimension(clinical).select(
+        F.col("caseid").alias("case_id"), F.struct("updated_at", *told).alias("latest")
+    )
+    differs = reduce(or_, (~F.col(f"record.{c}").eqNullSafe(F.col(f"latest.{c}")) for c in told), F.col("record").isNull())
+    later = F.col("latest.updated_at") > F.col("detected_at")
+    return known.join(latest, "case_id", "left").select(
+        "case_id",
+        "run_id",
+        "detected_at",
+        F.col("record.updated_at").alias("recorded_at"),
+        *[F.col(f"record.{c}").alias(c) for c in told],
+        F.coalesce(later & differs, F.lit(False)).alias("corrected_since"),
+    )
+
+
+def time_to_instability(samples: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate per department of how long cases stay stable.
+
+    A case counts from its first sample to its first one that breaks a clinical
+    rule; without one it is censored at its last sample. One row per department
+    and time at which a case turns unstable, and one at 0. Equal times are
+    counted before they are ordered, so a department's window holds distinct times only.
+    """
+    cases = clinical_rules(samples).groupBy("case_id").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.min(F.when(F.col("label"), F.col("ts"))).alias("unstable")
     )
+    time = micros_between(F.col("first"), F.coalesce("unstable", "last")) / F.lit(1_000_000.0)
+    timed = add_department(cases, dimension).select("department", time.alias("time_sec"), F.col("unstable").isNotNull().alias("event"))
+    counted = timed.groupBy("department", "time_sec").agg(F.count(F.lit(1)).alias("n"), F.count_if("event").alias("n_events"))
+    start = counted.select("department", F.lit(0.0).alias("time_sec"), *[F.lit(0).cast("long").alias(c) for c in ("n", "n_events")]).distinct()
+    times = counted.unionByName(start).groupBy("department", "time_sec").agg(*[F.sum(c).alias(c) for c in ("n", "n_events")])
+    later = Window.partitionBy("department").orderBy(F.desc("time_sec")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("department").orderBy("time_sec").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = times.withColumn("n_at_risk", F.sum("n").over(later)).where("n_events > 0 or time_sec = 0")
+    nobody_left = F.max(F.col("n_events") == F.col("n_at_risk")).over(so_far)
+    stable = F.exp(F.sum(F.when(F.col("n_events") < F.col("n_at_risk"), F.log1p(-F.col("n_events") / F.col("n_at_risk")))).over(so_far))
+    survival = F.when(nobody_left, 0.0).otherwise(stable).alias("survival")
+    return at_risk.select("department", "time_sec", "n_at_risk", "n_events", survival)
 
 
 def refreshed_metadata(samples: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from vitalspark.operators import series as SR
 from vitalspark.operators import stats as ST
 from vitalspark.operators import detection as DT
 from vitalspark.operators import models as MD
+from vitalspark.operators import percentiles as PC
 from vitalspark.plans import layers as L
 from vitalspark.schema import TRACKS, VALUE_COLS
 from vitalspark.functions import metric_key
@@ -680,3 +681,31 @@ def case_research_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per loaded case with its clinical record, vital-sign summary and anomaly burden."""
     t = L.tables(spark, tables_dir)
     return CH.case_research_table(L.samples(t), t.clinical(), L.current(t))
+
+
+def clinical_record_at_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every detection run with the clinical record as it stood then, and whether it was corrected since."""
+    t = L.tables(spark, tables_dir)
+    return CH.clinical_record_at_run(t.anomaly_log(), t.clinical())
+
+
+def low_oxygen_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Episodes of instability that coincide with low oxygen, for how long, and which began first."""
+    return CH.low_oxygen_overlap(L.samples(L.tables(spark, tables_dir)))
+
+
+def time_to_instability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated share of cases per department that are still stable after a time."""
+    t = L.tables(spark, tables_dir)
+    return CH.time_to_instability(L.samples(t), L.dimension(t))
+
+
+def period_percentiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weekly percentiles of the raw readings, from hourly summaries written to ``out_dir`` first.
+
+    Writing an hour again replaces its summaries only, so new hours leave earlier ones as they are.
+    """
+    path = _sink_dir(spark, out_dir, "hourly-summaries")
+    SG.write_summaries(PC.hourly_summaries(L.tables(spark, tables_dir).readings()), path)
+    week = F.date_trunc("week", "hour").cast("date").alias("week_start")
+    return PC.period_percentiles(SG.read_summaries(spark, path), week)

@@ -592,3 +592,42 @@ record AS (
 SELECT v.*, subjectid, department, optype, asa, emergency, CASE WHEN NOT isnan(age) THEN age END AS age, sex,
   n_anomalous, n_high
 FROM vitals v LEFT JOIN record r ON r.caseid = v.case_id LEFT JOIN burden b ON b.case_id = v.case_id"""
+
+CLINICAL_RECORD_AT_RUN_SQL = "WITH " + _DIMENSION + """,
+runs AS (SELECT case_id, run_id, max(detected_at) AS detected_at FROM anomaly_log GROUP BY case_id, run_id),
+known AS (
+  SELECT r.*, c.updated_at AS recorded_at, c.department, CASE WHEN NOT isnan(c.age) THEN c.age END AS age, c.sex
+  FROM runs r LEFT JOIN clin c ON c.caseid = r.case_id AND c.updated_at <= r.detected_at
+  QUALIFY row_number() OVER (PARTITION BY r.case_id, r.run_id ORDER BY c.updated_at DESC NULLS LAST, c.file_pos DESC) = 1
+)
+SELECT k.*, coalesce(d.updated_at > k.detected_at AND (k.recorded_at IS NULL OR k.department IS DISTINCT FROM d.department
+  OR k.age IS DISTINCT FROM d.age OR k.sex IS DISTINCT FROM d.sex), false) AS corrected_since
+FROM known k LEFT JOIN dim d ON d.caseid = k.case_id"""
+
+LOW_OXYGEN_OVERLAP_SQL = "WITH episodes AS (" + INSTABILITY_EPISODES_SQL + "), " + _SAMPLES + """,
+opened AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY case_id ORDER BY ts) > INTERVAL 60 SECOND, true) AS opens
+  FROM samples WHERE spo2 >= 50 AND spo2 < 90
+), numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY case_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS episode FROM opened
+), low AS (SELECT case_id, episode, min(ts) AS started_at, max(ts) AS ended_at FROM numbered GROUP BY case_id, episode)
+SELECT e.case_id, e.episode, l.episode::BIGINT AS low_oxygen_episode, greatest(e.started_at, l.started_at) AS overlap_start,
+  least(e.ended_at, l.ended_at) AS overlap_end,
+  (epoch_us(least(e.ended_at, l.ended_at)) - epoch_us(greatest(e.started_at, l.started_at))) / 1e6 AS overlap_sec,
+  (epoch_us(e.started_at) - epoch_us(l.started_at)) / 1e6 AS lead_sec
+FROM episodes e JOIN low l ON e.case_id = l.case_id AND e.started_at <= l.ended_at AND l.started_at <= e.ended_at"""
+
+TIME_TO_INSTABILITY_SQL = "WITH " + _SAMPLES + "," + _DIMENSION + f""",
+spans AS (
+  SELECT case_id, min(ts) AS a, max(ts) AS z, min(ts) FILTER ({_SHOCK_FLAG} OR {_HYPO_FLAG}) AS u FROM samples GROUP BY case_id
+), cases AS (
+  SELECT coalesce(department, 'UNKNOWN') AS department, (epoch_us(coalesce(u, z)) - epoch_us(a)) / 1e6 AS time_sec, u IS NOT NULL AS event
+  FROM spans LEFT JOIN dim ON caseid = case_id
+), times AS (
+  SELECT DISTINCT department, time_sec FROM cases WHERE event UNION SELECT DISTINCT department, 0.0 FROM cases
+), counted AS (
+  SELECT t.department, t.time_sec, count(*) FILTER (c.time_sec >= t.time_sec) AS n_at_risk,
+    count(*) FILTER (c.time_sec = t.time_sec AND c.event) AS n_events
+  FROM times t JOIN cases c USING (department) GROUP BY t.department, t.time_sec
+)
+SELECT *, product(1 - n_events / n_at_risk) OVER (PARTITION BY department ORDER BY time_sec) AS survival FROM counted"""
