@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitalspark.operators import anomalies as A
 from vitalspark.operators import clean as C
 from vitalspark.operators import cohort as CH
+from vitalspark.operators import courses as CO
 from vitalspark.operators import gold as G
 from vitalspark.operators import governance as GV
 from vitalspark.operators import ingest as I
@@ -709,3 +710,18 @@ def period_percentiles(spark: SparkSession, tables_dir: str, out_dir: str | None
     SG.write_summaries(PC.hourly_summaries(L.tables(spark, tables_dir).readings()), path)
     week = F.date_trunc("week", "hour").cast("date").alias("week_start")
     return PC.period_percentiles(SG.read_summaries(spark, path), week)
+
+
+def level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moments at which a vital sign of a loaded case moves to another level and stays there."""
+    return CO.level_shifts(L.samples(L.tables(spark, tables_dir)))
+
+
+def similar_cases(spark: SparkSession, tables_dir: str, given_case: int | None = None, k: int = 10) -> DataFrame:
+    """The loaded cases whose heart rate ran most like that of a given case."""
+    return CO.similar_cases(L.samples(L.tables(spark, tables_dir)), given_case, k)
+
+
+def unusual_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every five minutes of a case's heart rate with their distance to the most similar other five."""
+    return CO.unusual_stretches(L.samples(L.tables(spark, tables_dir)))
