@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = (
     "vital_readings",
+    "live_readings",
     "clinical_cases",
     "vital_signals",
     "load_registry",
