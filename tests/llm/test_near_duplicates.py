@@ -60,6 +60,15 @@ def test_one_document_of_each_group_stays(spark):
     assert fingerprint(None) == fingerprint(" \t\n") == 0
 
 
+def test_one_id_with_different_texts_keeps_both(spark):
+    one, other = "one two three four five six seven", "quite another text that nobody has copied here"
+    rows = [(1, one, 0), (1, other, 1), (1, other, 2), (2, one.upper(), 3), (3, other, 4), (4, None, 5), (4, "", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, address int")
+    kept = sorted((r.doc_id, r.text or "") for r in without_near_duplicates(docs).collect())
+    assert kept == [(1, one), (1, other), (4, "")]
+    assert without_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     rng = random.Random(4)
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(200, 260)] + [(7, 7)]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
 
-from vitalspark.llm import queries
+from vitalspark.llm import decontamination, queries
 from vitalspark.llm.decontamination import benchmark_passages, without_benchmark
 from vitalspark.llm.sharding import difference, shard_documents
 
@@ -60,17 +61,51 @@ def test_passages_are_found_despite_substitutions(spark):
         1: ITEM, 2: "before " * 50 + ITEM.upper() + "! after", 3: " ".join(changed), 4: " ".join(words[2:14]),
         5: " ".join(words[:9]), 6: " ".join(too_changed), 7: None, 8: "", 9: "a b c d e f", 10: "x. Six words, that must match! y",
     }
-    docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, item_id string")
-    items = [(1, ITEM), (2, ITEM), (3, "six words that must match"), (4, "a b"), (5, None), (6, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, address string")
+    items = [(1, ITEM), (2, ITEM.replace(" ", ", ")), (3, "six words that must match"), (4, "a b"), (5, None), (6, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for block_rows in (100, 1):
-        found = {(r.doc_id, r.item_id): r.matched_tokens for r in benchmark_passages(docs, benchmark, block_rows).collect()}
-        assert found == {(1, 1): 18, (2, 1): 18, (3, 1): 16, (4, 1): 12, (10, 3): 5}
-        assert {r.doc_id for r in without_benchmark(docs, benchmark, block_rows).collect()} == {5, 6, 7, 8, 9}
+    found = {(r.doc_id, r.item_id): r.matched_tokens for r in benchmark_passages(docs, benchmark).collect()}
+    twice = {(doc, item): n for doc, n in ((1, 18), (2, 18), (3, 16), (4, 12)) for item in (1, 2)}
+    assert found == twice | {(10, 3): 5}
+    kept = without_benchmark(docs, benchmark)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {5, 6, 7, 8, 9}
     assert benchmark_passages(docs, benchmark.limit(0)).count() == 0
     assert without_benchmark(docs.limit(0), benchmark).count() == 0
 
 
+def all_windows(text: str, item: str) -> int:
+    """Words of an item in passages of a text, by comparing every window with every other."""
+    text, item, covered = text.lower().split(), item.lower().split(), set()
+    length = min(12, len(item))
+    allowed = 2 if length == 12 else int(length >= 8)
+    for i in range(len(item) - length + 1):
+        for j in range(len(text) - length + 1):
+            same = {i + k for k in range(length) if item[i + k] == text[j + k]}
+            if length >= 5 and len(same) >= length - allowed:
+                covered |= same
+    return len(covered)
+
+
+def test_passages_equal_a_comparison_of_all_windows(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "RUN", 400)  # texts are cut and hashed in several runs
+    r = random.Random(8)
+    words = ["über", "b", "c", "dd", "e"] + [f"w{i}" for i in range(40)]
+    items = [" ".join(r.choices(words, k=r.randint(3, 30))) for _ in range(60)]
+    texts = []
+    for _ in range(150):
+        parts = r.choices(words, k=r.randint(0, 150))
+        for item in r.sample(items, 2):
+            copied = [w if r.random() > 0.12 else "other" for w in item.split()]
+            at = r.randint(0, len(parts))
+            parts[at:at] = copied
+        texts.append(" ".join(parts))
+    texts += texts[:3]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string").repartition(3)
+    found = benchmark_passages(docs, spark.createDataFrame(list(enumerate(items)), "item_id int, text string")).collect()
+    expected = {(i, k): n for i, t in enumerate(texts) for k, item in enumerate(items) if (n := all_windows(t, item))}
+    assert len(found) == len(expected) and {(r.doc_id, r.item_id): r.matched_tokens for r in found} == expected
+
+
 def test_only_documents_with_items_are_found(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
     items = [r.text for r in spark.read.parquet(f"{path}/benchmark.parquet").collect()]

@@ -1,180 +1,259 @@
-"""Benchmark passages in training documents, found by spaced seeds."""
+"""Benchmark passages in training documents, found by joining spaced-seed hashes.
+
+A passage is a window of words of which a few may differ. Masks choose which
+words of a window are hashed, so that for every choice of differing words one
+mask looks at none of them. Windows of benchmark items and of documents that
+share such a hash are compared word by word.
+
+Documents first pass a filter of fixed size that knows all hashes of the
+benchmark. Only the stretches of words that it lets through are shuffled, and
+equal stretches of many documents are compared once.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import hashlib
 from collections.abc import Iterator
-from functools import reduce
-from itertools import combinations, repeat
-from string import punctuation
+from itertools import combinations
+from string import punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.llm.batches import text_runs
+from vitalspark.session import materialize
 
-# A passage counts from WINDOW tokens on, of which MISMATCHES may differ.
+# Words in a window; shorter items are windows of their own. An item of fewer words than SHORTEST is no passage:
+# so few words stand in many harmless texts.
 WINDOW = 12
-MISMATCHES = 2
-BLOCKS = MISMATCHES + 2
-BLOCK = WINDOW // BLOCKS
-# Each mask looks at two of the four blocks of a window and ignores the rest.
-# Two differing tokens touch at most two blocks, so one mask always fits.
-MASKS = tuple(combinations(range(BLOCKS), 2))
 SHORTEST = 5
-FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) | 1 for k in range(WINDOW)], dtype=np.uint64)
-PUNCTUATION = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
-FILTER_BITS = 22
-
-
-def tokens(text: str | None) -> list[bytes]:
-    """Lower-cased words of a text; ASCII punctuation separates words like white space."""
-    return (text or "").lower().encode("utf-8", "replace").translate(PUNCTUATION).split()
-
-
-class SeedIndex:
-    """Spaced-seed hashes of every window of a block of benchmark items."""
-
-    def __init__(self, items: list[tuple[int, str | None]]):
-        self.vocabulary: dict[bytes, int] = {}
-        self.items: list[tuple[int, np.ndarray]] = []
-        self.short: dict[int, dict[bytes, int]] = defaultdict(dict)
-        seen: set[bytes] = set()
-        for item_id, text in items:
-            words = tokens(text)
-            whole = b" ".join(words)
-            if len(words) < SHORTEST or whole in seen:
-                continue
-            seen.add(whole)
-            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words], dtype=np.int64)
-            if len(ids) < WINDOW:
-                self.short[len(ids)][ids.tobytes()] = len(self.items)
-            self.items.append((item_id, ids))
-        hashes, owners, starts = [], [], []
-        for owner, (_, ids) in enumerate(self.items):
-            if len(ids) >= WINDOW:
-                for found in self.seeds(ids):
-                    hashes.append(found)
-                    owners.append(np.full(len(found), owner))
-                    starts.append(np.arange(len(found)))
-        none = np.zeros(0, np.int64)
-        every = np.concatenate([none.astype(np.uint64), *hashes])
-        order = np.argsort(every, kind="stable")
-        self.hashes = every[order]
-        self.owners, self.starts = np.concatenate([none, *owners])[order], np.concatenate([none, *starts])[order]
-        self.maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
-        self.maybe[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
-
-    @staticmethod
-    def seeds(ids: np.ndarray) -> Iterator[np.ndarray]:
-        """Per mask, the hash of the tokens it looks at, for every window."""
-        n = len(ids) - WINDOW + 1
-        values = ids.astype(np.uint64) + np.uint64(1)
-        blocks = []
-        for block in range(BLOCKS):
-            total = np.zeros(n, dtype=np.uint64)
-            for k in range(block * BLOCK, (block + 1) * BLOCK):
-                total += values[k : k + n] * FACTORS[k]
-            blocks.append(total)
-        for number, (one, two) in enumerate(MASKS):
-            mixed = (blocks[one] + blocks[two] + np.uint64(number)) * np.uint64(0xD6E8FEB86659FD93)
-            yield mixed ^ (mixed >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
-
-    def passages(self, ids: np.ndarray) -> dict[int, np.ndarray]:
-        """Per item found in a token sequence, which of its tokens lie in a verified window."""
-        covered: dict[int, np.ndarray] = {}
-        if len(ids) >= WINDOW and len(self.hashes):
-            for found in self.seeds(ids):
-                at = np.flatnonzero(self.maybe[found >> np.uint64(64 - FILTER_BITS)])
-                low = np.searchsorted(self.hashes, found[at], "left")
-                many = np.searchsorted(self.hashes, found[at], "right") - low
-                at, low, many = at[many > 0], low[many > 0], many[many > 0]
-                entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-                for place, owner, start in zip(
-                    np.repeat(at, many).tolist(), self.owners[entry].tolist(), self.starts[entry].tolist(), strict=True
-                ):
-                    item = self.items[owner][1]
-                    same = item[start : start + WINDOW] == ids[place : place + WINDOW]
-                    if np.count_nonzero(same) >= WINDOW - MISMATCHES:
-                        covered.setdefault(owner, np.zeros(len(item), dtype=bool))[start : start + WINDOW] |= same
-        for length, wholes in self.short.items():
-            for place in np.flatnonzero(np.convolve(ids >= 0, np.ones(length, np.int64), "valid") == length).tolist():
-                owner = wholes.get(ids[place : place + length].tobytes())
-                if owner is not None:
-                    covered[owner] = np.ones(length, dtype=bool)
-        return covered
-
-
-def find_passages(index: SeedIndex, texts: list[str | None]) -> Iterator[tuple[int, int, int, int]]:
-    """``(row, item id, matched tokens, item tokens)`` for every item found in each text."""
-    for start, end in text_runs(texts):
-        words = [tokens(t) for t in texts[start:end]]
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        flat = [w for doc in words for w in doc]
-        ids = np.fromiter(map(index.vocabulary.get, flat, repeat(-1)), np.int64, len(flat))
-        del words, flat
-        ends = np.cumsum(lengths)
-        known = np.concatenate(([0], np.cumsum(ids >= 0)))
-        enough = known[ends] - known[ends - lengths] >= SHORTEST
-        for doc in np.flatnonzero(enough).tolist():
-            for owner, found in index.passages(ids[ends[doc] - lengths[doc] : ends[doc]]).items():
-                item_id, item = index.items[owner]
-                yield start + doc, item_id, int(found.sum()), len(item)
-
-
-def _item_blocks(benchmark: DataFrame, block_rows: int) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's items in blocks of about ``block_rows``, equal texts always in the same one."""
-    wanted = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
-    blocks = max(1, -(-wanted.count() // block_rows))
-    for number in range(blocks):
-        block = wanted.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number)
-        yield [tuple(r) for r in block.orderBy("item_id", "text").collect()]
-
-
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_rows: int = 20_000) -> DataFrame:
-    """Documents that hold a passage of a benchmark item, one row per document row and item.
+ONE_MISMATCH_FROM = 8
+# Bits of the filter: 16 MB, whatever the size of the benchmark.
+FILTER_BITS = 27
+# Bytes of text that are hashed at once. Longer texts are cut, with one window of overlap.
+RUN = 1_000_000
+WORD_FACTOR = 0x9E3779B97F4A7C15
+SEPARATORS = bytes.maketrans((punctuation + whitespace).encode(), b" " * len(punctuation + whitespace))
+
+
+def mismatches(length: int) -> int:
+    """How many words of a window may differ."""
+    return 2 if length == WINDOW else int(length >= ONE_MISMATCH_FROM)
 
-    A passage is a run of 12 tokens of which at most 2 differ from the item's
-    (substitutions); an item of 5 to 11 tokens must occur whole, and a shorter
-    one never counts. Six fixed masks hash 6 of the 12 positions of every
-    window, items' and documents' hashes are joined, and every hit is verified
-    token by token. Returns ``doc_id, item_id, matched_tokens, item_tokens``.
 
-    ``docs(doc_id, text)`` is read once per block of ``block_rows`` benchmark
-    rows, so what is sent to the tasks is bounded however large the benchmark
-    is. Items with equal tokens count once, under their smallest id. Null and
-    empty texts match nothing. Other columns are ignored.
+def masks(length: int) -> list[tuple[range, ...]]:
+    """The parts of a window that each mask looks at.
+
+    The window has two parts more than words may differ (one part, if none
+    may). Differing words touch at most as many parts, so two parts (or one) stay untouched.
     """
+    allowed = mismatches(length)
+    parts = {0: 1, 1: 2, 2: 4}[allowed]
+    cuts = [length * p // parts for p in range(parts + 1)]
+    blocks = [range(a, b) for a, b in zip(cuts, cuts[1:], strict=False)]
+    return list(combinations(blocks, parts - allowed))
 
-    def search(items: list[tuple[int, str]]) -> DataFrame:
-        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = SeedIndex(items)
-            for batch in batches:
-                found = list(find_passages(index, batch.column("text").to_pylist()))
-                row, *columns = (pa.array(c, pa.int64()) for c in (zip(*found, strict=True) if found else [()] * 4))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), *columns], names)
 
-        return docs.select("doc_id", "text").mapInArrow(each, schema)
+def normalized(text: str | None) -> bytes:
+    """Lower-cased text with blanks for ASCII punctuation and white space."""
+    return (text or "").lower().encode("utf-8", "replace").translate(SEPARATORS)
 
-    names = ["doc_id", "item_id", "matched_tokens", "item_tokens"]
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, item_id long, matched_tokens long, item_tokens long"
-    return reduce(DataFrame.unionByName, map(search, _item_blocks(benchmark, block_rows)))
 
+def segments(data: bytes) -> Iterator[bytes]:
+    """A normalized text, cut between words if it is long; each piece repeats the last words of the one before."""
+    if len(data) > RUN:
+        data = b" ".join(data.split())
+    start, end = 0, RUN
+    while end < len(data) and (end := data.find(b" ", end)) >= 0:
+        back = end
+        for _ in range(WINDOW - 1):
+            back = data.rfind(b" ", start, back) if back > 0 else back
+        if back > start:
+            yield data[start:end]
+            start = back + 1
+        end += RUN
+    yield data[start:]
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, block_rows: int = 20_000) -> DataFrame:
-    """The rows of ``docs`` whose ``text`` holds no passage of a benchmark item, with all their columns."""
 
-    def keep(rest: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
-        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = SeedIndex(items)
-            for batch in batches:
-                clean = np.ones(batch.num_rows, dtype=bool)
-                clean[[row for row, *_ in find_passages(index, batch.column("text").to_pylist())]] = False
-                yield batch.filter(pa.array(clean))
+def words_of(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and 64-bit hash of every word, without a loop over words.
+
+    The hash is a polynomial in the bytes; differences of running sums give it for every word at once.
+    """
+    letters = np.frombuffer(data, dtype=np.uint8)
+    blank = np.concatenate([[True], letters == 32, [True]])
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    powers, inverses = (
+        np.multiply.accumulate(np.full(len(letters) + 1, factor, dtype=np.uint64))
+        for factor in (WORD_FACTOR, pow(WORD_FACTOR, -1, 1 << 64))
+    )
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((letters + np.uint64(1)) * powers[:-1], dtype=np.uint64)])
+    return starts, ends, (sums[ends] - sums[starts]) * inverses[starts]
+
+
+def seeds(words: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """Per mask, the hash of the words it looks at, for every window of ``length`` words."""
+    n = len(words) - length + 1
+    looked_at = masks(length)
+    totals = {}
+    for part in {part for mask in looked_at for part in mask}:
+        totals[part] = np.zeros(n, dtype=np.uint64)
+        for k in part:
+            totals[part] += words[k : k + n] * np.uint64(pow(WORD_FACTOR, 2 * k + 3, 1 << 64))
+    for number, mask in enumerate(looked_at):
+        mixed = sum((totals[part] for part in mask), np.uint64(100 * length + number)) * np.uint64(0xD6E8FEB86659FD93)
+        yield (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def window_rows(keys: list, texts: list[bytes], lengths: list[list[int]], known: np.ndarray | None) -> pa.RecordBatch:
+    """``key, start, seed, words`` for every window and mask of normalized texts, or for those that ``known`` lets through."""
+    found: tuple[list, list, list, list] = ([], [], [], [])
+    for key, text, wanted in zip(keys, texts, lengths, strict=True):
+        starts, ends, words = words_of(text)
+        for length in wanted:
+            if length <= len(words):
+                for hashes in seeds(words, length):
+                    at = np.flatnonzero(passes(known, hashes)) if known is not None else np.arange(len(hashes))
+                    found[0].extend([key] * len(at))
+                    found[1].extend(at.tolist())
+                    found[2].append(hashes[at].view(np.int64))
+                    found[3].extend(b" ".join(text[starts[i] : ends[i + length - 1]].split()) for i in at)
+    hashes = np.concatenate([np.zeros(0, np.int64), *found[2]])
+    columns = [pa.array(found[0], pa.binary()), pa.array(found[1], pa.int32()), pa.array(hashes), pa.array(found[3], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["key", "start", "seed", "words"])
+
+
+WINDOW_SCHEMA = "key binary, start int, seed long, words binary"
+
+
+def passes(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the filter knows; it may know some more than it was given."""
+    slots = hashes >> np.uint64(64 - FILTER_BITS)
+    return (known[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+
+
+def seed_filter(windows: DataFrame) -> np.ndarray:
+    """The filter of all seeds, as 64-bit words."""
+    slot = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
+    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    words = windows.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    table = words.toArrow()
+    known = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
+    known[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    return known
+
 
-        return rest.mapInArrow(each, rest.schema)
+def suspicious(texts: list[str | None], lengths: list[int], known: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """``(row, words)`` for every stretch of a text that consists of windows which the filter lets through."""
+    pieces = [(row, piece) for row, text in enumerate(texts) if text for piece in segments(normalized(text))]
+    at = 0
+    while at < len(pieces):
+        until, size = at, 0
+        while until < len(pieces) and (until == at or size + len(pieces[until][1]) <= RUN):
+            size += len(pieces[until][1]) + 1
+            until += 1
+        data = b" ".join(piece for _, piece in pieces[at:until])
+        limits = np.cumsum([len(piece) + 1 for _, piece in pieces[at:until]])
+        starts, ends, words = words_of(data)
+        owner = np.searchsorted(limits, starts, "right")
+        # +1 where a window opens and -1 after it closes; what lies in one adds up to more than 0.
+        edges = np.zeros(len(words) + 1, dtype=np.int64)
+        for length in lengths:
+            if length <= len(words):
+                whole = owner[: len(words) - length + 1] == owner[length - 1 :]
+                hit = np.zeros(len(whole), dtype=bool)
+                for hashes in seeds(words, length):
+                    hit |= passes(known, hashes)
+                first = np.flatnonzero(hit & whole)
+                np.add.at(edges, first, 1)
+                np.add.at(edges, first + length, -1)
+        inside = np.cumsum(edges[:-1]) > 0
+        # A stretch also ends where the next text begins.
+        fresh = inside & np.concatenate([[True], ~inside[:-1] | (owner[1:] != owner[:-1])])[: len(inside)]
+        last = inside & np.concatenate([~inside[1:] | (owner[1:] != owner[:-1]), [True]])[: len(inside)]
+        for a, b in zip(np.flatnonzero(fresh).tolist(), np.flatnonzero(last).tolist(), strict=True):
+            yield pieces[at + owner[a]][0], b" ".join(data[starts[a] : ends[b]].split())
+        at = until
 
-    return reduce(keep, _item_blocks(benchmark, block_rows), docs)
+
+def _address(text: Column) -> Column:
+    """Content address of a text."""
+    return F.unhex(F.md5(text.cast("binary")))
+
+
+def text_passages(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Passages in ``texts(text)``: ``address`` of the text, ``item_id``, ``matched_tokens`` and ``item_tokens``."""
+
+    def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [b" ".join(normalized(t).split()) for t in batch.column("text").to_pylist()]
+            columns = [pa.array([hashlib.md5(w).digest() for w in words], pa.binary()), pa.array(words, pa.binary())]
+            columns.append(pa.array([w.count(b" ") + bool(w) for w in words], pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("item_id"), *columns], ["item_id", "item", "words", "item_tokens"])
+
+    schema = "item_id long, item binary, words binary, item_tokens long"
+    wanted = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
+    items = materialize(wanted.mapInArrow(normalize, schema).where(F.col("item_tokens") >= SHORTEST).distinct())
+    # At most one length per number of words up to a whole window.
+    window = F.least("item_tokens", F.lit(WINDOW))
+    lengths = sorted(r.length for r in items.select(window.alias("length")).distinct().collect())
+
+    def item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, sizes = batch.column("words").to_pylist(), batch.column("item_tokens").to_pylist()
+            yield window_rows(batch.column("item").to_pylist(), words, [[min(n, WINDOW)] for n in sizes], None)
+
+    windows = materialize(items.dropDuplicates(["item"]).mapInArrow(item_windows, WINDOW_SCHEMA))
+    known = seed_filter(windows)
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(suspicious(batch.column("text").to_pylist(), lengths, known))
+            addresses = batch.column("address").take(pa.array([row for row, _ in found], pa.int64()))
+            yield pa.RecordBatch.from_arrays([addresses, pa.array([w for _, w in found], pa.binary())], ["address", "words"])
+
+    def stretch_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("words").to_pylist()
+            yield window_rows([hashlib.md5(w).digest() for w in words], words, [lengths] * len(words), known)
+
+    stretch = F.unhex(F.md5("words")).alias("stretch")
+    found = materialize(texts.select(_address(F.col("text")).alias("address"), "text").mapInArrow(stretches, "address binary, words binary").distinct())
+    ours = found.select("words").distinct().mapInArrow(stretch_windows, WINDOW_SCHEMA)
+    hits = ours.select(F.col("key").alias("stretch"), "seed", F.col("words").alias("own")).join(windows, "seed")
+    one, other = (F.split(F.col(c).cast("string"), " ") for c in ("own", "words"))
+    same = F.zip_with(one, other, lambda a, b: a == b)
+    places = F.filter(F.transform(same, lambda s, i: F.when(s, F.col("start") + i)), lambda place: place.isNotNull())
+    allowed = F.when(F.size(one) >= WINDOW, 2).when(F.size(one) >= ONE_MISMATCH_FROM, 1).otherwise(0)
+    hits = hits.where((F.size(one) == F.size(other)) & (F.size(places) >= F.size(one) - allowed))
+    union = lambda column: F.array_distinct(F.flatten(F.collect_set(column)))
+    verified = hits.groupBy("stretch", F.col("key").alias("item")).agg(union(places).alias("places"))
+    per_text = found.select("address", stretch).join(verified, "stretch").groupBy("address", "item")
+    matched = per_text.agg(F.size(union("places")).cast("long").alias("matched_tokens"))
+    return matched.join(items.select("item_id", "item", "item_tokens"), "item").drop("item")
+
+
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, one row per document row and item.
+
+    A passage is a run of 12 words of which at most 2 differ from the item's
+    (substitutions). An item of 5 to 11 words must occur whole, with one
+    differing word from 8 words on; a shorter one is no passage. Case and ASCII
+    punctuation don't count. Returns ``doc_id, item_id, matched_tokens,
+    item_tokens``, where ``matched_tokens`` are the item's words found in passages.
+
+    ``docs(doc_id, text)``, ``benchmark(item_id, text)``. Each item is reported
+    under every id it has, repeated document rows and null ids each get their
+    rows, and null and empty texts match nothing. Other columns are ignored.
+    """
+    found = text_passages(docs, benchmark)
+    rows = docs.where("text is not null").select("doc_id", _address(F.col("text")).alias("address"))
+    return rows.join(found, "address").select("doc_id", "item_id", "matched_tokens", "item_tokens")
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds no passage of a benchmark item, with all their columns."""
+    found = text_passages(docs, benchmark).select("address").distinct()
+    return docs.join(found, _address(docs["text"]) == found["address"], "left_anti")

@@ -11,6 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitalspark.llm.batches import text_runs
 from vitalspark.llm.components import connected_components
@@ -48,18 +49,19 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``docs(doc_id, text)`` to ``(doc_id, fingerprint long)``, the 64 bits as a signed number."""
+    """``docs`` with ``fingerprint long``, the 64 bits as a signed number, in the place of ``text``."""
+    others = docs.drop("text").schema
+    names = others.fieldNames()
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for start, end in text_runs(texts):
                 found = np.array([fingerprint(t, shingle) for t in texts[start:end]], dtype=np.uint64)
-                ids = batch.column("doc_id").slice(start, end - start)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+                kept = batch.select(names).slice(start, end - start).columns
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(found.view(np.int64))], [*names, "fingerprint"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(each, f"doc_id {kind}, fingerprint long")
+    return docs.mapInArrow(each, T.StructType([*others.fields, T.StructField("fingerprint", T.LongType())]))
 
 
 def _postings(prints: Column, shared: int) -> Column:
@@ -146,6 +148,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     cost one node. Rows with a null id get their group's smallest id (null if
     it has none), and repeated rows repeated results. Other columns are ignored.
     """
+    return _grouped(docs.select("doc_id", "text"), shingle, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``docs`` with ``fingerprint``, ``component`` (a fingerprint that names the group) and ``component_id`` for ``text``."""
     prints = materialize(with_fingerprints(docs, shingle))
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
     groups = connected_components(link_fingerprints(nodes, max_bits))
@@ -153,19 +162,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
         "component", F.coalesce("component", "fingerprint")
     )
     smallest = linked.groupBy("component").agg(F.min("low").alias("component_id"))
-    named = linked.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    return prints.join(linked.join(smallest, "component").drop("low"), "fingerprint")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """One row of each group of ``near_duplicates``, the one with the smallest id, with all its columns.
 
-    Repeated rows of one id count as copies. Rows without an id cannot be told
-    apart, so they all stay.
+    If an id repeats with quite different texts, these are in different groups
+    and each stays; repeated rows of one id and text count as copies. Rows
+    without an id cannot be told apart, so they all stay.
     """
-    groups = near_duplicates(docs, shingle, max_bits)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    address = F.coalesce(F.unhex(F.md5(docs["text"].cast("binary"))), F.lit(b""))
+    grouped = _grouped(docs.where("doc_id is not null").select("doc_id", "text", address.alias("address")), shingle, max_bits)
+    first = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "address")).alias("first")).select("first.*")
+    first = first.groupBy("doc_id").agg(F.collect_set("address").alias("addresses"))
+    chosen = (docs["doc_id"] == first["doc_id"]) & F.array_contains(first["addresses"], address)
+    kept = docs.join(first, chosen, "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.unionByName(docs.where("doc_id is null"))
