@@ -5,14 +5,17 @@ Insults and their disguised spellings are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
+import time
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from vitalspark.llm import queries
-from vitalspark.llm.deobfuscation import LetterModel, Restorer
+from vitalspark.llm.deobfuscation import LetterModel, Restorer, lattice_of
 from vitalspark.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 
 WORDS = "the a river house green walks over under sunny garden letter window music table paper quiet".split()
@@ -45,6 +48,32 @@ def test_disguised_words_are_restored(trained):
     assert "idiot" in restorer.of("you i d i o t there") and "stupid" in restorer.of("a s t u p i d thing")
 
 
+def test_the_decoded_string_is_the_likeliest_of_all_paths():
+    rng = random.Random(5)
+    counts = np.array([rng.choice([0, 1, 50]) for _ in range(27**3)])
+    model = LetterModel(counts)
+
+    def likelihood(path) -> float:
+        total, x, y = 0.0, 0, 0
+        for letters, cost in [*path, (" ", 0.0)]:
+            total += cost
+            for letter in letters:
+                z = ord(letter) - 96 if "a" <= letter <= "z" else 0
+                total, x, y = total + model.log[x][y][z], y, z
+        return total
+
+    for _ in range(50):
+        lattice = [[(c, rng.uniform(-3, 0)) for c in rng.sample(["a", "b", "c", "dd", "e-"], 3)] for _ in range(5)]
+        best = max(itertools.product(*lattice), key=likelihood)
+        assert model.decode(lattice) == "".join(letters for letters, _ in best)
+
+
+def test_a_long_word_is_decoded_in_time_in_proportion(trained):
+    started = time.monotonic()
+    word = trained[1].letters.decode(lattice_of("1d10t" * 100_000))
+    assert word == "idiot" * 100_000 and time.monotonic() - started < 30
+
+
 def test_scores_see_through_disguises_and_leave_clean_texts(spark, trained):
     docs, model = trained
     texts = {1: "the river 1d10t walks", 2: "green s t u p i d house", 3: "wooorthless paper", 4: "the river walks", 5: None, 6: "", 7: "WORTHLESS!!!"}

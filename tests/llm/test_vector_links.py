@@ -76,12 +76,32 @@ def test_a_large_group_of_near_vectors_keeps_its_links(spark):
     assert {r.component_id for r in found if r.vec_id < 2_000} == {0}
 
 
+def test_vectors_that_point_in_much_the_same_direction(spark):
+    """Vectors made up for the test with an average mutual cosine of 0.85; a third of them have a near partner."""
+    rng = np.random.default_rng(8)
+    rows = math.sqrt(0.85) * np.eye(1, 768) + math.sqrt(0.15 / 768) * rng.normal(size=(2_000, 768))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows = np.concatenate([rows, [perturbed(rng, v, rng.uniform(0.95, 0.99)) for v in rows[:700]]])
+    links = (rows @ rows.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_vectors(table).collect()}
+    assert all(found[i] <= n for i, n in enumerate(links)) and sum(found.values()) >= 0.9 * links.sum()
+    pivots, mean = vector_links.choose_pivots(rows[:2_000], 0.9, 64)
+    near = np.sort(vector_links.nearest_pivots(vector_links.from_mean(rows, mean), pivots), axis=1)
+    lists = np.zeros((len(pivots), len(pivots)), dtype=int)
+    for a in range(6):
+        for b in range(a + 1, 6):
+            np.add.at(lists, (near[:, a], near[:, b]), 1)
+    assert (lists**2).sum() < 0.2 * len(rows) ** 2  # comparisons against those of all pairs
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0], "a"), (2, [2.0, 0.0], None), (3, None, "a"), (4, [0.0, 0.0], "a"), (5, [nan, 1.0], "a")]
-    rows += [(6, [inf, 1.0], "a"), (7, [None, 1.0], "a"), (8, [1.0], "a"), (None, [1.0, 0.0], "a"), (9, [], "a")]
+    rows += [(6, [inf, 1.0], "a"), (7, [None, 1.0], "a"), (8, [1.0], "a"), (10, [3.0], "a"), (None, [1.0, 0.0], "a"), (9, [], "a")]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, node string")
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(table).collect()}
     assert found.pop(1) == (1, 1, True) and found.pop(2) == (1, 1, False)
-    assert found == {i: (0, i, True) for i in (3, 4, 5, 6, 7, 8, 9, None)}
+    assert found.pop(8) == (1, 8, True) and found.pop(10) == (1, 8, False)
+    assert found == {i: (0, i, True) for i in (3, 4, 5, 6, 7, 9, None)}
     assert near_vectors(table.limit(0)).count() == 0

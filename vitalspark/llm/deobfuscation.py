@@ -70,10 +70,11 @@ class LetterModel:
 
     def decode(self, lattice: list[list[tuple[str, float]]]) -> str:
         """The likeliest string through a lattice of alternatives, each with its channel log probability."""
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+        # The last two symbols of each path, its score, and its last letters with those before them.
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for column in [*lattice, [(" ", 0.0)]]:
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in paths.items():
+            reached: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (score, before) in paths.items():
                 for letters, cost in column:
                     x, y, total = a, b, score + cost
                     for letter in letters:
@@ -81,9 +82,14 @@ class LetterModel:
                         total += self.log[x][y][z]
                         x, y = y, z
                     if (x, y) not in reached or total > reached[x, y][0]:
-                        reached[x, y] = (total, text + letters)
+                        reached[x, y] = (total, (before, letters))
             paths = reached
-        return max(paths.values())[1].strip()
+        _, link = max(paths.values(), key=lambda path: path[0])
+        letters = []
+        while link:
+            link, last = link
+            letters.append(last)
+        return "".join(reversed(letters)).strip()
 
 
 def lattice_of(token: str) -> list[list[tuple[str, float]]]:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 CONTEXT_BEFORE = 40
 CONTEXT_AFTER = 20
 CONTEXT_STEP = 0.3
+# Spans that are gathered in one array before arrays are joined.
+BLOCK = 256
 BYTE_VALUE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])?"
 
 
@@ -146,29 +148,54 @@ def _span(kind: Kind, start: Column, end: Column, before: Column, after: Column)
     )
 
 
-def _located(text: Column, kind: Kind, found: Column, between: Column) -> Column:
-    """Matches with their place: what lies between them adds up to their starts, in code points."""
-    steps = F.arrays_zip(found.alias("found"), F.slice(between, F.lit(1), F.size(found)).alias("before"))
-    start = F.struct(
-        F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,number:int>>").alias("spans")
-    )
+SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
-    def place(so_far: Column, step: Column) -> Column:
-        begin = so_far["at"] + F.length(step["before"])
-        end = begin + F.length(step["found"])
-        span = F.struct(begin.alias("start"), end.alias("end"), F.size(so_far["spans"]).alias("number"))
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
 
-    placed = F.aggregate(steps, start, place)["spans"]
-    confirmed = F.filter(placed, lambda s: kind.confirmed(found[s["number"]]))
+def _let(value: Column, then: Callable[[Column], Column], kind: str) -> Column:
+    """``then(value)``, with ``value`` worked out once however often it is used."""
+    return F.aggregate(F.array(value), F.lit(None).cast(kind), lambda _, v: then(v))
 
-    def finish(s: Column) -> Column:
-        return _span(kind, s["start"], s["end"], between[s["number"]], between[s["number"] + 1])
 
-    return F.transform(confirmed, finish)
+def _gather(steps: Column, state: str, start: Column, step: Callable[[Column, Column], Column], spans: str) -> Column:
+    """Go through ``steps`` with a running state and gather spans, in time proportional to their number.
 
+    ``step(state, item)`` returns ``struct(state, spans)`` with the spans to add.
+    Adding to an array copies it, so spans are gathered in blocks that are joined at the end.
+    """
+    both = lambda kind: f"struct<state:{state},spans:{kind}>"
+    none = lambda kind: F.array().cast(kind)
+    pack = lambda state, spans, kind: F.struct(state.alias("state"), spans.alias("spans")).cast(both(kind))
 
-SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
+    def add(so_far: Column, item: Column) -> Column:
+        grown = lambda new: pack(new["state"], F.concat(so_far["spans"], new["spans"]), spans)
+        return _let(step(so_far["state"], item), grown, both(spans))
+
+    def gathered(steps: Column) -> Column:
+        def block(so_far: Column, first: Column) -> Column:
+            part = F.aggregate(F.slice(steps, first, F.lit(BLOCK)), pack(so_far["state"], none(spans), spans), add)
+            grown = lambda new: pack(new["state"], F.concat(so_far["spans"], F.array(new["spans"])), f"array<{spans}>")
+            return _let(part, grown, both(f"array<{spans}>"))
+
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(steps), F.lit(1)), F.lit(BLOCK))
+        return F.flatten(F.aggregate(firsts, pack(start, none(f"array<{spans}>"), f"array<{spans}>"), block)["spans"])
+
+    return _let(steps, gathered, spans)
+
+
+def _located(kind: Kind, found: Column, between: Column) -> Column:
+    """Spans of the confirmed matches: what lies between matches adds up to their starts, in code points."""
+    steps = F.arrays_zip(
+        found.alias("found"), F.slice(between, F.lit(1), F.size(found)).alias("before"), F.slice(between, F.lit(2), F.size(found)).alias("after")
+    )
+
+    def place(at: Column, step: Column) -> Column:
+        begin = at + F.length(step["before"])
+        end = begin + F.length(step["found"])
+        span = F.array(_span(kind, begin, end, step["before"], step["after"])).cast(SPANS)
+        counts = F.when(kind.confirmed(step["found"]), span).otherwise(F.array().cast(SPANS))
+        return F.struct(end.alias("state"), counts.alias("spans"))
+
+    return _gather(steps, "int", F.lit(0), place, SPANS)
 
 
 def _located_ahead(kind: Kind, found: Column, between: Column) -> Column:
@@ -179,7 +206,6 @@ def _located_ahead(kind: Kind, found: Column, between: Column) -> Column:
             s["found"].alias("ahead"), s["before"].alias("before"), kind.confirmed(s["found"]).alias("own")
         ),
     )
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("free"), F.array().cast(SPANS).alias("spans"))
 
     def place(so_far: Column, step: Column) -> Column:
         begin = so_far["at"] + F.length(step["before"])
@@ -188,13 +214,10 @@ def _located_ahead(kind: Kind, found: Column, between: Column) -> Column:
         before = F.right(step["before"], begin - so_far["free"])
         after = F.substring(step["ahead"], F.length(step["own"]) + 1, F.lit(CONTEXT_AFTER))
         span = F.array(_span(kind, begin, end, before, after)).cast(SPANS)
-        return F.struct(
-            (begin + kind.head).alias("at"),
-            F.when(counts, end).otherwise(so_far["free"]).alias("free"),
-            F.when(counts, F.concat(so_far["spans"], span)).otherwise(so_far["spans"]).alias("spans"),
-        )
+        state = F.struct((begin + kind.head).alias("at"), F.when(counts, end).otherwise(so_far["free"]).alias("free"))
+        return F.struct(state.alias("state"), F.when(counts, span).otherwise(F.array().cast(SPANS)).alias("spans"))
 
-    return F.aggregate(steps, start, place)["spans"]
+    return _gather(steps, "struct<at:int,free:int>", F.struct(F.lit(0).alias("at"), F.lit(0).alias("free")), place, SPANS)
 
 
 def with_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
@@ -225,46 +248,59 @@ def with_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans"
             F.size(k.name) > 0,
             _located_ahead(k, F.col(k.name), F.col(f"between_{k.name}"))
             if k.head
-            else _located(whole, k, F.col(k.name), F.col(f"between_{k.name}")),
+            else _located(k, F.col(k.name), F.col(f"between_{k.name}")),
         ).otherwise(F.array().cast(SPANS))
         for k in KINDS
     ]
     return cut.select("row", F.concat(*located).alias("found")).select("row.*", F.col("found").alias(spans))
 
 
+CUTS = "array<struct<start:int,end:int,kind:string>>"
+
+
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace every piece of personal data in a text by its kind in brackets, as in ``[email]``.
 
     Overlapping spans become one, named after the first. Null texts stay null;
-    all other columns and all rows are kept.
+    all other columns and all rows are kept, whatever their names.
     """
-    spans = "_personal_data"
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{text}`").alias("text"))
     names = ("start", "end", "kind")
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(*(s[n].alias(n) for n in names))))
-    start = F.array().cast("array<struct<start:int,end:int,kind:string>>")
-
-    def merge(so_far: Column, s: Column) -> Column:
-        last = F.element_at(so_far, -1)
-        joined = F.struct(
-            last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), last["kind"].alias("kind")
-        )
-        overlaps = (F.size(so_far) > 0) & (F.try_element_at(so_far, F.lit(-1))["end"] > s["start"])
-        return F.when(
-            overlaps, F.concat(F.slice(so_far, F.lit(1), F.size(so_far) - 1), F.array(joined))
-        ).otherwise(F.concat(so_far, F.array(s)))
-
-    cut = F.col("_cut")
-
-    def shown(s: Column, i: Column) -> Column:
-        done = F.when(i > 0, cut[i - 1]["end"]).otherwise(0)
-        return F.concat(F.substring(text, done + 1, s["start"] - done), F.lit("["), s["kind"], F.lit("]"))
-
-    parts = F.transform(cut, shown)
-    rest = F.substring(text, F.element_at(cut, -1)["end"] + 1, F.length(text))
-    clean = F.when(F.size(cut) > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(F.col(text))
-    return (
-        with_personal_data(docs, text, spans)
-        .withColumn("_cut", F.aggregate(by_start, start, merge))
-        .withColumn(text, clean)
-        .drop(spans, "_cut")
-    )
+    by_start = F.array_sort(F.transform("spans", lambda s: F.struct(*(s[n].alias(n) for n in names))))
+    # A last span at the end of all texts closes the one before it.
+    closed = F.concat(by_start.cast(CUTS), F.array(F.struct(F.lit(2**31 - 1), F.lit(2**31 - 1), F.lit(""))).cast(CUTS))
+
+    def merge(open_span: Column, s: Column) -> Column:
+        overlaps = F.coalesce(open_span["end"] > s["start"], F.lit(False))
+        joined = F.struct(open_span["start"], F.greatest(open_span["end"], s["end"]), open_span["kind"]).cast(span)
+        done = F.when(overlaps | open_span.isNull(), F.array().cast(CUTS)).otherwise(F.array(open_span).cast(CUTS))
+        return F.struct(F.when(overlaps, joined).otherwise(s).alias("state"), done.alias("spans"))
+
+    span = "struct<start:int,end:int,kind:string>"
+    cuts = _gather(closed, span, F.lit(None).cast(span), merge, CUTS)
+    # Places are found by counting from the start of a string, so long texts are first cut at every BLOCK-th span.
+    cut = F.col("cuts")
+    begins = lambda i: F.when(i > 1, F.get(cut, i - 2)["end"]).otherwise(0)
+
+    def block(first: Column) -> Column:
+        def shown(own: Column) -> Column:
+            begin = begins(first)
+            part = F.substring("text", begin + 1, F.element_at(own, -1)["end"] - begin)
+
+            def each(piece: Column) -> Column:
+                def one(s: Column, i: Column) -> Column:
+                    done = F.when(i > 0, F.get(own, i - 1)["end"]).otherwise(begin)
+                    return F.concat(F.substring(piece, done - begin + 1, s["start"] - done), F.lit("["), s["kind"], F.lit("]"))
+
+                return F.array_join(F.transform(own, one), "")
+
+            return _let(part, each, "string")
+
+        return _let(F.slice(cut, first, F.lit(BLOCK)), shown, "string")
+
+    blocks = F.transform(F.sequence(F.lit(1), F.size(cut), F.lit(BLOCK)), block)
+    rest = F.substring("text", F.element_at(cut, -1)["end"] + 1, F.length("text"))
+    clean = F.when(F.size(cut) > 0, F.concat(F.array_join(blocks, ""), rest)).otherwise(F.col("text"))
+    found = with_personal_data(packed, "text", "spans").select("row", "text", cuts.alias("cuts"))
+    kept = [clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
+    return found.select(*kept)

@@ -53,7 +53,7 @@ RULES = (
     Rule("access", 1, r"AKIA[A-Z0-9]+", 20, _has("AKIA")),
     Rule("hex", 1, r"[0-9a-f]{24,}", 24, _has_hex_run),
     Rule("github", 1, r"gh[oprsu]_[A-Za-z0-9]+", 40, _has("gho_", "ghp_", "ghr_", "ghs_", "ghu_")),
-    Rule("jwt", 1, r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40, _has("eyJ")),
+    Rule("jwt", 2, r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++", 40, _has("eyJ")),
     Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 1, _has("PRIVATE KEY-----")),
 )
 

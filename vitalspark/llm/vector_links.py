@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -43,6 +44,30 @@ def spread_out(candidates: np.ndarray, most: float, wanted: int) -> np.ndarray:
     return candidates[chosen]
 
 
+def choose_pivots(drawn: np.ndarray, least: float, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pivots from drawn unit vectors, and the mean that all vectors are compared from.
+
+    Members of one group should find the same pivots nearest, so pivots lie at
+    least twice the squared distance of a link apart. Some models give vectors
+    that all point in much the same direction; then few lie so far apart, and
+    the distance is halved until there are enough. Seen from their mean, such
+    vectors point in all directions, and no pivot is near to all of them.
+    """
+    apart = 4 * (1 - least)
+    chosen = spread_out(drawn, 1 - apart / 2, wanted)
+    while len(chosen) < min(FEWEST_PIVOTS, len(drawn)) and apart > 1e-6:
+        apart /= 2
+        chosen = spread_out(drawn, 1 - apart / 2, wanted)
+    mean = drawn.mean(axis=0) if len(drawn) else np.zeros(drawn.shape[1])
+    return from_mean(chosen, mean), mean
+
+
+def from_mean(vectors: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """Directions of unit vectors as seen from ``mean``."""
+    moved = vectors - mean
+    return moved / np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1e-12)
+
+
 def forest(linked: np.ndarray) -> list[tuple[int, int]]:
     """Edges that connect what a symmetric boolean matrix connects, each vertex to where it was reached from."""
     edges = []
@@ -92,28 +117,32 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, pivots: int | None = No
     double precision. Lists of any length are worked off in blocks.
 
     Equal vectors are indexed once and counted as often as they occur. Rows
-    with a null id, or whose vector is null, zero, of another length than most
-    or not all finite, link with nothing. Other columns are ignored.
+    with a null id, or whose vector is null, zero or not all finite, link with
+    nothing. Vectors of each length are linked among themselves. Other columns are ignored.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>"))
-    lengths = rows.where("size(embedding) > 0").groupBy(F.size("embedding").alias("n")).count()
-    common = lengths.orderBy(F.desc("count"), "n").first()
     finite = F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     ) & F.exists("embedding", lambda x: x != 0)
-    usable = F.coalesce(
-        F.col("vec_id").isNotNull() & (F.size("embedding") == (common.n if common else 0)) & finite, F.lit(False)
-    )
+    usable = F.coalesce(F.col("vec_id").isNotNull() & finite, F.lit(False))
     valid = rows.where(usable)
+    lengths = [r.length for r in valid.select(F.size("embedding").alias("length")).distinct().orderBy("length").collect()]
+    unlinked = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    linked = [_links_of_length(valid.where(F.size("embedding") == n), n, least, pivots) for n in lengths]
+    both = reduce(DataFrame.unionByName, linked, unlinked)
+    return both.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def _links_of_length(valid: DataFrame, length: int, least: float, pivots: int | None) -> DataFrame:
+    """``vec_id, n_links, component_id`` of usable vectors of one length."""
     nodes = materialize(valid.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     count = nodes.count()
     wanted = pivots or min(MOST_PIVOTS, max(FEWEST_PIVOTS, math.isqrt(count)))
     drawn = nodes.orderBy(F.xxhash64("node"), "node").limit(max(wanted, MOST_PIVOTS)).select("embedding").collect()
-    references = np.array([r.embedding for r in drawn], dtype=np.float64).reshape(len(drawn), common.n if common else 1)
+    references = np.array([r.embedding for r in drawn], dtype=np.float64).reshape(len(drawn), length)
     references /= np.maximum(np.abs(references).max(axis=1, keepdims=True, initial=0), 1e-300)
     references /= np.linalg.norm(references, axis=1, keepdims=True)
-    # At least twice the squared distance of a link apart.
-    references = spread_out(references, 2 * least - 1, wanted)
+    references, mean = choose_pivots(references, least, wanted)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -121,7 +150,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, pivots: int | None = No
                 x = np.stack(batch["embedding"].to_numpy())
                 x = x / np.abs(x).max(axis=1, keepdims=True)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
-                near = np.sort(nearest_pivots(x, references), axis=1).astype(np.int32)
+                near = np.sort(nearest_pivots(from_mean(x, mean), references), axis=1).astype(np.int32)
                 yield batch[["node", "copies"]].assign(vector=list(x), near=list(near))
 
     described = materialize(
@@ -180,7 +209,4 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, pivots: int | None = No
             F.coalesce("component", "node").alias("component_id"),
         )
     )
-    linked = valid.join(named, "embedding").select("vec_id", "n_links", "component_id")
-    unlinked = F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
-    both = linked.unionByName(rows.where(~usable).select("vec_id", *unlinked))
-    return both.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+    return valid.join(named, "embedding").select("vec_id", "n_links", "component_id")
