@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from vitalspark.llm.batches import text_runs
 from vitalspark.llm.components import connected_components
+from vitalspark.operators.ordered import shuffle_partitions
 from vitalspark.session import materialize
 
 SEED = 42
@@ -129,6 +130,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
 
     return (
         prints.select("fingerprint")
+        .repartition(shuffle_partitions(prints), "fingerprint")  # each row becomes many postings
         .distinct()
         .select("fingerprint", F.explode(_postings(F.col("fingerprint"), BYTES - max_bits)).alias("posting"))
         .groupBy("posting")
