@@ -130,8 +130,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
 
     return (
         prints.select("fingerprint")
-        .repartition(shuffle_partitions(prints), "fingerprint")  # each row becomes many postings
         .distinct()
+        .repartition(shuffle_partitions(prints), F.xxhash64("fingerprint"))  # each row becomes many postings
         .select("fingerprint", F.explode(_postings(F.col("fingerprint"), BYTES - max_bits)).alias("posting"))
         .groupBy("posting")
         .agg(F.collect_list("fingerprint").alias("members"))
