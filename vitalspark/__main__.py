@@ -13,14 +13,15 @@ import argparse
 import inspect
 import sys
 
-from vitalspark.plans import jobs
+from vitalspark.plans import jobs, upkeep
 
 
 def available_jobs() -> dict:
     return {
         name: fn
-        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_")
+        for module in (jobs, upkeep)
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
+        if fn.__module__ == module.__name__ and not name.startswith("_")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
     }
 

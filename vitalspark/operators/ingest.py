@@ -52,18 +52,27 @@ def cases_with_tracks(readings: DataFrame, tracks: Sequence[str] = RAW_NAMES) ->
     )
 
 
-def missing_tracks(readings: DataFrame, tracks: Sequence[str] = RAW_NAMES) -> DataFrame:
-    """Every case in the readings with the reason for which it cannot be landed, null if it has all tracks.
+def track_coverage(readings: DataFrame, tracks: Sequence[str] = RAW_NAMES) -> DataFrame:
+    """Every case in the readings with the tracks of which it has no accepted reading.
 
-    Columns: case_id, n_readings (all, also rejected ones), reason.
+    Columns: case_id, n_readings (all, also rejected ones), missing (in the order of ``tracks``).
     """
     valid = (F.col("t_sec") >= 0) & F.col("value").isNotNull() & ~F.isnan("value")
     per_case = readings.groupBy("case_id").agg(
         F.count(F.lit(1)).alias("n_readings"), *[F.count_if(valid & (F.col("track") == t)).alias(t) for t in tracks]
     )
     missing = F.array_compact(F.array(*[F.when(F.col(f"`{t}`") == 0, F.lit(t)) for t in tracks]))
-    reason = F.when(F.size(missing) > 0, F.concat(F.lit("no valid reading of "), F.array_join(missing, ", ")))
-    return per_case.select("case_id", "n_readings", reason.alias("reason"))
+    return per_case.select("case_id", "n_readings", missing.alias("missing"))
+
+
+def missing_tracks(readings: DataFrame, tracks: Sequence[str] = RAW_NAMES) -> DataFrame:
+    """Every case in the readings with the reason for which it cannot be landed, null if it has all tracks.
+
+    Columns: case_id, n_readings (all, also rejected ones), reason.
+    """
+    names = F.concat(F.lit("no valid reading of "), F.array_join("missing", ", "))
+    reason = F.when(F.size("missing") > 0, names)
+    return track_coverage(readings, tracks).select("case_id", "n_readings", reason.alias("reason"))
 
 
 def first_cases(qualifying: DataFrame, n: int | None = 50) -> DataFrame:

@@ -631,3 +631,61 @@ spans AS (
   FROM times t JOIN cases c USING (department) GROUP BY t.department, t.time_sec
 )
 SELECT *, product(1 - n_events / n_at_risk) OVER (PARTITION BY department ORDER BY time_sec) AS survival FROM counted"""
+
+PATIENT_ERASURE_SQL = """
+WITH patients AS (
+  SELECT subjectid FROM clinical_cases WHERE subjectid IS NOT NULL GROUP BY subjectid HAVING count(DISTINCT caseid) > 1
+),
+erased AS (SELECT DISTINCT caseid FROM clinical_cases WHERE subjectid IN (SELECT subjectid FROM patients)),
+stored AS (
+  """ + "\n  UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {case} AS case_id FROM {table}"
+    for table, case in (
+        ("clinical_cases", "caseid"),
+        ("vital_readings", "case_id"),
+        ("live_readings", "case_id"),
+        ("vital_signals", "case_id"),
+        ("load_registry", "case_id"),
+        ("anomaly_log", "case_id"),
+    )
+) + """
+)
+SELECT table_name, count(*) AS rows_before, count(caseid) AS rows_removed, count(*) - count(caseid) AS rows_kept,
+  count(DISTINCT caseid) AS cases_removed
+FROM stored LEFT JOIN erased ON caseid = case_id GROUP BY table_name"""
+
+_EQUAL_VALUES = " AND ".join(
+    f"(f.{c} IS NOT DISTINCT FROM s.{c} OR coalesce(abs(f.{c} - s.{c}) <= 1e-9 * greatest(abs(f.{c}), abs(s.{c})), false))"
+    for c in _COLS
+)
+RELOAD_CHANGED_CASES_SQL = "WITH " + _SILVER + f""",
+fresh AS (
+  SELECT case_id, TIMESTAMP '2020-01-01 00:00:00' + to_microseconds(CAST(t_sec * 1000000 AS BIGINT)) AS ts,
+    hr, spo2, sbp, dbp, mbp
+  FROM silver WHERE coalesce(hr, spo2, sbp, dbp, mbp) IS NOT NULL
+),
+stored AS (
+  SELECT DISTINCT case_id, ts, hr, spo2, sbp, dbp, mbp FROM vital_signals
+  WHERE case_id IN (SELECT case_id FROM load_registry)
+),
+f AS (
+  SELECT f.case_id, EXISTS (SELECT 1 FROM stored s WHERE s.case_id = f.case_id AND s.ts = f.ts AND {_EQUAL_VALUES}) AS same,
+    EXISTS (SELECT 1 FROM stored s WHERE s.case_id = f.case_id AND s.ts = f.ts) AS known
+  FROM fresh f
+),
+s AS (
+  SELECT s.case_id, EXISTS (SELECT 1 FROM fresh f WHERE s.case_id = f.case_id AND s.ts = f.ts AND {_EQUAL_VALUES}) AS same,
+    EXISTS (SELECT 1 FROM fresh f WHERE s.case_id = f.case_id AND s.ts = f.ts) AS known
+  FROM stored s
+),
+fc AS (
+  SELECT case_id, count(*) AS n_fresh, count(*) FILTER (WHERE same) AS n_same,
+    count(*) FILTER (WHERE known AND NOT same) AS n_changed, count(*) FILTER (WHERE NOT known) AS n_new
+  FROM f GROUP BY case_id
+),
+sc AS (
+  SELECT case_id, count(*) AS n_stored, count(*) FILTER (WHERE NOT known) AS n_gone, count(*) FILTER (WHERE NOT same) AS n_other
+  FROM s GROUP BY case_id
+)
+SELECT case_id, n_fresh, n_stored, n_same, n_changed, n_new, n_gone, n_same < n_fresh OR n_other > 0 AS reload
+FROM fc JOIN sc USING (case_id)"""
