@@ -8,11 +8,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vitalspark.llm import queries
-from vitalspark.llm.context_tree import DEPTH, SharedNodes, Subtrees, grams
-from vitalspark.llm.language_model import score_texts
+from vitalspark.llm.context_tree import DEPTH, SPLIT_DEPTH, SharedNodes, Subtrees, grams
+from vitalspark.llm.language_model import _regroup, pack, pack_keys, score_texts, split_pairs, unpack_keys
 
 TRAINING = [b"the cat sat on the mat.", b"the cat and the hat", b"", "café the".encode(), b"the cat sat on the mat."]
 ROWS = [*((t.decode(), True) for t in TRAINING), ("The CAT sat on zebras", False), (None, None), ("", False)]
@@ -69,7 +70,7 @@ class PlainTree:
 def test_scores_equal_a_plain_context_tree(spark):
     tree = PlainTree(TRAINING)
     docs = spark.createDataFrame([(i, t, x, 0.0) for i, (t, x) in enumerate(ROWS)], "doc_id long, text string, training boolean, score double")
-    for block_bytes in (10_000, 20):
+    for block_bytes in (10_000, 20, 2):
         found = {r.doc_id: r for r in score_texts(docs, block_bytes).collect()}
         assert len(found) == len(ROWS)
         for i, (text, _) in enumerate(ROWS):
@@ -79,14 +80,55 @@ def test_scores_equal_a_plain_context_tree(spark):
     assert untrained.score == pytest.approx(8 * (len("The CAT sat on zebras".encode()) + 1) * math.log10(0.5))
 
 
+NO_NODES = np.zeros((4, 0))
+
+
+def _top_nodes(tree: Subtrees) -> np.ndarray:
+    nodes, sums = tree.shared_nodes()
+    return np.array([nodes, *sums])
+
+
+def test_grams_dealt_by_their_last_three_context_bytes_score_the_same():
+    codes, n = np.unique(grams(TRAINING)[0], return_counts=True)
+    whole = Subtrees(codes, n)
+    expected = whole.log_probabilities(codes, SharedNodes(_top_nodes(whole), NO_NODES))
+    # Grams after "th" and "e " are split by the byte before, as if there were too many for one task.
+    pairs = (codes >> np.uint64(8)) & np.uint64(0xFFFF)
+    split = np.isin(pairs, [int.from_bytes(b"th", "big"), int.from_bytes(b"e ", "big")])
+    third = (codes >> np.uint64(24)) & np.uint64(0xFF)
+    parts = [split & (third == b) for b in np.unique(third[split])]
+    assert len(parts) > 2
+    rest = Subtrees(codes[~split], n[~split])
+    trees = [Subtrees(codes[p], n[p], SPLIT_DEPTH) for p in parts]
+    nodes = np.concatenate([_top_nodes(t) for t in trees], axis=1)
+    numbers, place = np.unique(nodes[0], return_inverse=True)
+    shared = SharedNodes(_top_nodes(rest), np.array([numbers, *(np.bincount(place, weights=v) for v in nodes[1:])]))
+    assert rest.log_probabilities(codes[~split], shared) == pytest.approx(expected[~split])
+    for part, tree in zip(parts, trees, strict=True):
+        assert tree.log_probabilities(codes[part], shared) == pytest.approx(expected[part])
+
+
+def test_a_dominant_pair_of_bytes_is_split(spark):
+    # One pair precedes most grams, with many different bytes before it.
+    text = "".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}ing{chr(97 + i % 7)}" for i in range(26 * 26))
+    keys = np.unique(grams([text.encode()])[0])
+    split = split_pairs(spark.createDataFrame([(pack_keys(keys),)], "keys binary"), 8)
+    assert int.from_bytes(b"ng", "big") in split.tolist()
+    rows = pa.record_batch({"keys": [pack_keys(keys)], "counts": [pack(np.ones(len(keys), np.int64))]})
+    dealt = [(t, unpack_keys(k)) for b in _regroup(8, split)([rows]) for t, k in zip(b["tree"].to_pylist(), b["keys"].to_pylist(), strict=True)]
+    assert np.array_equal(np.sort(np.concatenate([k for _, k in dealt])), keys)
+    ending = {t for t, k in dealt if ((k >> np.uint64(8)) & np.uint64(0xFFFF) == int.from_bytes(b"in", "big")).any()}
+    assert len(ending) > 2
+
+
 def test_probabilities_of_all_next_bytes_add_up_to_one():
     codes, n = np.unique(grams(TRAINING)[0], return_counts=True)
     tree = Subtrees(codes, n)
-    nodes, sums = tree.shared_nodes()
+    shared = SharedNodes(_top_nodes(tree), NO_NODES)
     contexts = [b"e cat", b"xxcat", b"\xff\xff\xff\xff\xff", b"zzzzz"]
     for context in contexts:
         every = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], dtype=np.uint64)
-        assert np.exp(tree.log_probabilities(every, SharedNodes(nodes, *sums))).sum() == pytest.approx(1)
+        assert np.exp(tree.log_probabilities(every, shared)).sum() == pytest.approx(1)
 
 
 def test_word_columns_equal_plain_counts_and_held_out_texts_compress(spark, data_root):

@@ -12,7 +12,9 @@ import numpy as np
 
 DEPTH = 5
 # Nodes up to this depth are shared by all partitions of the grams and combined apart: at most 256 x 255 of them.
+# Where grams with the same last two context bytes are too many for one partition, their nodes of depth 2 are, too.
 SHARED_DEPTH = 1
+SPLIT_DEPTH = 2
 EDGE = b"\xff"  # never part of UTF-8: stands before and after a text
 HALF = float(np.log(0.5))
 
@@ -56,9 +58,10 @@ def _last_bits(keys: np.ndarray, bits: int) -> np.ndarray:
 
 
 class Subtrees:
-    """The nodes deeper than ``SHARED_DEPTH`` for grams that have all grams with the same last context bytes by them."""
+    """The nodes deeper than ``above`` for grams that have all grams with the same last ``above + 1`` context bytes by them."""
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, above: int = SHARED_DEPTH):
+        self.above = above
         order = np.argsort(codes[counts > 0], kind="stable")
         codes, counts = codes[counts > 0][order], counts[counts > 0][order]
         self.keys: dict[tuple[int, int], np.ndarray] = {}
@@ -66,7 +69,7 @@ class Subtrees:
         self.stop: dict[tuple[int, int], np.ndarray] = {}
         self.top: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         below: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for depth in range(DEPTH, SHARED_DEPTH, -1):
+        for depth in range(DEPTH, above, -1):
             if depth < DEPTH and len(codes):
                 shorter = _last_bits(codes, 8 * (depth + 1))
                 order = np.argsort(shorter, kind="stable")
@@ -89,10 +92,14 @@ class Subtrees:
                     stop = np.exp(own + HALF - weighted)
                 below[k] = keys, weighted
                 self.keys[depth, k], self.one[depth, k], self.stop[depth, k] = keys, next_one(zeros, ones), stop
-                if depth == SHARED_DEPTH + 1:
-                    prefix = _last_bits(keys, k).astype(np.int64)
-                    context = (_last_bits(keys, 8 + k) >> np.uint64(k)).astype(np.int64)
-                    self.top.append((context * 256 + (1 << k) + prefix, zeros, ones, weighted))
+                if depth == above + 1:
+                    self.top.append((self._shared(keys, k), zeros, ones, weighted))
+
+    def _shared(self, keys: np.ndarray, k: int) -> np.ndarray:
+        """Number of the shared node right above each key, whose last ``k`` bits begin the byte to predict."""
+        prefix = _last_bits(keys, k).astype(np.int64)
+        context = (_last_bits(keys, 8 * self.above + k) >> np.uint64(k)).astype(np.int64)
+        return context * 256 + (1 << k) + prefix
 
     def shared_nodes(self) -> tuple[np.ndarray, np.ndarray]:
         """The shared nodes above, numbered ``256 context + decision``: their zeros, ones and children's log sum."""
@@ -109,17 +116,13 @@ class Subtrees:
         """
         total = np.zeros(len(codes))
         for k in range(8):
-            decision = ((_last_bits(codes, 16) >> np.uint64(8)) * np.uint64(256)).astype(np.int64)
-            decision += (1 << k) + (_last_bits(codes, 8) >> np.uint64(8 - k)).astype(np.int64)
-            one = shared.leaf[decision]
-            for depth in range(SHARED_DEPTH + 1, DEPTH + 1):
+            one = shared.if_deepest(self.above, self._shared(codes >> np.uint64(8 - k), k))
+            for depth in range(self.above + 1, DEPTH + 1):
                 keys = self.keys[depth, k]
                 if not len(keys):
                     break
-                if depth == SHARED_DEPTH + 1:
-                    prefix = _last_bits(keys, k).astype(np.int64)
-                    above = (_last_bits(keys, 8 + k) >> np.uint64(k)).astype(np.int64) * 256 + (1 << k) + prefix
-                    sure, open_ = shared.sure[above], shared.open[above]
+                if depth == self.above + 1:
+                    sure, open_ = shared.mixture(self.above, self._shared(keys, k))
                 else:
                     above = np.searchsorted(self.keys[depth - 1, k], _last_bits(keys, 8 * (depth - 1) + k))
                     sure, open_ = next_sure[above], next_open[above]
@@ -135,12 +138,32 @@ class Subtrees:
 
 
 class SharedNodes:
-    """Mixture down to ``SHARED_DEPTH``, by node number: ``sure`` probability of a one from the depths that
-    stopped, ``open`` weight left for deeper ones, and ``leaf``, the probability if no deeper context is known."""
-
-    def __init__(self, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, children: np.ndarray):
-        counts = np.zeros((3, 256, 256))
-        counts[:, nodes // 256, nodes % 256] = zeros, ones, children
+    """Mixture down to the shared nodes, by node number: ``sure`` probability of a one from the depths that
+    stopped, ``open`` weight left for deeper ones, and ``leaf``, the probability if no deeper context is known.
+
+    ``top`` and ``split`` hold number, zeros, ones and children's log sum of the
+    nodes of depth 1 and 2. A pair of context bytes is in one of them only: the
+    nodes of split pairs are added to those above them here.
+    """
+
+    def __init__(self, top: np.ndarray, split: np.ndarray):
+        split = split[:, np.argsort(split[0])]
+        self.split, zeros, ones, children = split[0].astype(np.int64), *split[1:]
+        own = log_kt(zeros, ones)
+        weighted = np.logaddexp(own, children) + HALF
+        stop = np.exp(own + HALF - weighted)
+        above = self.split & 0xFFFF  # the same decision after the last byte alone
+        nodes = np.concatenate([top[0].astype(np.int64), above])
+        values = np.concatenate([top[1:], np.array([zeros, ones, weighted])], axis=1)
+        self.leaf, self.sure, self.open = self._shallow(nodes, values)
+        one, sure, open_ = next_one(zeros, ones), self.sure[above], self.open[above]
+        self.split_leaf = sure + open_ * one
+        self.split_sure, self.split_open = sure + open_ * stop * one, open_ * (1 - stop)
+
+    @staticmethod
+    def _shallow(nodes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``leaf, sure, open`` of all nodes of depth 1, from sums over what lies below them."""
+        counts = np.array([np.bincount(nodes, weights=v, minlength=1 << 16) for v in values]).reshape(3, 256, 256)
         seen = counts[0] + counts[1] > 0
         own = log_kt(counts[0], counts[1])
         weighted = np.where(seen, np.logaddexp(own, counts[2]) + HALF, 0.0)
@@ -151,6 +174,20 @@ class SharedNodes:
         root_one = next_one(*root)
         one = next_one(counts[0], counts[1])
         sure, rest = root_stop * root_one, 1 - root_stop
-        self.leaf = np.where(seen, sure + rest * one, root_one).ravel()
-        self.sure = (sure + rest * stop * one).ravel()
-        self.open = (rest * (1 - stop)).ravel()
+        leaf = np.where(seen, sure + rest * one, root_one)
+        return leaf.ravel(), (sure + rest * stop * one).ravel(), (rest * (1 - stop)).ravel()
+
+    def mixture(self, depth: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``sure`` and ``open`` of known nodes."""
+        if depth == SHARED_DEPTH:
+            return self.sure[nodes], self.open[nodes]
+        at = np.searchsorted(self.split, nodes)
+        return self.split_sure[at], self.split_open[at]
+
+    def if_deepest(self, depth: int, nodes: np.ndarray) -> np.ndarray:
+        """Probability of a one where no context deeper than these nodes is known; they need not be known either."""
+        one = self.leaf[nodes & 0xFFFF]
+        if depth == SHARED_DEPTH or not len(self.split):
+            return one
+        at = np.minimum(np.searchsorted(self.split, nodes), len(self.split) - 1)
+        return np.where(self.split[at] == nodes, self.split_leaf[at], one)

@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import text_runs
-from vitalspark.llm.context_tree import SharedNodes, Subtrees, grams
+from vitalspark.llm.context_tree import SHARED_DEPTH, SPLIT_DEPTH, SharedNodes, Subtrees, grams
 from vitalspark.session import materialize
 
 BLOCK_BYTES = 24_000_000
+# A pair of context bytes with over this share of all distinct grams is split, so at most 1,000 pairs are.
+SPLIT_SHARE = 1 / 1_000
 WORD, GRAM = 0, 1
 
 
@@ -123,15 +125,42 @@ def _schema(**fields: pa.DataType) -> pa.Schema:
     return pa.schema(list(fields.items()))
 
 
-def _regroup(shares: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Deal grams anew, so that those with the same last two context bytes meet."""
+def _pair_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct grams per last two context bytes."""
+    sizes = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        for packed in batch.column("keys").to_pylist():
+            pairs = (unpack_keys(packed) >> np.uint64(8)) & np.uint64(0xFFFF)
+            sizes += np.bincount(pairs.astype(np.int64), minlength=1 << 16)
+    found = np.flatnonzero(sizes)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(sizes[found])], ["pair", "n"])
+
+
+def split_pairs(known_grams: DataFrame, shares: int) -> np.ndarray:
+    """Pairs of context bytes whose grams would fill more than a share, and more than ``SPLIT_SHARE`` of all."""
+    # At most 65,536 rows.
+    rows = known_grams.select("keys").mapInArrow(_pair_sizes, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect()
+    pairs, sizes = np.array([tuple(r) for r in rows], np.int64).reshape(-1, 2).T
+    return pairs[sizes > sizes.sum() * max(SPLIT_SHARE, 1 / shares)].astype(np.uint64)
+
+
+def _regroup(shares: int, split: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Deal grams anew, so that those with the same last two context bytes meet, or last three if the pair is split.
+
+    Trees of split pairs are numbered from ``shares`` on.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed, n in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist(), strict=True):
                 keys, counts = unpack_keys(packed), unpack(n, np.int64)
-                context = (keys >> np.uint64(8)) & np.uint64(0xFFFF)
-                rows = [(tree, pack_keys(keys[at]), pack(counts[at])) for tree, at in by_share(context, shares)]
+                context = keys >> np.uint64(8)
+                is_split = np.isin(context & np.uint64(0xFFFF), split)
+                rows = []
+                for chosen, bits, first in ((~is_split, 0xFFFF, 0), (is_split, 0xFFFFFF, shares)):
+                    k, c = keys[chosen], counts[chosen]
+                    for tree, at in by_share(context[chosen] & np.uint64(bits), shares):
+                        rows.append((first + tree, pack_keys(k[at]), pack(c[at])))
                 trees, tree_keys, tree_counts = zip(*rows, strict=True)
                 columns = [pa.array(trees, pa.int64()), pa.array(tree_keys, pa.binary()), pa.array(tree_counts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["tree", "keys", "counts"])
@@ -139,22 +168,29 @@ def _regroup(shares: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return each
 
 
-def _grams_of(tree: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return merged(
+def _subtrees(tree: pa.Table, shares: int) -> tuple[np.ndarray, Subtrees]:
+    """The distinct grams of a tree, and its nodes below the shared ones."""
+    keys, counts = merged(
         [unpack_keys(k) for k in tree.column("keys").to_pylist()],
         [unpack(c, np.int64) for c in tree.column("counts").to_pylist()],
     )
+    return keys, Subtrees(keys, counts, SHARED_DEPTH if tree.column("tree")[0].as_py() < shares else SPLIT_DEPTH)
+
 
+def _shared_sums(shares: int) -> Callable[[pa.Table], pa.Table]:
+    def sums_of(tree: pa.Table) -> pa.Table:
+        _, subtrees = _subtrees(tree, shares)
+        nodes, sums = subtrees.shared_nodes()
+        depth = pa.array(np.full(len(nodes), subtrees.above), pa.int32())
+        return pa.table({"depth": depth, "node": pa.array(nodes), "zeros": sums[0], "ones": sums[1], "children": sums[2]})
 
-def _shared_sums(tree: pa.Table) -> pa.Table:
-    nodes, sums = Subtrees(*_grams_of(tree)).shared_nodes()
-    return pa.table({"node": pa.array(nodes), "zeros": sums[0], "ones": sums[1], "children": sums[2]})
+    return sums_of
 
 
 def _evaluate(shared: SharedNodes, shares: int) -> Callable[[pa.Table], pa.Table]:
     def evaluate(tree: pa.Table) -> pa.Table:
-        keys, counts = _grams_of(tree)
-        values = Subtrees(keys, counts).log_probabilities(keys, shared) / np.log(10)
+        keys, subtrees = _subtrees(tree, shares)
+        values = subtrees.log_probabilities(keys, shared) / np.log(10)
         rows = [
             {"kind": GRAM, "share": share, "keys": pack_keys(keys[at]), "values": pack(values[at])}
             for share, at in by_share(keys, shares)
@@ -247,15 +283,17 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     counted = materialize(asked.groupBy("kind", "share").applyInArrow(_sum_counts, summed))
     words = counted.where(F.col("kind") == WORD)
     total, distinct = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
-    trees = counted.where(F.col("kind") == GRAM).mapInArrow(_regroup(shares), f"tree long, {packed}").groupBy("tree")
+    known_grams = counted.where(F.col("kind") == GRAM)
+    split = split_pairs(known_grams, shares)
+    trees = known_grams.mapInArrow(_regroup(shares, split), f"tree long, {packed}").groupBy("tree")
     sums = (
-        trees.applyInArrow(_shared_sums, "node long, zeros double, ones double, children double")
-        .groupBy("node")
+        trees.applyInArrow(_shared_sums(shares), "depth int, node long, zeros double, ones double, children double")
+        .groupBy("depth", "node")
         .agg(F.sum("zeros"), F.sum("ones"), F.sum("children"))
         .collect()
     )
-    nodes = np.array([tuple(r) for r in sums], dtype=np.float64).reshape(-1, 4).T
-    shared = SharedNodes(nodes[0].astype(np.int64), *nodes[1:])
+    nodes = np.array([tuple(r) for r in sums], dtype=np.float64).reshape(-1, 5).T
+    shared = SharedNodes(*(nodes[1:, nodes[0] == depth] for depth in (SHARED_DEPTH, SPLIT_DEPTH)))
 
     def as_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
