@@ -15,14 +15,13 @@ from vitalspark.llm.batches import text_runs
 from vitalspark.llm.deobfuscation import LetterModel, Restorer
 from vitalspark.session import materialize
 
-# Labelled documents the classifier is fitted on (about: drawn by hashed id), and features it may weigh.
+# Labelled documents the classifier is fitted on (about: drawn by hashed id).
 TRAINING_DOCUMENTS = 10_000
-LEXICON_SIZE = 300
 # Word beginnings of these lengths are features, besides whole words: insults are inflected and compounded.
 BEGINNINGS = range(3, 9)
 # A text also has a feature's repeats up to this count: chance hits are single, insults come in numbers.
 REPEATS = 4
-# A feature is a candidate if toxic documents hold it this many standard errors more often than others.
+# A feature is weighed if toxic documents hold it this many standard errors more often than others.
 SIGNIFICANCE = 4.0
 
 
@@ -115,7 +114,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .withColumn("errors", (p - q) / F.sqrt(p * (1 - p) / (toxic + 1) + q * (1 - q) / (clean + 1)))
         .where(F.col("errors") > SIGNIFICANCE)
         .orderBy(F.desc("errors"), "feature")
-        .limit(LEXICON_SIZE)
         .collect()
     ]
     weighed = F.array_intersect(F.array(*(F.lit(f) for f in lexicon)).cast("array<string>"), "features")
