@@ -195,3 +195,14 @@ def test_case_search_is_a_plain_substring(spark):
     assert sorted(r["case_id"] for r in case_search(reg, " 137 ").collect()) == [4100000000137]
     assert case_search(reg, "%").count() == 0 and case_search(reg, "_").count() == 0
     assert case_search(reg, "   ").count() == 2
+
+
+def test_dropping_empty_rows_keeps_the_grid_distributed(spark, scratch, capsys):
+    path = f"{scratch}/readings"
+    readings(spark, [(1, raw, 5.0, 70.0, 0) for raw in I.RAW_NAMES]).write.parquet(path)
+    out = C.drop_empty_rows(I.bronze_grid(spark.read.schema(READINGS_SCHEMA).parquet(path)))
+    assert [r["t_sec"] for r in out.collect()] == [5.0]
+    capsys.readouterr()
+    out.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

@@ -161,7 +161,9 @@ def grid_from_winners(winners: DataFrame, qualifying: DataFrame | None = None) -
         last = per_case.join(qualifying.select("case_id"), on="case_id", how="left_semi").select("case_id", "last_tick")
     keys = ["case_id", "_chunk", "tick"]
     right = winners if "_chunk" in winners.columns else winners.withColumn("_chunk", chunk_of(F.col("tick"), GRID_CHUNK_TICKS))
-    grid = grid_skeleton(last).join(right.select(*keys, *VALUE_COLS), on=keys, how="left")
+    # The ticks are estimated by their chunks, 3,600 times too small, so that a later filter on values would have them
+    # broadcast. The hint keeps both sides distributed.
+    grid = grid_skeleton(last).hint("merge").join(right.select(*keys, *VALUE_COLS), on=keys, how="left")
     return grid.select("case_id", "_chunk", F.col("tick").cast("double").alias("t_sec"), *VALUE_COLS)
 
 
