@@ -87,3 +87,13 @@ def test_alert_lookback_crosses_chunks(spark):
     w = spark.createDataFrame(rows, schema).withColumn("dbp", F.lit(None).cast("double")).select("case_id", "tick", *VALUE_COLS)
     got = {r["t_sec"]: r["sbp"] for r in SB.alerts_from_winners(w).collect()}
     assert got == {3605.0: 100.0}
+
+
+def test_alerts_look_back_in_one_pass(spark, capsys):
+    rows = [(1, 0, 90.0, 95.0, 80.0, 60.0, 70.0), (1, 300, None, 95.0, None, None, None), (1, 301, None, 95.0, None, None, None)]
+    winners = spark.createDataFrame(rows, "case_id long, tick long, hr double, spo2 double, sbp double, dbp double, mbp double")
+    alerts = SB.alerts_from_winners(winners)
+    assert sorted(r["t_sec"] for r in alerts.collect()) == [0.0, 300.0]
+    capsys.readouterr()
+    alerts.explain()
+    assert "RangeFrame" not in capsys.readouterr().out

@@ -199,12 +199,18 @@ def alerts_from_winners(
         .withColumn("_halo", F.lit(True))
     )
     both = own.unionByName(halo)
-    w = Window.partitionBy("case_id", "_chunk").orderBy("tick").rangeBetween(-lookback, 0)
+    # The last value so far is the current one unless it is too old: one step per row, whatever the look-back.
+    w = Window.partitionBy("case_id", "_chunk").orderBy("tick").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def current_value(c: str) -> Column:
+        latest = F.last(F.when(F.col(c).isNotNull(), F.struct("tick", F.col(c).alias("value"))), ignorenulls=True).over(w)
+        return F.when(latest["tick"] >= F.col("tick") - lookback, latest["value"]).alias(c)
+
     current = both.select(
         "case_id",
         "tick",
         "_halo",
-        *[F.last(c, ignorenulls=True).over(w).alias(c) for c in ("hr", "spo2", "sbp", "mbp")],
+        *[current_value(c) for c in ("hr", "spo2", "sbp", "mbp")],
     ).where(~F.col("_halo"))
     flagged = current.withColumns(
         {"shock_alert": shock_flag("hr", "sbp"), "hypotension_alert": hypotension_flag("mbp", "spo2")}
