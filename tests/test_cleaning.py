@@ -9,9 +9,11 @@ import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from vitalspark.operators import clean as C
 from vitalspark.operators import ingest as I
+from vitalspark.operators import ordered
 from vitalspark.schema import BRONZE_SCHEMA, CLINICAL_SCHEMA, READINGS_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -206,3 +208,11 @@ def test_dropping_empty_rows_keeps_the_grid_distributed(spark, scratch, capsys):
     out.explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_more_readings_are_sorted_by_more_tasks(spark, monkeypatch):
+    rows = readings(spark, [(c, raw, 5.0, 70.0, 0) for c in range(40) for raw in I.RAW_NAMES])
+    monkeypatch.setattr(I, "row_partitions", lambda df: ordered.row_partitions(df, rows_each=10))
+    winners = I.tick_winners(rows)
+    assert winners.select(F.spark_partition_id()).distinct().count() > ordered.shuffle_partitions(rows)
+    assert winners.count() == 40

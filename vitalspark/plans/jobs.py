@@ -25,6 +25,7 @@ from vitalspark.operators import rules as R
 from vitalspark.operators import series as SR
 from vitalspark.operators import stats as ST
 from vitalspark.operators import detection as DT
+from vitalspark.operators.ordered import row_partitions
 from vitalspark.operators import models as MD
 from vitalspark.operators import percentiles as PC
 from vitalspark.plans import layers as L
@@ -573,10 +574,15 @@ def _sink_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or scratch_path(spark, name)
 
 
+def _sorting_tasks(spark: SparkSession, tables_dir: str) -> int:
+    """Tasks that sort a layer's rows when it is written, by the number of readings."""
+    return row_partitions(L.tables(spark, tables_dir).readings())
+
+
 def bronze_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write bronze partitioned by case and read it back."""
     path = _sink_dir(spark, out_dir, "bronze")
-    SG.write_bronze(bronze_ingest(spark, tables_dir), path)
+    SG.write_bronze(bronze_ingest(spark, tables_dir), path, _sorting_tasks(spark, tables_dir))
     return spark.read.parquet(path).select("case_id", "t_sec", *VALUE_COLS)
 
 
@@ -584,7 +590,7 @@ def silver_write(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Write silver partitioned by department and read it back."""
     path = _sink_dir(spark, out_dir, "silver")
     silver = bronze_to_silver(spark, tables_dir)
-    SG.write_silver(silver, path)
+    SG.write_silver(silver, path, _sorting_tasks(spark, tables_dir))
     return SG.read_silver(spark, path).select(*silver.columns)
 
 
@@ -592,7 +598,7 @@ def skipped_cases(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Write silver of all cases that can be cleaned, and return the others with their readings and the reason."""
     path = _sink_dir(spark, out_dir, "silver")
     t = L.tables(spark, tables_dir)
-    SG.write_silver(L.silver(t), path)
+    SG.write_silver(L.silver(t), path, _sorting_tasks(spark, tables_dir))
     return SG.skipped_cases(I.missing_tracks(t.readings()), SG.read_silver(spark, path))
 
 
@@ -608,7 +614,8 @@ def gold_write(
     t = L.tables(spark, tables_dir)
     registry_path = f"{root}/registry"
     t.registry().write.parquet(f"{registry_path}/load_id=existing")
-    load = SG.load_gold(L.silver(t, unloaded=True), L.dimension(t), f"{root}/gold", registry_path, loaded_at)
+    silver, tasks = L.silver(t, unloaded=True), _sorting_tasks(spark, tables_dir)
+    load = SG.load_gold(silver, L.dimension(t), f"{root}/gold", registry_path, loaded_at, partitions=tasks)
     return read_gold(spark, f"{root}/gold/load_id={load.load_id}")
 
 
