@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from vitalspark.operators import rules as RL
 from vitalspark.operators import series as SR
 from vitalspark.operators import stats as ST
+from vitalspark.operators.ordered import exact_percentile
 from vitalspark.schema import GOLD_SCHEMA
 
 TS0 = dt.datetime(2020, 1, 1)
@@ -129,3 +130,12 @@ def test_classification_report_zero_for_undefined(spark):
     out = {r["label"]: r for r in ST.classification_report(df, F.col("s") > 3, F.lit(False)).collect()}
     assert out["1"]["precision"] == 0.0 and out["1"]["recall"] == 0.0 and out["1"]["support"] == 1
     assert out["accuracy"]["f1_score"] == 0.75 and out["accuracy"]["precision"] is None
+
+
+def test_percentile_of_a_whole_table_merges_coarse_sketches(spark, capsys):
+    rows = spark.range(60_000).select((F.col("id") * 7919 % 60_013).cast("double").alias("x"))
+    out = exact_percentile(rows, [], "x", 0.95)
+    capsys.readouterr()
+    out.explain()
+    assert "100000" not in capsys.readouterr().out
+    assert out.first()["p"] == pytest.approx(np.percentile(np.arange(60_000) * 7919 % 60_013, 95), abs=1e-9)
