@@ -216,3 +216,7 @@ def test_more_readings_are_sorted_by_more_tasks(spark, monkeypatch):
     winners = I.tick_winners(rows)
     assert winners.select(F.spark_partition_id()).distinct().count() > ordered.shuffle_partitions(rows)
     assert winners.count() == 40
+
+
+def test_tasks_order_half_a_million_rows_at_most(spark):
+    assert ordered.row_partitions(spark.range(20_000_000)) >= 40

@@ -25,7 +25,7 @@ from vitalspark.operators import rules as R
 from vitalspark.operators import series as SR
 from vitalspark.operators import stats as ST
 from vitalspark.operators import detection as DT
-from vitalspark.operators.ordered import row_partitions
+from vitalspark.operators.ordered import ROWS_PER_FILE, row_partitions
 from vitalspark.operators import models as MD
 from vitalspark.operators import percentiles as PC
 from vitalspark.plans import layers as L
@@ -576,7 +576,7 @@ def _sink_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 def _sorting_tasks(spark: SparkSession, tables_dir: str) -> int:
     """Tasks that sort a layer's rows when it is written, by the number of readings."""
-    return row_partitions(L.tables(spark, tables_dir).readings())
+    return row_partitions(L.tables(spark, tables_dir).readings(), ROWS_PER_FILE)
 
 
 def bronze_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
