@@ -8,6 +8,8 @@ and combined below, so every constant is self-contained.
 
 from __future__ import annotations
 
+from vitalspark.schema import TRACKS
+
 # The five vital track names, exact text, in canonical order.
 _VITAL_TRACKS = "'Solar8000/HR','Solar8000/PLETH_SPO2','Solar8000/NIBP_SBP','Solar8000/NIBP_DBP','Solar8000/NIBP_MBP'"
 
@@ -689,3 +691,39 @@ sc AS (
 )
 SELECT case_id, n_fresh, n_stored, n_same, n_changed, n_new, n_gone, n_same < n_fresh OR n_other > 0 AS reload
 FROM fc JOIN sc USING (case_id)"""
+
+_LEVEL_VALUES = "\nUNION ALL ".join(
+    f"SELECT case_id, '{t.column}' AS track, date_trunc('minute', ts) AS w, avg({t.column}) AS v FROM samples "
+    f"WHERE {t.column} BETWEEN {t.lo} AND {t.hi} GROUP BY ALL"
+    for t in TRACKS
+)
+
+# ``best[k + 1]`` is the least total of the first k values and ``cut[k]`` where the last level of that cutting begins.
+LEVEL_SHIFTS_SQL = "WITH RECURSIVE " + _SAMPLES + f""",
+vals AS ({_LEVEL_VALUES}),
+centred AS (SELECT *, avg(v) OVER (PARTITION BY case_id, track) AS m FROM vals),
+sums AS (
+  SELECT *, sum(v - m) OVER o AS s, sum((v - m) ** 2) OVER o AS q FROM centred WINDOW o AS (PARTITION BY case_id, track ORDER BY w)
+), series AS (
+  SELECT case_id, track, any_value(m) AS m, list(w ORDER BY w) AS w, [0.0::DOUBLE] || list(s ORDER BY w) AS s,
+    [0.0::DOUBLE] || list(q ORDER BY w) AS q FROM sums GROUP BY case_id, track
+), totals AS (
+  SELECT case_id, track, s, q, 0::BIGINT AS k, [0.0::DOUBLE] AS best, []::BIGINT[] AS cut FROM series
+  UNION ALL
+  SELECT case_id, track, s, q, k + 1, list_append(best, list_min(c)), list_append(cut, list_position(c, list_min(c)) - 1)
+  FROM (
+    SELECT *, list_transform(range(0, k + 1),
+      lambda j: best[j + 1] + q[k + 2] - q[j + 1] - (s[k + 2] - s[j + 1]) ** 2 / (k + 1 - j) + 500) AS c
+    FROM totals WHERE k + 1 < len(s)
+  )
+), levels AS (
+  SELECT case_id, track, cut, cut[k] AS a, k AS z FROM totals WHERE k + 1 = len(s)
+  UNION ALL
+  SELECT case_id, track, cut, cut[a], a FROM levels WHERE a > 0
+), means AS (
+  SELECT case_id, track, a, w[a + 1] AS shifted_at, z - a AS n_windows, m + (s[z + 1] - s[a + 1]) / (z - a) AS mean_after
+  FROM levels JOIN series USING (case_id, track)
+), steps AS (
+  SELECT *, lag(mean_after) OVER (PARTITION BY case_id, track ORDER BY a) AS mean_before FROM means
+)
+SELECT case_id, track, shifted_at, n_windows, mean_before, mean_after FROM steps WHERE a > 0"""
