@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vitalspark.operators import clean as C
 from vitalspark.operators import ingest as I
 from vitalspark.operators import ordered
-from vitalspark.schema import BRONZE_SCHEMA, CLINICAL_SCHEMA, READINGS_SCHEMA
+from vitalspark.schema import BRONZE_SCHEMA, CLINICAL_SCHEMA, READINGS_SCHEMA, TRACKS
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -220,3 +220,16 @@ def test_more_readings_are_sorted_by_more_tasks(spark, monkeypatch):
 
 def test_tasks_order_half_a_million_rows_at_most(spark):
     assert ordered.row_partitions(spark.range(20_000_000)) >= 40
+
+
+def test_readings_of_one_crowded_hour_are_shared_out(spark):
+    # Made-up readings: two monitors send 50 values a second for the same minute of one case.
+    seconds = (F.col("id") % 60 + F.col("id") / 6000).alias("t_sec")
+    tracks = F.element_at(F.array(*[F.lit(t.raw) for t in TRACKS]), (F.col("id") % 5 + 1).cast("int")).alias("track")
+    at = F.timestamp_seconds("id").alias("received_at")
+    rows = spark.range(3000).select((F.col("id") % 1 + 1).alias("case_id"), tracks, seconds, F.col("id").cast("double").alias("value"), at)
+    winners = I.tick_winners(rows, partitions=8)
+    assert winners.select(F.spark_partition_id()).distinct().count() > 1
+    ordered = I.ordered_winners(rows)
+    assert ordered.select(F.spark_partition_id()).distinct().count() == 1
+    assert ordered.count() == winners.count() == 60
