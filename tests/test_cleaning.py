@@ -233,3 +233,17 @@ def test_readings_of_one_crowded_hour_are_shared_out(spark):
     ordered = I.ordered_winners(rows)
     assert ordered.select(F.spark_partition_id()).distinct().count() == 1
     assert ordered.count() == winners.count() == 60
+
+
+def test_readings_are_reduced_to_their_winners_once(spark):
+    # Reading the made-up values is counted: once for their number, once for all steps of the cleaning.
+    passes = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        passes.add(1)
+        yield from batches
+
+    rows = readings(spark, [(1, raw, float(i), 70.0 + i, 0) for raw in I.RAW_NAMES for i in range(3)]).coalesce(1)
+    winners = I.ordered_winners(rows.mapInPandas(count, rows.schema)).withColumn("t_sec", F.col("tick").cast("double"))
+    assert C.interpolate_gaps(winners).count() == 3
+    assert passes.value == 2
