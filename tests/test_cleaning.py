@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from tests.compare import spark_rows
 from vitalspark.operators import clean as C
 from vitalspark.operators import ingest as I
 from vitalspark.operators import ordered
@@ -247,3 +248,21 @@ def test_readings_are_reduced_to_their_winners_once(spark):
     winners = I.ordered_winners(rows.mapInPandas(count, rows.schema)).withColumn("t_sec", F.col("tick").cast("double"))
     assert C.interpolate_gaps(winners).count() == 3
     assert passes.value == 2
+
+
+def test_bronze_and_cleaning_share_their_winners(spark):
+    # Made-up readings with an exact repeat, a case without all tracks and readings without a case.
+    passes = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        passes.add(1)
+        yield from batches
+
+    rows = [(c, raw, t, 70.0 + t, 0) for c in (1, None) for raw in I.RAW_NAMES for t in (0.0, 0.0, 2.5)] + [(2, "Solar8000/HR", 1.0, 70.0, 0)]
+    plain = readings(spark, rows).coalesce(1)
+    counted = plain.mapInPandas(count, plain.schema)
+    winners = I.kept_winners(counted)
+    grid, ordered = I.bronze_grid(counted, winners=winners), I.ordered_winners(counted, winners)
+    assert spark_rows(grid) == spark_rows(I.bronze_grid(plain)) and grid.count() == 6
+    assert spark_rows(ordered) == spark_rows(I.ordered_winners(plain)) and ordered.count() == 2
+    assert passes.value == 2

@@ -82,3 +82,10 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+@pytest.mark.parametrize("name", ["case_quality_profile"])
+def test_comparing_the_layers_reads_the_readings_once(spark, sf001, name):
+    # The winners of the readings are kept before the plan is built, so no part of it scans the readings again.
+    scans = [line for line in plan_text(getattr(jobs, name)(spark, sf001)).splitlines() if "FileScan parquet" in line]
+    assert not any("vital_readings" in scan for scan in scans)

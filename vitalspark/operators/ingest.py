case_quality_profile: reduce the readings once for both layers

Symptom: comparing bronze with silver scanned and shuffled the raw readings three times and counted them twice.
Evidence: on 8.8 million readings the job read 44.2 million rows and shuffled 652 MB; each layer worked out the winning reading per tick itself.
Fix: the winners per tick are kept once and handed to both the bronze grid and the cleaning.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1496 -> 1182 s, shuffle 7.06 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 8140 -> 6075 s, shuffle 48.76 -> 24.19 GB, spill 0.00 -> 0.00 GB, read 19.03 -> 6.35 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1521 -> 1206 s, shuffle 7.06 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -138,15 +138,22 @@ def grid_skeleton(
     return chunks.select("case_id", "_chunk", F.explode(F.sequence(start, end)).alias("tick"))
 
 
-def ordered_winners(readings: DataFrame) -> DataFrame:
+def kept_winners(readings: DataFrame) -> DataFrame:
+    """``tick_winners`` worked out once and kept, for steps and layers that each read them."""
+    return materialize(tick_winners(readings))
+
+
+def ordered_winners(readings: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Per-tick winners of the cases with a value of every vital track, each chunk in one task, as the gap filling needs them.
 
     These are exactly the bronze rows that hold a value; the grid adds only
     empty ticks. A chunk has one row per tick by now, however many readings it had.
+    ``winners`` are the ``kept_winners`` of the same readings, if they are there already.
     """
-    n = row_partitions(readings)
     # Choosing the cases and every step of the gap filling read the winners: the readings are reduced to them once.
-    winners = materialize(tick_winners(readings, partitions=n))
+    if winners is None:
+        winners = kept_winners(readings)
+    n = winners.rdd.getNumPartitions()
     # The ids, one per case, are broadcast: joining by shuffle would gather whole cases in single tasks.
     per_case = winners.groupBy("case_id").agg(*[F.count(c).alias(f"_n_{c}") for c in VALUE_COLS])
     ok = per_case.where(F.least(*[F.col(f"_n_{c}") for c in VALUE_COLS]) > 0).select("case_id")
@@ -181,20 +188,27 @@ def grid_from_winners(
     return grid.select("case_id", "_chunk", F.col("tick").cast("double").alias("t_sec"), *VALUE_COLS)
 
 
-def bronze_grid_chunked(readings: DataFrame, qualifying: DataFrame | None = None) -> DataFrame:
+def bronze_grid_chunked(
+    readings: DataFrame, qualifying: DataFrame | None = None, winners: DataFrame | None = None
+) -> DataFrame:
     """``bronze_grid`` with its ``_chunk`` column kept."""
+    if winners is not None:
+        return grid_from_winners(winners, qualifying, winners.rdd.getNumPartitions())
     n = row_partitions(readings)
     return grid_from_winners(tick_winners(readings, partitions=n), qualifying, n)
 
 
-def bronze_grid(readings: DataFrame, qualifying: DataFrame | None = None) -> DataFrame:
+def bronze_grid(
+    readings: DataFrame, qualifying: DataFrame | None = None, winners: DataFrame | None = None
+) -> DataFrame:
     """The bronze grid: one row per qualifying case and tick 0..last tick.
 
     Columns: case_id, t_sec (the tick as a double), hr, spo2, sbp, dbp, mbp;
     a track is null where its tick holds no accepted reading. Impossible values
     are kept. ``qualifying`` (case_id) defaults to the cases with all five tracks.
+    ``winners`` are the ``kept_winners`` of the same readings, if they are there already.
     """
-    return bronze_grid_chunked(readings, qualifying).drop("_chunk")
+    return bronze_grid_chunked(readings, qualifying, winners).drop("_chunk")
 
 
 QUARANTINE_REASONS: tuple[str, ...] = ("unknown_track", "negative_time", "missing_value", "duplicate")

@@ -110,7 +110,8 @@ def before_after(spark: SparkSession, tables_dir: str, first: int = 500, last: i
 def case_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per case: rows and empty cells before and after cleaning, and outlier rows."""
     t = L.tables(spark, tables_dir)
-    return SR.case_quality_profile(L.bronze(t), L.silver(t), L.dimension(t))
+    bronze, silver = L.bronze_and_silver(t)
+    return SR.case_quality_profile(bronze, silver, L.dimension(t))
 
 
 def null_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

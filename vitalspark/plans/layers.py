@@ -10,9 +10,9 @@ from vitalspark.schema import VALUE_COLS
 from vitalspark.sources.tables import Tables
 
 
-def bronze(t: Tables) -> DataFrame:
+def bronze(t: Tables, winners: DataFrame | None = None) -> DataFrame:
     """Bronze grid of every case whose readings cover all five vital tracks."""
-    return ingest.bronze_grid(t.readings())
+    return ingest.bronze_grid(t.readings(), winners=winners)
 
 
 def dimension(t: Tables) -> DataFrame:
@@ -20,7 +20,7 @@ def dimension(t: Tables) -> DataFrame:
     return clean.clinical_dimension(t.clinical())
 
 
-def value_rows(t: Tables, unloaded: bool = False) -> DataFrame:
+def value_rows(t: Tables, unloaded: bool = False, winners: DataFrame | None = None) -> DataFrame:
     """Bronze rows that hold a value, with their chunk, without generating the empty ticks that cleaning drops.
 
     With ``unloaded``, readings of registered cases are left out before anything else is done.
@@ -28,13 +28,19 @@ def value_rows(t: Tables, unloaded: bool = False) -> DataFrame:
     readings = t.readings()
     if unloaded:
         readings = readings.join(t.registry().select("case_id"), on="case_id", how="left_anti")
-    winners = ingest.ordered_winners(readings)
+    winners = ingest.ordered_winners(readings, winners)
     return winners.select("case_id", "_chunk", F.col("tick").cast("double").alias("t_sec"), *VALUE_COLS)
 
 
-def silver(t: Tables, unloaded: bool = False) -> DataFrame:
+def silver(t: Tables, unloaded: bool = False, winners: DataFrame | None = None) -> DataFrame:
     """Cleaned bronze rows with outlier flags and department, of all cases or of those not loaded yet."""
-    return clean.bronze_to_silver(value_rows(t, unloaded), dimension(t))
+    return clean.bronze_to_silver(value_rows(t, unloaded, winners), dimension(t))
+
+
+def bronze_and_silver(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Both layers of all cases, for comparing them: the readings are reduced to their winners once for the two."""
+    winners = ingest.kept_winners(t.readings())
+    return bronze(t, winners), silver(t, winners=winners)
 
 
 def samples(t: Tables) -> DataFrame:
