@@ -84,7 +84,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
     assert one == many
 
 
-@pytest.mark.parametrize("name", ["case_quality_profile"])
+@pytest.mark.parametrize("name", ["case_quality_profile", "before_after"])
 def test_comparing_the_layers_reads_the_readings_once(spark, sf001, name):
     # The winners of the readings are kept before the plan is built, so no part of it scans the readings again.
     scans = [line for line in plan_text(getattr(jobs, name)(spark, sf001)).splitlines() if "FileScan parquet" in line]

before_after: reduce the readings once for both layers

Symptom: comparing heart rates before and after cleaning scanned and shuffled the raw readings three times and counted them twice.
Evidence: on 8.8 million readings the job read 44.2 million rows and shuffled 452 MB; bronze and silver each worked out the winning reading per tick.
Fix: both layers start from the same kept winners.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1020 -> 819 s, shuffle 4.91 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.06 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 4723 -> 3466 s, shuffle 34.03 -> 18.31 GB, spill 0.00 -> 0.00 GB, read 19.03 -> 6.34 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1055 -> 767 s, shuffle 4.91 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.06 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -104,7 +104,8 @@ def clinical_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def before_after(spark: SparkSession, tables_dir: str, first: int = 500, last: int = 799) -> DataFrame:
     """Bronze heart rate at positions first..last with the silver value at the same time."""
     t = L.tables(spark, tables_dir)
-    return SR.before_after(L.bronze(t), L.silver(t), first, last)
+    bronze, silver = L.bronze_and_silver(t)
+    return SR.before_after(bronze, silver, first, last)
 
 
 def case_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
