@@ -266,3 +266,20 @@ def test_bronze_and_cleaning_share_their_winners(spark):
     assert spark_rows(grid) == spark_rows(I.bronze_grid(plain)) and grid.count() == 6
     assert spark_rows(ordered) == spark_rows(I.ordered_winners(plain)) and ordered.count() == 2
     assert passes.value == 2
+
+
+def test_gap_filling_shuffles_its_rows_once(spark, capsys):
+    # Made-up readings with an exact repeat and readings without a case, which cleaning leaves out.
+    rows = [(c, raw, t, 70.0 + t, 0) for c in (1, None) for raw in I.RAW_NAMES for t in (0.0, 0.0, 2.5)]
+    out = C.interpolate_gaps(I.ordered_winners(readings(spark, rows)).withColumn("t_sec", F.col("tick").cast("double")))
+    assert sorted((r["case_id"], r["t_sec"], r["hr"]) for r in out.collect()) == [(1, 0.0, 70.0), (1, 2.0, 72.5)]
+    capsys.readouterr()
+    out.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    by_chunk = [line for line in plan.splitlines() if "Exchange hashpartitioning(case_id" in line and "REPARTITION_BY_NUM" in line]
+    assert sum("ReusedExchange" not in line for line in by_chunk) == 1
+
+
+def test_gap_filling_leaves_out_rows_without_a_case_or_time(spark):
+    rows = [(1, 0.0, 70.0, None, None, None, None), (None, 0.0, 71.0, None, None, None, None), (1, None, 72.0, None, None, None, None)]
+    assert filled(spark, rows) == [70.0]

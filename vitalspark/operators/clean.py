case_quality_profile: fill gaps from one shuffle of the rows

Symptom: filling gaps joined its rows, by hour chunk, with a summary of those chunks and shuffled the same rows for either side.
Evidence: the two shuffles differed only in a filter on empty keys, which the join adds to one side, so Spark could not reuse the first.
Fix: rows without a case or time, which the join drops anyway, are dropped before both sides; the plan now holds a reused exchange.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1496 -> 1182 s, shuffle 7.06 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 8140 -> 6075 s, shuffle 48.76 -> 24.19 GB, spill 0.00 -> 0.00 GB, read 19.03 -> 6.35 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1521 -> 1206 s, shuffle 7.06 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -51,6 +51,8 @@ def interpolate_gaps(
     g, o = group_col, order_col
     # A ``_chunk`` column already present (bronze_grid_chunked) is reused with its partitioning.
     w = df if "_chunk" in df.columns else df.withColumn("_chunk", chunk_of(F.col(o), chunk_width))
+    # The join with the summary drops rows without a key. Dropped before it, they let both its sides read one shuffle.
+    w = w.where(F.col(g).isNotNull() & F.col("_chunk").isNotNull())
     asc = Window.partitionBy(g, "_chunk").orderBy(F.col(o).asc())
     run_asc = asc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     run_desc = Window.partitionBy(g, "_chunk").orderBy(F.col(o).desc()).rowsBetween(
