@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from vitalspark.operators.ingest import bronze_grid
-from vitalspark.schema import VALUE_COLS
+from vitalspark.plans import jobs
+from vitalspark.schema import READINGS_SCHEMA, TRACKS, VALUE_COLS
 from vitalspark.sources.tables import read_readings
 from vitalspark.streaming import bronze as SB
 
@@ -97,3 +99,27 @@ def test_alerts_look_back_in_one_pass(spark, capsys):
     capsys.readouterr()
     alerts.explain()
     assert "RangeFrame" not in capsys.readouterr().out
+
+
+def test_cases_found_in_the_log_give_the_same_grid(spark, scratch):
+    # Made-up readings: a later batch repeats some, replaces one and extends the case; one case lacks tracks, one has no id.
+    def batch(rows):
+        times = [(c, raw, t, v, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s)) for c, raw, t, v, s in rows]
+        return SB.batch_winners(spark.createDataFrame(times, READINGS_SCHEMA))
+
+    first = [(c, t.raw, 0.0, 70.0, 0) for c in (1, None) for t in TRACKS] + [(2, TRACKS[0].raw, 1.0, 70.0, 0)]
+    later = [*first[:3], (1, TRACKS[0].raw, 0.5, 80.0, 1), (1, TRACKS[1].raw, 2.0, 90.0, 1)]
+    for i, rows in enumerate((first, later)):
+        batch(rows).write.parquet(os.path.join(scratch, SB.UPDATES, f"batch_id={i}"))
+    log = SB.winners_log(spark, scratch)
+    grid = SB.bronze_from_winners(SB.merged_winners(spark, scratch, log), log)
+    assert spark_rows(grid) == spark_rows(SB.bronze_from_winners(SB.merged_winners(spark, scratch)))
+    assert sorted((r["t_sec"], r["hr"]) for r in grid.where("case_id = 1").collect()) == [(0.0, 80.0), (1.0, None), (2.0, None)]
+    assert grid.where("case_id IS NULL").count() == 1 and grid.where("case_id = 2").count() == 0
+
+
+def test_grid_job_merges_the_log_once(spark, data_root, capsys):
+    grid = jobs.stream_bronze_grid(spark, os.path.join(data_root, "sf0.001"))
+    capsys.readouterr()
+    grid.explain()
+    assert capsys.readouterr().out.count("partial_max(w_hr") == 1

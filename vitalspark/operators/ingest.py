@@ -161,7 +161,10 @@ def ordered_winners(readings: DataFrame, winners: DataFrame | None = None) -> Da
 
 
 def grid_from_winners(
-    winners: DataFrame, qualifying: DataFrame | None = None, partitions: int | None = None
+    winners: DataFrame,
+    qualifying: DataFrame | None = None,
+    partitions: int | None = None,
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """Bronze grid rows (with ``_chunk``) from per-tick winners.
 
@@ -169,10 +172,12 @@ def grid_from_winners(
     is exactly when it has an accepted reading of each; ``qualifying``
     (case_id) overrides that choice. The grid runs from tick 0 to the case's
     last winning tick. ``partitions`` is the number of tasks that join the grid,
-    by default the configured shuffle parallelism.
+    by default the configured shuffle parallelism. ``candidates`` are the rows with the
+    same columns that ``winners`` are chosen from: they hold the same cases, tracks
+    and last ticks, so with them the choice is made only once.
     """
     n = partitions or shuffle_partitions(winners)
-    per_case = winners.groupBy("case_id").agg(
+    per_case = (winners if candidates is None else candidates).groupBy("case_id").agg(
         F.max("tick").alias("last_tick"), *[F.count(c).alias(f"_n_{c}") for c in VALUE_COLS]
     )
     if qualifying is None:

@@ -518,7 +518,8 @@ def _run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def stream_bronze_grid(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the readings into the winners log, then read the bronze grid it keeps."""
     out = _run_reading_stream(spark, tables_dir, out_dir)
-    return SB.bronze_from_winners(SB.merged_winners(spark, out))
+    log = SB.winners_log(spark, out)
+    return SB.bronze_from_winners(SB.merged_winners(spark, out, log), log)
 
 
 def stream_vital_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -119,7 +119,7 @@ def committed_snapshot(spark: SparkSession, out_dir: str) -> int | None:
     return manifest.agg(F.max("upto")).first()[0]
 
 
-def _winners_log(spark: SparkSession, out_dir: str) -> DataFrame:
+def winners_log(spark: SparkSession, out_dir: str) -> DataFrame:
     """Snapshot rows (if any) and every update row after the snapshot, each with its batch_id."""
     upto = committed_snapshot(spark, out_dir)
     updates = _read_or_none(spark, os.path.join(out_dir, UPDATES))
@@ -144,13 +144,18 @@ def _winners_of(log: DataFrame) -> DataFrame:
     return log.groupBy("case_id", "tick").agg(*[F.max(c).alias(c) for c in columns])
 
 
-def merged_winners(spark: SparkSession, out_dir: str) -> DataFrame:
+def _values() -> list[Column]:
+    return [F.col(f"w_{c}.value").alias(c) for c in VALUE_COLS]
+
+
+def merged_winners(spark: SparkSession, out_dir: str, log: DataFrame | None = None) -> DataFrame:
     """Current winners per (case_id, tick): the greatest reading of each track over all batches.
 
-    Reads the last committed snapshot and only the batches after it.
+    Reads the last committed snapshot and only the batches after it, or ``log``, the ``winners_log`` read before.
     Columns: case_id, tick and one winning value column per vital track.
     """
-    return _winners_of(_winners_log(spark, out_dir)).select("case_id", "tick", *[F.col(f"w_{c}.value").alias(c) for c in VALUE_COLS])
+    log = winners_log(spark, out_dir) if log is None else log
+    return _winners_of(log).select("case_id", "tick", *_values())
 
 
 def compact(spark: SparkSession, out_dir: str) -> int | None:
@@ -161,7 +166,7 @@ def compact(spark: SparkSession, out_dir: str) -> int | None:
     has committed, so a failed compaction changes nothing. Older folders stay
     in place and are simply no longer read.
     """
-    log = _winners_log(spark, out_dir)
+    log = winners_log(spark, out_dir)
     upto = log.agg(F.max("batch_id")).first()[0]
     if upto is None or upto == committed_snapshot(spark, out_dir):
         return upto
@@ -173,9 +178,13 @@ def compact(spark: SparkSession, out_dir: str) -> int | None:
     return upto
 
 
-def bronze_from_winners(winners: DataFrame) -> DataFrame:
-    """The bronze grid from current winners: every tick 0..last of each case with all five tracks."""
-    return grid_from_winners(winners).drop("_chunk")
+def bronze_from_winners(winners: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """The bronze grid from current winners: every tick 0..last of each case with all five tracks.
+
+    With ``log``, the ``winners_log`` they were merged from, the cases are found there and the merge runs once.
+    """
+    candidates = None if log is None else log.select("case_id", "tick", *_values())
+    return grid_from_winners(winners, candidates=candidates).drop("_chunk")
 
 
 def alerts_from_winners(
